@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rentflow.functions.expressions import month_label
 from rentflow.operators.rentals import unique_payments
@@ -51,7 +52,7 @@ def months_between(start: dt.datetime, end: dt.datetime) -> list[str]:
 
 
 def read_payments_by_month(spark: SparkSession, path: str) -> DataFrame:
-    schema = SCHEMAS["payment"].add(PARTITION, "string")
+    schema = T.StructType(SCHEMAS["payment"].fields + [T.StructField(PARTITION, T.StringType())])
     return spark.read.schema(schema).parquet(path)
 
 
