@@ -269,3 +269,115 @@ def cascade_key_update(
 
 def open_rental_copies(rental: DataFrame) -> DataFrame:
     return open_rentals(current_rentals(rental))
+
+
+def _not_null_sql() -> str:
+    parts = []
+    for name in [
+        "store", "staff", "address", "renter", "film", "actor",
+        "film_actor", "film_category", "inventory", "rental", "payment",
+    ]:
+        key = first_column(name)
+        for c in required_columns(name):
+            parts.append(
+                f"SELECT '{name}' AS table_name, {key} AS key_value, '{c}' AS column_name "
+                f"FROM {name} WHERE {c} IS NULL"
+            )
+    return "SELECT DISTINCT * FROM (\n" + "\nUNION ALL\n".join(parts) + "\n)"
+
+
+CHECK_NOT_NULL_SQL = _not_null_sql()
+
+CHECK_DOMAINS_SQL = """
+SELECT DISTINCT * FROM (
+  SELECT 'film' AS table_name, film_id AS key_value, 'release_year' AS column_name,
+         CAST(release_year AS VARCHAR) AS value
+  FROM film WHERE release_year IS NOT NULL AND release_year NOT BETWEEN 1901 AND 2155
+  UNION ALL
+  SELECT 'film', film_id, 'rating', rating FROM film
+  WHERE rating IS NOT NULL AND rating NOT IN ('G', 'PG', 'PG-13', 'R', 'NC-17')
+  UNION ALL
+  SELECT 'film', film_id, 'rental_rate', CAST(rental_rate AS VARCHAR) FROM film
+  WHERE rental_rate IS NOT NULL AND (TRY_CAST(rental_rate AS DECIMAL(4,2)) IS NULL
+        OR TRY_CAST(rental_rate AS DECIMAL(4,2)) <> rental_rate)
+  UNION ALL
+  SELECT 'film', film_id, 'replacement_cost', CAST(replacement_cost AS VARCHAR) FROM film
+  WHERE replacement_cost IS NOT NULL AND (TRY_CAST(replacement_cost AS DECIMAL(5,2)) IS NULL
+        OR TRY_CAST(replacement_cost AS DECIMAL(5,2)) <> replacement_cost)
+  UNION ALL
+  SELECT 'payment', payment_id, 'amount', CAST(amount AS VARCHAR) FROM payment
+  WHERE amount IS NOT NULL AND (TRY_CAST(amount AS DECIMAL(5,2)) IS NULL
+        OR TRY_CAST(amount AS DECIMAL(5,2)) <> amount)
+)
+"""
+
+
+def _unique_sql() -> str:
+    parts = []
+    for t, cols in PRIMARY_KEYS.items():
+        text = " || '|' || ".join(
+            f"CAST(epoch_us({c}) AS VARCHAR)" if c == "payment_date" else f"CAST({c} AS VARCHAR)"
+            for c in cols
+        )
+        group = ", ".join(cols)
+        parts.append(
+            f"SELECT '{t}' AS table_name, 'primary key' AS rule, {text} AS key_value, COUNT(*) AS n "
+            f"FROM {t} GROUP BY {group} HAVING COUNT(*) > 1"
+        )
+    parts.append(
+        "SELECT 'store', 'manager', CAST(manager_staff_id AS VARCHAR), COUNT(*) FROM store "
+        "GROUP BY manager_staff_id HAVING COUNT(*) > 1"
+    )
+    parts.append(
+        "SELECT 'rental', 'natural key', CAST(epoch_us(rental_date) AS VARCHAR) || '|' || "
+        "CAST(inventory_id AS VARCHAR) || '|' || CAST(customer_id AS VARCHAR), COUNT(*) "
+        "FROM (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY rental_id ORDER BY "
+        "last_update DESC) AS _rn FROM rental) WHERE _rn = 1) "
+        "GROUP BY rental_date, inventory_id, customer_id HAVING COUNT(*) > 1"
+    )
+    return "\nUNION ALL\n".join(parts)
+
+
+CHECK_UNIQUE_KEYS_SQL = _unique_sql()
+
+CHECK_ONE_OPEN_RENTAL_PER_COPY_SQL = """
+SELECT inventory_id, COUNT(*) AS n
+FROM (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY rental_id ORDER BY last_update DESC) AS _rn
+                     FROM rental) WHERE _rn = 1)
+WHERE return_date IS NULL GROUP BY inventory_id HAVING COUNT(*) > 1
+"""
+
+
+def _fk_sql() -> str:
+    parts = []
+    for child, col, parent in FOREIGN_KEYS:
+        pk = first_column(parent)
+        parts.append(
+            f"SELECT '{child}.{col}' AS rule, c.{col} AS missing_id, COUNT(*) AS n FROM {child} c "
+            f"WHERE c.{col} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.{pk} = c.{col}) "
+            f"GROUP BY c.{col}"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+CHECK_FOREIGN_KEYS_SQL = _fk_sql()
+
+
+def _restrict_sql() -> str:
+    parts = []
+    for parent in sorted({p for _, _, p in FOREIGN_KEYS}):
+        pk = first_column(parent)
+        refs = " UNION ALL ".join(
+            f"SELECT {col} AS v FROM {child} WHERE {col} IS NOT NULL"
+            for child, col, p in FOREIGN_KEYS
+            if p == parent
+        )
+        parts.append(
+            f"SELECT '{parent}' AS table_name, p.id, r.n IS NULL AS allowed, COALESCE(r.n, 0) AS references "
+            f"FROM (SELECT DISTINCT {pk} AS id FROM {parent}) p "
+            f"LEFT JOIN (SELECT v, COUNT(*) AS n FROM ({refs}) GROUP BY v) r ON r.v = p.id"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+RESTRICT_DELETE_SQL = _restrict_sql()

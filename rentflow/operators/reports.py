@@ -625,3 +625,9 @@ ev AS (
 SELECT store_id, d AS activity_date, SUM(s) AS rentals_started, SUM(r) AS returns
 FROM ev GROUP BY store_id, d
 """
+
+
+CURRENT_RENTAL_SNAPSHOT_SQL = f"""
+WITH {CURRENT_RENTALS_CTE.strip()}
+SELECT * FROM cur
+"""

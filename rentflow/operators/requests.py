@@ -449,3 +449,107 @@ def validate_requests(requests: DataFrame) -> tuple[DataFrame, DataFrame, DataFr
         repeats.select("request_id", "reason", F.col("n").cast("long"))
     )
     return valid, set_aside, reasons
+
+
+# Reference SQL over the raw tables for the rules that need no rounds.
+_CUR = """cur AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY rental_id ORDER BY last_update DESC)
+                 AS _rn FROM rental) WHERE _rn = 1)"""
+
+APPLY_RETURN_REQUESTS_SQL = f"""
+WITH {_CUR},
+req AS (SELECT DISTINCT * FROM rental_request WHERE kind = 'return'),
+j AS (SELECT q.request_id, q.ts, q.rental_id, c.rental_id IS NOT NULL AS found, c.return_date AS cur_ret
+      FROM req q LEFT JOIN cur c ON c.rental_id = q.rental_id),
+f AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY rental_id ORDER BY ts, request_id) AS k
+      FROM j WHERE found AND cur_ret IS NULL),
+firsts AS (SELECT rental_id, ts AS first_ts, request_id AS first_id FROM f WHERE k = 1),
+s AS (
+  SELECT j.*, fi.first_ts,
+         CASE WHEN j.rental_id IS NULL THEN 'INVALID_REQUEST'
+              WHEN NOT j.found THEN 'RENTAL_NOT_FOUND'
+              WHEN j.cur_ret IS NULL AND fi.first_id = j.request_id THEN 'RETURNED'
+              ELSE 'ALREADY_RETURNED' END AS status
+  FROM j LEFT JOIN firsts fi ON fi.rental_id = j.rental_id
+)
+SELECT request_id, status, rental_id,
+       CASE WHEN status = 'RETURNED' THEN ts
+            WHEN status = 'ALREADY_RETURNED' THEN COALESCE(cur_ret, first_ts) END AS return_date
+FROM s
+"""
+
+STAMP_LAST_UPDATE_SQL = f"""
+WITH {_CUR},
+req AS (SELECT DISTINCT * FROM rental_request WHERE kind = 'return' AND rental_id IS NOT NULL),
+f AS (SELECT q.rental_id, q.ts, ROW_NUMBER() OVER (PARTITION BY q.rental_id ORDER BY q.ts, q.request_id) AS k
+      FROM req q JOIN cur c ON c.rental_id = q.rental_id WHERE c.return_date IS NULL)
+SELECT c.rental_id, COALESCE(f.ts, c.return_date) AS return_date, COALESCE(f.ts, c.last_update) AS last_update
+FROM cur c LEFT JOIN (SELECT * FROM f WHERE k = 1) f ON f.rental_id = c.rental_id
+"""
+
+APPLY_PAYMENT_REQUESTS_SQL = f"""
+WITH {_CUR},
+req AS (SELECT DISTINCT * FROM rental_request WHERE kind = 'pay'),
+j AS (
+  SELECT q.*, c.customer_id AS rc, c.rental_id IS NOT NULL AS found,
+         ROUND(TRY_CAST(CAST(q.amount AS VARCHAR) AS DECIMAL(38,18)), 2) AS amt,
+         q.customer_id IN (SELECT customer_id FROM renter) AS cust_ok,
+         q.staff_id IN (SELECT staff_id FROM staff) AS staff_ok
+  FROM req q LEFT JOIN cur c ON c.rental_id = q.rental_id
+),
+s AS (
+  SELECT *, CASE WHEN customer_id IS NULL OR staff_id IS NULL OR amount IS NULL THEN 'INVALID_REQUEST'
+                 WHEN rental_id IS NOT NULL AND NOT found THEN 'RENTAL_NOT_FOUND'
+                 WHEN rental_id IS NOT NULL AND rc <> customer_id THEN 'WRONG_CUSTOMER'
+                 WHEN amt IS NULL OR abs(amt) >= 1000 THEN 'AMOUNT_OUT_OF_RANGE'
+                 WHEN NOT cust_ok OR NOT staff_ok THEN 'FK_VIOLATION'
+                 ELSE 'CREATED' END AS status
+  FROM j
+)
+SELECT request_id, status,
+       CASE WHEN status = 'CREATED' THEN (SELECT MAX(payment_id) FROM payment)
+            + ROW_NUMBER() OVER (PARTITION BY status = 'CREATED' ORDER BY ts, request_id) END AS payment_id,
+       CASE WHEN status = 'CREATED' THEN CAST(amt AS DECIMAL(5,2)) END AS amount
+FROM s
+"""
+
+CHECK_OPEN_RENTAL_CAP_SQL = f"""
+WITH {_CUR},
+snap AS (SELECT customer_id, COUNT(*) AS n FROM cur WHERE return_date IS NULL GROUP BY customer_id),
+rows_ AS (SELECT DISTINCT request_id, ts, customer_id FROM rental_request
+          WHERE kind = 'rent' AND customer_id IS NOT NULL),
+k AS (SELECT r.request_id, r.customer_id, COALESCE(s.n, 0) AS snap,
+             ROW_NUMBER() OVER (PARTITION BY r.customer_id ORDER BY r.ts, r.request_id) AS k
+      FROM rows_ r LEFT JOIN snap s ON s.customer_id = r.customer_id)
+SELECT request_id, customer_id, snap + LEAST(k - 1, GREATEST(3 - snap, 0)) AS active_count,
+       snap + LEAST(k - 1, GREATEST(3 - snap, 0)) < 3 AS allowed
+FROM k
+"""
+
+INSERT_RENTAL_IF_ABSENT_SQL = f"""
+WITH {_CUR},
+busy AS (SELECT DISTINCT inventory_id FROM cur WHERE return_date IS NULL),
+req AS (SELECT DISTINCT * FROM rental_request
+        WHERE kind = 'rent' AND customer_id IS NOT NULL AND inventory_id IS NOT NULL AND staff_id IS NOT NULL),
+c AS (SELECT q.*, ROW_NUMBER() OVER (PARTITION BY q.inventory_id ORDER BY q.ts, q.request_id) AS rn
+      FROM req q
+      WHERE q.inventory_id IN (SELECT inventory_id FROM inventory)
+        AND q.inventory_id NOT IN (SELECT inventory_id FROM busy))
+SELECT request_id, inventory_id, customer_id, staff_id, ts AS rental_date FROM c WHERE rn = 1
+"""
+
+VALIDATE_RENTAL_REQUESTS_SQL = """
+WITH counts AS (SELECT request_id, COUNT(*) AS n FROM rental_request GROUP BY request_id),
+kept AS (SELECT DISTINCT * FROM rental_request),
+judged AS (
+  SELECT request_id,
+         CASE WHEN kind IS NULL OR kind NOT IN ('rent', 'return', 'pay') THEN 'BAD_KIND'
+              WHEN (kind = 'rent' AND (customer_id IS NULL OR inventory_id IS NULL OR staff_id IS NULL))
+                OR (kind = 'return' AND rental_id IS NULL)
+                OR (kind = 'pay' AND (customer_id IS NULL OR staff_id IS NULL OR amount IS NULL))
+              THEN 'MISSING_FIELD' END AS reason
+  FROM kept
+)
+SELECT request_id, reason, 1 AS n FROM judged WHERE reason IS NOT NULL
+UNION ALL
+SELECT request_id, 'REPEAT', n - 1 FROM counts WHERE n > 1
+"""

@@ -73,3 +73,21 @@ def search_films(film: DataFrame, terms: Sequence[str]) -> DataFrame:
     """Films whose title or description holds all the given words."""
     hits = search_terms(build_term_index(film), terms)
     return film.select("film_id", "title").join(hits, "film_id", "left_semi")
+
+
+_STOP_LIST = ", ".join(f"'{w}'" for w in ENGLISH_STOP_WORDS)
+
+BUILD_FILM_TERM_INDEX_SQL = f"""
+WITH t AS (SELECT film_id, regexp_extract_all(lower(title || ' ' || COALESCE(description, '')),
+                                              '[\\p{{L}}\\p{{N}}]+') AS toks FROM film),
+u AS (SELECT film_id, unnest(toks) AS term, unnest(generate_series(1, len(toks))) AS pos FROM t)
+SELECT film_id, term, list_sort(list(CAST(pos AS INTEGER))) AS positions
+FROM u WHERE term NOT IN ({_STOP_LIST}) GROUP BY film_id, term
+"""
+
+SEARCH_FILMS_SQL = f"""
+WITH idx AS ({BUILD_FILM_TERM_INDEX_SQL})
+SELECT f.film_id, f.title FROM film f
+WHERE f.film_id IN (SELECT film_id FROM idx WHERE term IN ('lantern', 'detective')
+                    GROUP BY film_id HAVING COUNT(DISTINCT term) = 2)
+"""

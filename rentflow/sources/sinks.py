@@ -94,3 +94,16 @@ def refresh_snapshot(df: DataFrame, path: str) -> None:
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """Read a stored snapshot; fails when it was never refreshed."""
     return spark.read.parquet(path)
+
+
+WRITE_PAYMENTS_BY_MONTH_SQL = """
+SELECT strftime(make_timestamp(epoch_us(payment_date)), '%Y-%m') AS payment_month,
+       COUNT(*) AS payments, CAST(SUM(amount) AS DECIMAL(18,2)) AS total
+FROM (SELECT DISTINCT * FROM payment) GROUP BY 1
+"""
+
+SCAN_PAYMENTS_RANGE_SQL = """
+SELECT DISTINCT payment_id, customer_id, staff_id, rental_id, amount, payment_date FROM payment
+WHERE payment_date >= TIMESTAMPTZ '2022-03-01 00:00:00+00'
+  AND payment_date < TIMESTAMPTZ '2022-05-01 00:00:00+00'
+"""

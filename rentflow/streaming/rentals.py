@@ -47,10 +47,11 @@ def apply_image_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id
     )
     for key, name in (("customer_id", "by_customer"), ("inventory_id", "by_copy")):
         gained = newer.select(F.col(f"n.{key}").alias(key), _opened("n").alias("delta"))
+        seen = incoming.select(F.col(key), F.lit(0).cast("long").alias("delta"))
         lost = newer.filter(F.col("p.rental_id").isNotNull()).select(
             F.col(f"p.{key}").alias(key), (-_opened("p")).alias("delta")
         )
-        delta = gained.unionByName(lost).groupBy(key).agg(F.sum("delta").alias("delta"))
+        delta = gained.unionByName(lost).unionByName(seen).groupBy(key).agg(F.sum("delta").alias("delta"))
         write_batch(delta, root, name, batch_id)
     write_batch(newer.select("n.*"), root, "images", batch_id)
 
@@ -87,3 +88,22 @@ def start_image_stream(images: DataFrame, root: str, checkpoint: str, available_
         processingTime="10 seconds"
     )
     return writer.start()
+
+
+_CURRENT = """(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY rental_id ORDER BY last_update DESC)
+                  AS _rn FROM rental) WHERE _rn = 1)"""
+
+STREAM_OPEN_RENTAL_COUNTS_SQL = f"""
+SELECT s.customer_id, COALESCE(o.n, 0) AS active_count
+FROM (SELECT DISTINCT customer_id FROM rental) s
+LEFT JOIN (SELECT customer_id, COUNT(*) AS n FROM {_CURRENT} WHERE return_date IS NULL
+           GROUP BY customer_id) o ON o.customer_id = s.customer_id
+"""
+
+STREAM_AVAILABLE_INVENTORY_SQL = f"""
+SELECT i.store_id, SUM(CASE WHEN b.inventory_id IS NULL THEN 1 ELSE 0 END) AS available
+FROM inventory i
+LEFT JOIN (SELECT DISTINCT inventory_id FROM {_CURRENT} WHERE return_date IS NULL) b
+  ON b.inventory_id = i.inventory_id
+GROUP BY i.store_id
+"""
