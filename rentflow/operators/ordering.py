@@ -93,6 +93,8 @@ def events_before(
     within = u.withColumn("_in", F.coalesce(F.sum("_w").over(inside), F.lit(0))).filter(
         F.col("_e") == 0
     )
-    return within.join(offsets, ["_k", "_c"]).select(
-        F.col("_id").alias(row_id), (F.col("_o") + F.col("_in")).cast("long").alias(out)
+    w, o = within.alias("w"), offsets.alias("o")
+    same = F.col("w._k").eqNullSafe(F.col("o._k")) & (F.col("w._c") == F.col("o._c"))
+    return w.join(o, same).select(
+        F.col("w._id").alias(row_id), (F.col("o._o") + F.col("w._in")).cast("long").alias(out)
     )
