@@ -18,6 +18,8 @@ requests undecided.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,6 +41,8 @@ from rentflow.schema import (
 )
 from rentflow.session import ensure_checkpoint_dir
 
+log = logging.getLogger(__name__)
+
 KINDS = ("rent", "return", "pay")
 REQUIRED_FIELDS = {
     "rent": ("customer_id", "inventory_id", "staff_id"),
@@ -233,6 +237,31 @@ def _base_open(rents: DataFrame, current: DataFrame, returned: DataFrame | None)
     )
 
 
+def _accepted_before(
+    rows: DataFrame, accepted: DataFrame, bounded: bool, out: str = "_acc"
+) -> DataFrame:
+    """rows with ``out`` = the customer's accepted requests with a smaller seq.
+
+    Without returns in the batch a customer gains at most ``max_open``
+    rentals, so its accepted seqs form an array of at most that many values
+    and a join brings them to each request. With returns the count has no
+    such bound and comes from the chunked prefix count instead.
+    """
+    if bounded:
+        seqs = accepted.groupBy("customer_id").agg(F.collect_list("seq").alias("_accs"))
+        earlier = F.size(F.filter(F.col("_accs"), lambda x: x < F.col("seq")))
+        return (
+            rows.join(seqs, "customer_id", "left")
+            .withColumn(out, F.coalesce(earlier, F.lit(0)).cast("long"))
+            .drop("_accs")
+        )
+    gained = events_before(
+        rows, accepted.select("customer_id", "seq", F.lit(1).alias("w")),
+        "customer_id", "request_id", out,
+    )
+    return rows.join(gained, "request_id")
+
+
 def admit_rentals(
     rents: DataFrame,
     current: DataFrame,
@@ -277,11 +306,15 @@ def admit_rentals(
         "request_id", "seq", "customer_id", "inventory_id", "base_open"
     )
     accepted = pending.limit(0).select("request_id", "seq", "customer_id", "inventory_id")
+    bounded = returned is None
 
+    rounds = 0
     while True:
         pending = pending.checkpoint()
         if pending.isEmpty():
             break
+        rounds += 1
+        log.info("admission round %d", rounds)
         first_on_copy = pending.groupBy("inventory_id").agg(F.min("seq").alias("_first"))
         by_customer = Window.partitionBy("customer_id").orderBy("seq")
         top = (
@@ -289,12 +322,8 @@ def admit_rentals(
             .filter(F.col("_rank") <= max_open)
             .join(first_on_copy, "inventory_id")
         )
-        gained = events_before(
-            top, accepted.select("customer_id", "seq", F.lit(1).alias("w")),
-            "customer_id", "request_id", "_acc",
-        )
         newly = (
-            top.join(gained, "request_id")
+            _accepted_before(top, accepted, bounded)
             .filter(
                 (F.col("seq") == F.col("_first"))
                 & (F.col("base_open") + F.col("_acc") + F.col("_rank") - 1 < max_open)
@@ -302,28 +331,20 @@ def admit_rentals(
             .select("request_id", "seq", "customer_id", "inventory_id")
             .checkpoint()
         )
-        accepted = accepted.unionByName(newly).checkpoint()
+        accepted = accepted.unionByName(newly)
         rest = pending.join(newly.select("request_id"), "request_id", "left_anti").join(
             newly.select("inventory_id"), "inventory_id", "left_anti"
         )
-        used = events_before(
-            rest, accepted.select("customer_id", "seq", F.lit(1).alias("w")),
-            "customer_id", "request_id", "_acc",
-        )
         pending = (
-            rest.join(used, "request_id")
+            _accepted_before(rest, accepted, bounded)
             .filter(F.col("base_open") + F.col("_acc") < max_open)
             .drop("_acc")
         )
 
     ids = ordinal(accepted.select("request_id", "seq"), ["seq"], "new_rental_id", start_id)
     acc_by_copy = accepted.select("inventory_id", F.col("seq").alias("_copy_seq"))
-    gained = events_before(
-        req, accepted.select("customer_id", "seq", F.lit(1).alias("w")),
-        "customer_id", "request_id", "_acc",
-    )
     j = (
-        req.join(gained, "request_id")
+        _accepted_before(req, accepted, bounded)
         .join(acc_by_copy, "inventory_id", "left")
         .join(ids.select("request_id", "new_rental_id"), "request_id", "left")
     )
