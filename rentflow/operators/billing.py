@@ -44,9 +44,10 @@ def customer_balance(
             F.sum("days_late").cast(MONEY).alias("late_fees"),
         )
     )
+    # Repeated payment rows are identical, so the time filter may run before
+    # the de-duplication, where it reaches the Parquet scan.
     paid = (
-        unique_payments(payment)
-        .filter(F.col("payment_date") <= t)
+        unique_payments(payment.filter(F.col("payment_date") <= t))
         .groupBy("customer_id")
         .agg(F.sum("amount").cast(MONEY).alias("payments"))
     )
@@ -116,8 +117,8 @@ def rewards_report(
     first, last = rewards_month(as_of)
     lo = dt.datetime.combine(first, dt.time())
     hi = dt.datetime.combine(last + dt.timedelta(days=1), dt.time())
-    month = unique_payments(payment).filter(
-        (F.col("payment_date") >= _ts(lo)) & (F.col("payment_date") < _ts(hi))
+    month = unique_payments(
+        payment.filter((F.col("payment_date") >= _ts(lo)) & (F.col("payment_date") < _ts(hi)))
     )
     qualified = (
         month.groupBy("customer_id")

@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rentflow.session import ensure_checkpoint_dir
+
 SEQ_CHUNK = 1 << 16
 
 
@@ -32,11 +34,17 @@ def ordinal(
     the order; each range is numbered locally and shifted by the sizes of the
     ranges before it. Those sizes form a table with one row per range, so their
     broadcast is bounded by the partition count. The result does not depend on
-    how the ranges fall.
+    how the ranges fall, only on the order.
     """
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    ranged = df.repartitionByRange(_partitions(df), *cols).withColumn(
-        "_rp", F.spark_partition_id()
+    # Range bounds come from a sample whose outcome depends on row order, so
+    # the range of each row is fixed once (checkpointed) and both the range
+    # sizes and the local numbering read that same assignment.
+    ensure_checkpoint_dir(df.sparkSession)
+    ranged = (
+        df.repartitionByRange(_partitions(df), *cols)
+        .withColumn("_rp", F.spark_partition_id())
+        .checkpoint()
     )
     sizes = ranged.groupBy("_rp").agg(F.count(F.lit(1)).alias("_rc"))
     before = Window.orderBy("_rp").rowsBetween(Window.unboundedPreceding, -1)
