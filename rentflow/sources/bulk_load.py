@@ -154,3 +154,38 @@ def bulk_load(
         "table_name", "rows_read", "rows_kept",
         F.coalesce("rows_rejected", F.lit(0)).cast("long").alias("rows_rejected"),
     )
+
+
+def _bulk_load_sql() -> str:
+    parts = []
+    for name in RENTAL_TABLES:
+        bad = [f"{c} IS NULL" for c in required_columns(name)]
+        if name == "film":
+            bad.append(f"release_year NOT BETWEEN {YEAR_MIN} AND {YEAR_MAX}")
+            ratings = ", ".join(f"'{r}'" for r in RATINGS)
+            bad.append(f"(rating IS NOT NULL AND rating NOT IN ({ratings}))")
+        for child, col, parent in FOREIGN_KEYS:
+            if child == name:
+                bad.append(
+                    f"({col} IS NOT NULL AND {col} NOT IN "
+                    f"(SELECT {first_column(parent)} FROM {parent} WHERE {first_column(parent)} IS NOT NULL))"
+                )
+        rejected = " OR ".join(f"COALESCE({b}, FALSE)" for b in bad)
+        if name == "rental":
+            kept = "(SELECT COUNT(DISTINCT rental_id) FROM ok)"
+        elif name == "film_actor":
+            kept = "(SELECT COUNT(DISTINCT (actor_id, film_id)) FROM ok)"
+        elif name == "film_category":
+            kept = "(SELECT COUNT(DISTINCT (film_id, category_id)) FROM ok)"
+        else:
+            kept = "(SELECT COUNT(*) FROM (SELECT DISTINCT * FROM ok))"
+        parts.append(
+            f"SELECT * FROM (WITH ok AS (SELECT * FROM {name} WHERE NOT ({rejected})) "
+            f"SELECT '{name}' AS table_name, (SELECT COUNT(*) FROM {name}) AS rows_read, "
+            f"{kept} AS rows_kept, "
+            f"(SELECT COUNT(*) FROM {name} WHERE {rejected}) AS rows_rejected)"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+BULK_LOAD_RENTAL_TABLES_SQL = _bulk_load_sql()
