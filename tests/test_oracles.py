@@ -102,8 +102,3 @@ def test_matches_reference_sql(spark, folder_and_db, name):
     n = assert_same(job(spark, folder), con, sql)
     assert n > 0
 
-
-def test_bulk_load_is_compared_elsewhere():
-    from tests import test_bulk_load
-
-    assert test_bulk_load.BULK_LOAD_RENTAL_TABLES_SQL
