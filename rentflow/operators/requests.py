@@ -303,11 +303,16 @@ def admit_rentals(
         & F.col("_cust").isNotNull() & F.col("_staff").isNotNull()
     )
     pending = req.filter(valid & ~F.col("_taken") & (F.col("base_open") < max_open)).select(
-        "request_id", "seq", "customer_id", "inventory_id", "base_open"
+        "request_id", "seq", "customer_id", "inventory_id", "base_open",
+        F.lit(0).cast("long").alias("_acc"),
     )
     accepted = pending.limit(0).select("request_id", "seq", "customer_id", "inventory_id")
     bounded = returned is None
 
+    # _acc carries, for each pending request, how many earlier requests of its
+    # customer are accepted. A round accepts at most max_open requests per
+    # customer (only the first max_open pending ones are candidates), so the
+    # update after each round is a join against a short per-customer array.
     rounds = 0
     while True:
         pending = pending.checkpoint()
@@ -317,13 +322,10 @@ def admit_rentals(
         log.info("admission round %d", rounds)
         first_on_copy = pending.groupBy("inventory_id").agg(F.min("seq").alias("_first"))
         by_customer = Window.partitionBy("customer_id").orderBy("seq")
-        top = (
+        newly = (
             pending.withColumn("_rank", F.row_number().over(by_customer))
             .filter(F.col("_rank") <= max_open)
             .join(first_on_copy, "inventory_id")
-        )
-        newly = (
-            _accepted_before(top, accepted, bounded)
             .filter(
                 (F.col("seq") == F.col("_first"))
                 & (F.col("base_open") + F.col("_acc") + F.col("_rank") - 1 < max_open)
@@ -335,10 +337,13 @@ def admit_rentals(
         rest = pending.join(newly.select("request_id"), "request_id", "left_anti").join(
             newly.select("inventory_id"), "inventory_id", "left_anti"
         )
+        gained = newly.groupBy("customer_id").agg(F.collect_list("seq").alias("_new"))
+        earlier = F.coalesce(F.size(F.filter(F.col("_new"), lambda x: x < F.col("seq"))), F.lit(0))
         pending = (
-            _accepted_before(rest, accepted, bounded)
+            rest.join(gained, "customer_id", "left")
+            .withColumn("_acc", (F.col("_acc") + earlier).cast("long"))
+            .drop("_new")
             .filter(F.col("base_open") + F.col("_acc") < max_open)
-            .drop("_acc")
         )
 
     ids = ordinal(accepted.select("request_id", "seq"), ["seq"], "new_rental_id", start_id)
