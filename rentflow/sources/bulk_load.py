@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -127,7 +128,9 @@ def bulk_load(
     names = tables or RENTAL_TABLES
     raw = {n: read_raw(spark, folder, n, fmt) for n in names}
     for name in names:
-        judged = judge(name, raw[name], raw)
+        # Both the quarantine and the clean table come from one evaluation of
+        # the rules (their foreign-key joins are the expensive part).
+        judged = judge(name, raw[name], raw).persist(StorageLevel.MEMORY_AND_DISK)
         rejected = judged.filter(F.col("_rule").isNotNull()).select(
             F.lit(name).alias("table_name"),
             F.col(first_column(name)).cast("long").alias("key_value"),
@@ -137,6 +140,7 @@ def bulk_load(
         rejected.write.mode("append").partitionBy("table_name").parquet(f"{out}/quarantine")
         clean = reduce_rows(name, judged.filter(F.col("_rule").isNull()).drop("_rule"))
         declared(clean, name).write.mode("overwrite").parquet(f"{out}/{name}.parquet")
+        judged.unpersist()
     quarantine = spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{out}/quarantine")
     rejected_counts = quarantine.groupBy("table_name").agg(
         F.count(F.lit(1)).alias("rows_rejected")

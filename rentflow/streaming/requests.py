@@ -34,7 +34,15 @@ from rentflow.operators.requests import (
     returned_images,
 )
 from rentflow.schema import CREATED, INVALID_KIND, RENTAL_COLUMNS, SCHEMAS
-from rentflow.streaming.state import read_before, write_batch
+from rentflow.streaming.state import batch_path, read_before, write_batch
+
+ID_SCHEMA = T.StructType(
+    [
+        T.StructField("rental_id", T.LongType(), True),
+        T.StructField("payment_id", T.LongType(), True),
+        T.StructField("log_id", T.LongType(), True),
+    ]
+)
 
 OUTCOME_SCHEMA = T.StructType(
     [
@@ -69,10 +77,24 @@ class RequestState:
     def audit(self, batch_id: int | None) -> DataFrame:
         return read_before(self.spark, self.root, "audit", AUDIT_SCHEMA, batch_id)
 
+    def high_water(self, batch_id: int) -> tuple[int, int, int]:
+        """Largest rental, payment and audit ids before this batch.
+
+        Each batch records its own; only the first batch scans the starting
+        tables, so later batches never rescan the growing state for a maximum.
+        """
+        ids = read_before(self.spark, self.root, "ids", ID_SCHEMA, batch_id)
+        row = ids.agg(F.max("rental_id"), F.max("payment_id"), F.max("log_id")).first()
+        if row[0] is not None:
+            return int(row[0]), int(row[1]), int(row[2])
+        rental = self.base["rental"].agg(F.max("rental_id")).first()[0]
+        payment = self.base["payment"].agg(F.max("payment_id")).first()[0]
+        return int(rental or 0), int(payment or 0), 0
+
 
-def _max_id(df: DataFrame, col: str) -> F.Column:
-    value = df.agg(F.max(col)).first()[0]
-    return F.lit(int(value or 0)).cast("long")
+def _next_ids(top: int, new: DataFrame, col: str) -> int:
+    value = new.agg(F.max(col)).first()[0]
+    return max(top, int(value or 0))
 
 
 def apply_request_batch(
@@ -87,8 +109,8 @@ def apply_request_batch(
         .withColumn("seq", F.col("request_id"))
         .checkpoint()
     )
-    rentals_all = state.rentals(batch_id)
-    current = current_rentals(rentals_all).checkpoint()
+    top_rental, top_payment, top_log = state.high_water(batch_id)
+    current = current_rentals(state.rentals(batch_id)).checkpoint()
     inv, renter, staff = state.base["inventory"], state.base["renter"], state.base["staff"]
 
     returns = req.filter(F.col("kind") == "return")
@@ -97,7 +119,7 @@ def apply_request_batch(
 
     rents = req.filter(F.col("kind") == "rent")
     rent_outcomes = admit_rentals(
-        rents, current, inv, renter, staff, _max_id(rentals_all, "rental_id"), returned=returned
+        rents, current, inv, renter, staff, F.lit(top_rental).cast("long"), returned=returned
     ).checkpoint()
 
     created = rent_outcomes.filter(F.col("status") == CREATED)
@@ -107,7 +129,7 @@ def apply_request_batch(
     )
     pays = req.filter(F.col("kind") == "pay")
     pay_outcomes = apply_payments(
-        pays, lookup, renter, staff, _max_id(state.payments(batch_id), "payment_id")
+        pays, lookup, renter, staff, F.lit(top_payment).cast("long")
     ).checkpoint()
 
     kinds = req.select("request_id", "kind")
@@ -130,15 +152,20 @@ def apply_request_batch(
     new_rentals = new_rental_rows(rent_outcomes)
     write_batch(new_rentals.unionByName(returned_images(returned)), state.root, "rental", batch_id)
     write_batch(new_payment_rows(pay_outcomes), state.root, "payment", batch_id)
-    write_batch(
-        _audit_rows(created, returned, state.audit(batch_id), user_name),
-        state.root, "audit", batch_id,
+    audit = _audit_rows(created, returned, top_log, user_name)
+    write_batch(audit, state.root, "audit", batch_id)
+    tops = (
+        _next_ids(top_rental, rent_outcomes, "rental_id"),
+        _next_ids(top_payment, pay_outcomes, "payment_id"),
+        _next_ids(top_log, spark.read.parquet(batch_path(state.root, "audit", batch_id)),
+                  "log_id"),
     )
+    write_batch(spark.createDataFrame([tops], ID_SCHEMA), state.root, "ids", batch_id)
     write_batch(outcome, state.root, "outcome", batch_id)
 
 
 def _audit_rows(
-    created: DataFrame, returned: DataFrame, prior: DataFrame, user_name: str | None
+    created: DataFrame, returned: DataFrame, start: int, user_name: str | None
 ) -> DataFrame:
     """INSERT rows for created rentals, UPDATE rows for returns, numbered in request order."""
     image = T.StructType([SCHEMAS["rental"][c] for c in RENTAL_COLUMNS])
@@ -168,8 +195,7 @@ def _audit_rows(
         F.to_json("new", JSON_OPTIONS).alias("new_data"),
         user.alias("user_name"),
     )
-    start = prior.agg(F.coalesce(F.max("log_id"), F.lit(0))).first()[0]
-    return ordinal(rows, ["seq"], "log_id", int(start)).select(
+    return ordinal(rows, ["seq"], "log_id", start).select(
         *[f.name for f in AUDIT_SCHEMA.fields]
     )
 
