@@ -1,8 +1,9 @@
 """Payments appended into UTC month folders as they arrive.
 
 Each micro-batch keeps one row per payment_id, drops ids already stored in the
-months it touches (only those month folders are read), and appends the rest
-to their month folders. A replayed batch finds its own rows already stored
+months it touches (only those month folders are read, and only ids of the
+batch are kept from them before the anti join), and appends the rest to their
+month folders. A replayed batch finds its own rows already stored
 and appends nothing, so restarts never double a payment.
 """
 
@@ -30,6 +31,7 @@ def append_payment_batch(spark: SparkSession, target: str, batch: DataFrame) ->
             read_payments_by_month(spark, target)
             .filter(F.col(PARTITION).isin(months))
             .select("payment_id")
+            .join(rows.select("payment_id"), "payment_id", "left_semi")
         )
         rows = rows.join(stored, "payment_id", "left_anti")
     write_payments_by_month(rows.drop(PARTITION), target, mode="append")

@@ -97,20 +97,43 @@ def _next_ids(top: int, new: DataFrame, col: str) -> int:
     return max(top, int(value or 0))
 
 
+def touched_current(rentals: DataFrame, req: DataFrame) -> DataFrame:
+    """Current images of the rentals a batch can see or change.
+
+    Those are the rentals its returns and payments name, every rental on a
+    copy it asks to rent, and every rental of a customer who asks to rent.
+    They are found with semi joins against the batch's small key sets, so only
+    their images are shuffled and reduced, not the whole rental history.
+    """
+    named = req.filter(F.col("kind").isin("return", "pay")).select("rental_id").distinct()
+    rents = req.filter(F.col("kind") == "rent")
+    copies = rents.select("inventory_id").distinct()
+    customers = rents.select("customer_id").distinct()
+    ids = (
+        rentals.join(named, "rental_id", "left_semi").select("rental_id")
+        .unionByName(rentals.join(copies, "inventory_id", "left_semi").select("rental_id"))
+        .unionByName(rentals.join(customers, "customer_id", "left_semi").select("rental_id"))
+        .distinct()
+    )
+    return current_rentals(rentals.join(ids, "rental_id", "left_semi"))
+
+
 def apply_request_batch(
     state: RequestState, batch: DataFrame, batch_id: int, user_name: str | None = None
 ) -> None:
     """Decide one micro-batch of requests and write its state folders."""
     spark = state.spark
-    applied = state.outcomes(batch_id).select("request_id")
+    fresh = batch.dropDuplicates(["request_id"])
+    applied = state.outcomes(batch_id).select("request_id").join(
+        fresh.select("request_id"), "request_id", "left_semi"
+    )
     req = (
-        batch.dropDuplicates(["request_id"])
-        .join(applied, "request_id", "left_anti")
+        fresh.join(applied, "request_id", "left_anti")
         .withColumn("seq", F.col("request_id"))
         .checkpoint()
     )
     top_rental, top_payment, top_log = state.high_water(batch_id)
-    current = current_rentals(state.rentals(batch_id)).checkpoint()
+    current = touched_current(state.rentals(batch_id), req).checkpoint()
     inv, renter, staff = state.base["inventory"], state.base["renter"], state.base["staff"]
 
     returns = req.filter(F.col("kind") == "return")
