@@ -2,7 +2,8 @@
 
 * ``current_rentals``: the rental export log reduced to one row per rental_id,
   its latest image. A hash aggregate with map-side combine, so the log's
-  repeats collapse before the shuffle and hot keys never pile up in one task.
+  repeats collapse before the shuffle and hot keys never pile up in one task;
+  columns a job does not use are pruned from the scan.
 * ``open_rentals``: current rentals without a return date.
 * ``unique_payments``: one row per payment_id (repeated rows are identical).
 * ``with_due``: current rentals joined to their copy and film, with the due
@@ -19,8 +20,23 @@ from rentflow.schema import PAYMENT_COLUMNS, RENTAL_COLUMNS
 
 
 def current_rentals(rental: DataFrame) -> DataFrame:
-    latest = F.max_by(F.struct(*[F.col(c) for c in RENTAL_COLUMNS]), F.col("last_update"))
-    return rental.groupBy("rental_id").agg(latest.alias("_r")).select("_r.*")
+    """The latest image of every rental.
+
+    Rows equal in (rental_id, last_update) are identical, so taking each column
+    from the latest row separately gives that row. Separate aggregates let
+    Catalyst drop the columns a job never reads, and their fixed-width
+    buffers run in a hash aggregate.
+    """
+    latest = [
+        F.max_by(F.col(c), F.col("last_update")).alias(c)
+        for c in RENTAL_COLUMNS
+        if c not in ("rental_id", "last_update")
+    ]
+    return (
+        rental.groupBy("rental_id")
+        .agg(*latest, F.max("last_update").alias("last_update"))
+        .select(*RENTAL_COLUMNS)
+    )
 
 
 def open_rentals(current: DataFrame) -> DataFrame:
