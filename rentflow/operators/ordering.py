@@ -20,9 +20,13 @@ from rentflow.session import ensure_checkpoint_dir
 SEQ_CHUNK = 1 << 16
 
 
-def _partitions(df: DataFrame) -> int:
+ROWS_PER_RANGE = 4_000_000
+
+
+def _partitions(df: DataFrame, rows: int) -> int:
+    """Enough ranges that each holds about ROWS_PER_RANGE rows at most."""
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(n, 1)
+    return max(n, -(-rows // ROWS_PER_RANGE), 1)
 
 
 def ordinal(
@@ -42,7 +46,7 @@ def ordinal(
     # sizes and the local numbering read that same assignment.
     ensure_checkpoint_dir(df.sparkSession)
     ranged = (
-        df.repartitionByRange(_partitions(df), *cols)
+        df.repartitionByRange(_partitions(df, df.count()), *cols)
         .withColumn("_rp", F.spark_partition_id())
         .checkpoint()
     )

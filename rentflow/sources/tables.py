@@ -28,3 +28,23 @@ def scan_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def load_tables(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, DataFrame]:
     return {n: scan_table(spark, folder, n) for n in names}
+
+
+def scan_jdbc(
+    spark: SparkSession, url: str, name: str, properties: dict[str, str], partition_column: str | None = None,
+    lower: int | None = None, upper: int | None = None, partitions: int | None = None,
+) -> DataFrame:
+    """Typed read of a table from a live database over JDBC.
+
+    With a numeric partition column and its bounds, the read is split into
+    parallel range queries; the declared types are then applied.
+    """
+    if partition_column is not None:
+        df = spark.read.jdbc(url, name, column=partition_column, lowerBound=lower,
+                             upperBound=upper, numPartitions=partitions, properties=properties)
+    else:
+        df = spark.read.jdbc(url, name, properties=properties)
+    schema = SCHEMAS.get("renter" if name == "customer" else name)
+    if schema is None:
+        return df
+    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
