@@ -139,7 +139,7 @@ def bulk_load(
         )
         rejected.write.mode("append").partitionBy("table_name").parquet(f"{out}/quarantine")
         clean = reduce_rows(name, judged.filter(F.col("_rule").isNull()).drop("_rule"))
-        declared(clean, name).write.mode("overwrite").parquet(f"{out}/{name}.parquet")
+        declared(clean, name).write.parquet(f"{out}/{name}.parquet")
         judged.unpersist()
     quarantine = spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{out}/quarantine")
     rejected_counts = quarantine.groupBy("table_name").agg(

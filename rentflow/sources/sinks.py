@@ -9,6 +9,7 @@ so only overlapping month folders are listed and read.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,14 +87,35 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).parquet(path)
 
 
-def refresh_snapshot(df: DataFrame, path: str) -> None:
-    """Replace a stored snapshot whole with the current rows of ``df``."""
-    df.write.mode("overwrite").parquet(path)
+def refresh_snapshot(df: DataFrame, path: str) -> str:
+    """Store the current rows of ``df`` as the newest version of a snapshot.
+
+    Each refresh writes a new ``version=`` folder below ``path``; readers see
+    only the newest complete one, so a refresh replaces the snapshot whole
+    without deleting earlier versions.
+    """
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    version = f"{path}/version={stamp}-{uuid.uuid4().hex[:8]}"
+    df.write.parquet(version)
+    return version
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """Read a stored snapshot; fails when it was never refreshed."""
-    return spark.read.parquet(path)
+    """Read the newest stored version of a snapshot; fails when it was never refreshed."""
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(path)
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    versions = []
+    if fs.exists(base):
+        versions = sorted(
+            s.getPath().toString()
+            for s in fs.listStatus(base)
+            if s.getPath().getName().startswith("version=")
+            and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))
+        )
+    if not versions:
+        raise FileNotFoundError(f"snapshot {path} has never been refreshed")
+    return spark.read.parquet(versions[-1])
 
 
 WRITE_PAYMENTS_BY_MONTH_SQL = """

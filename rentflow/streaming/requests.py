@@ -34,7 +34,7 @@ from rentflow.operators.requests import (
     returned_images,
 )
 from rentflow.schema import CREATED, INVALID_KIND, RENTAL_COLUMNS, SCHEMAS
-from rentflow.streaming.state import batch_path, read_before, write_batch
+from rentflow.streaming.state import read_batch, read_before, write_batch
 
 ID_SCHEMA = T.StructType(
     [
@@ -176,12 +176,11 @@ def apply_request_batch(
     write_batch(new_rentals.unionByName(returned_images(returned)), state.root, "rental", batch_id)
     write_batch(new_payment_rows(pay_outcomes), state.root, "payment", batch_id)
     audit = _audit_rows(created, returned, top_log, user_name)
-    write_batch(audit, state.root, "audit", batch_id)
+    audit_path = write_batch(audit, state.root, "audit", batch_id)
     tops = (
         _next_ids(top_rental, rent_outcomes, "rental_id"),
         _next_ids(top_payment, pay_outcomes, "payment_id"),
-        _next_ids(top_log, spark.read.parquet(batch_path(state.root, "audit", batch_id)),
-                  "log_id"),
+        _next_ids(top_log, read_batch(spark, audit_path, AUDIT_SCHEMA), "log_id"),
     )
     write_batch(spark.createDataFrame([tops], ID_SCHEMA), state.root, "ids", batch_id)
     write_batch(outcome, state.root, "outcome", batch_id)

@@ -1,15 +1,18 @@
 """Batch-addressed state folders shared by the streaming jobs.
 
-Each micro-batch writes only below ``<root>/<name>/batch=<id>`` and reads only
-batches with smaller ids. A replayed batch (after a crash between its writes
-and the stream's commit) sees the same inputs, produces the same rows and
-overwrites its own folders, so restarts neither lose nor double anything.
+Each micro-batch writes a new ``<root>/<name>/batch=<id>/attempt=<uuid>``
+folder and reads only batches with smaller ids. A replayed batch (after a
+crash between its writes and the stream's commit) sees the same inputs and
+writes the same rows into a new attempt folder; readers take exactly one
+complete attempt (one holding ``_SUCCESS``) per batch. So restarts neither
+lose nor double anything, and nothing is ever deleted.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rentflow.sources.tables import table_path
@@ -35,22 +38,51 @@ def batch_path(root: str, name: str, batch_id: int) -> str:
     return f"{root}/{name}/batch={batch_id}"
 
 
-def write_batch(df: DataFrame, root: str, name: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(batch_path(root, name, batch_id))
+def write_batch(df: DataFrame, root: str, name: str, batch_id: int) -> str:
+    """Write one attempt of a batch's rows; returns its folder."""
+    path = f"{batch_path(root, name, batch_id)}/attempt={uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return path
+
+
+def complete_attempts(
+    spark: SparkSession, root: str, name: str, batch_id: int | None = None
+) -> list[str]:
+    """One complete attempt folder per batch before ``batch_id`` (all batches when None)."""
+    fs, base = _fs_path(spark, f"{root}/{name}")
+    if not fs.exists(base):
+        return []
+    jvm = spark.sparkContext._jvm
+    out = []
+    for status in fs.listStatus(base):
+        label = status.getPath().getName()
+        if not label.startswith("batch="):
+            continue
+        if batch_id is not None and int(label.split("=", 1)[1]) >= batch_id:
+            continue
+        done = sorted(
+            a.getPath().toString()
+            for a in fs.listStatus(status.getPath())
+            if a.getPath().getName().startswith("attempt=")
+            and fs.exists(jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS"))
+        )
+        if done:
+            out.append(done[0])
+    return out
 
 
 def read_before(
     spark: SparkSession, root: str, name: str, schema: T.StructType, batch_id: int | None = None
 ) -> DataFrame:
     """Rows written by batches before ``batch_id`` (all batches when None); empty if none."""
-    path = f"{root}/{name}"
-    full = T.StructType(schema.fields + [T.StructField("batch", T.LongType(), True)])
-    if not exists(spark, path):
-        return spark.createDataFrame([], full).drop("batch")
-    df = spark.read.schema(full).parquet(path)
-    if batch_id is not None:
-        df = df.filter(F.col("batch") < batch_id)
-    return df.drop("batch")
+    paths = complete_attempts(spark, root, name, batch_id)
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
+
+
+def read_batch(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(path)
 
 
 def stream_table(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 import pytest
 
@@ -38,9 +39,9 @@ def test_rewards_month_reaches_the_scan(spark):
 
 
 def test_payment_range_reads_only_overlapping_months(spark, scratch):
-    path = f"{scratch}/payments"
+    path = f"{scratch}/payments-{uuid.uuid4().hex}"
     pay = spark.read.parquet(f"{data_dir('sf0.001')}/payment.parquet")
-    sinks.write_payments_by_month(pay, path, mode="overwrite")
+    sinks.write_payments_by_month(pay, path)
     df = sinks.scan_payments(spark, path, dt.datetime(2022, 3, 1), dt.datetime(2022, 5, 1))
     plan = plan_text(df)
     assert "PartitionFilters: [payment_month" in plan
@@ -58,7 +59,16 @@ def test_month_boundaries(spark, scratch):
     df = spark.createDataFrame(rows, "payment_id long, customer_id long, staff_id long, "
                                      "rental_id long, amount string, payment_date timestamp")
     df = df.withColumn("amount", df.amount.cast("decimal(5,2)"))
-    path = f"{scratch}/months"
-    sinks.write_payments_by_month(df, path, mode="overwrite")
+    path = f"{scratch}/months-{uuid.uuid4().hex}"
+    sinks.write_payments_by_month(df, path)
     got = {r.payment_id: r.payment_month for r in sinks.read_payments_by_month(spark, path).collect()}
     assert got == {1: "2022-03", 2: "2022-04", 3: "2021-12"}
+
+
+def test_snapshot_refresh_replaces_whole_and_fails_before_first(spark, scratch):
+    path = f"{scratch}/snapshot-{uuid.uuid4().hex}"
+    with pytest.raises(FileNotFoundError):
+        sinks.read_snapshot(spark, path)
+    sinks.refresh_snapshot(spark.createDataFrame([("a", 1), ("b", 2)], "category string, n int"), path)
+    sinks.refresh_snapshot(spark.createDataFrame([("c", 3)], "category string, n int"), path)
+    assert [tuple(r) for r in sinks.read_snapshot(spark, path).collect()] == [("c", 3)]
