@@ -93,7 +93,7 @@ def events_before(
         F.col(seq).cast("long").alias("_s"), F.col(weight).cast("long").alias("_w"),
         F.lit(1).alias("_e"),
     )
-    u = r.unionByName(e).withColumn("_c", F.floor(F.col("_s") / F.lit(chunk)).cast("long"))
+    u = r.unionByName(e).withColumn("_c", F.expr(f"_s div {int(chunk)}"))
     totals = u.groupBy("_k", "_c").agg(F.sum("_w").alias("_t"))
     prior = Window.partitionBy("_k").orderBy("_c").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_k", "_c", F.coalesce(F.sum("_t").over(prior), F.lit(0)).alias("_o"))

@@ -72,3 +72,12 @@ def test_snapshot_refresh_replaces_whole_and_fails_before_first(spark, scratch):
     sinks.refresh_snapshot(spark.createDataFrame([("a", 1), ("b", 2)], "category string, n int"), path)
     sinks.refresh_snapshot(spark.createDataFrame([("c", 3)], "category string, n int"), path)
     assert [tuple(r) for r in sinks.read_snapshot(spark, path).collect()] == [("c", 3)]
+
+
+def test_admission_plan_stays_in_the_jvm(spark):
+    from rentflow.plans import requests as request_jobs
+
+    _, decided = request_jobs.decide_rentals(spark, data_dir("sf0.001"))
+    plan = plan_text(decided)
+    for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
+        assert bad not in plan
