@@ -4,7 +4,8 @@ Requests are decided in request_id (arrival) order, each seeing every earlier
 one: within a micro-batch, returns are decided first (they only depend on
 rentals), then rents with the batch's returns freeing copies and slots at
 their positions, then payments, which also see rentals created earlier in the
-batch. A request_id delivered again is applied once. Late requests (earlier
+batch. A return of a rental created earlier in the same batch splits the
+batch there (see ``apply_request_batch``). A request_id delivered again is applied once. Late requests (earlier
 ts than already applied ones) are applied on arrival.
 
 State is append-only and batch-addressed (see ``state``): new rental images,
@@ -118,10 +119,66 @@ def touched_current(rentals: DataFrame, req: DataFrame) -> DataFrame:
     return current_rentals(rentals.join(ids, "rental_id", "left_semi"))
 
 
+class _Segment:
+    """Decisions for a run of requests, all against the same starting rentals."""
+
+    def __init__(self, rents: DataFrame, returns: DataFrame, returned: DataFrame, pays: DataFrame):
+        self.rents, self.returns, self.returned, self.pays = rents, returns, returned, pays
+
+    def before(self, cut: int) -> _Segment:
+        keep = F.col("seq") < cut
+        return _Segment(
+            self.rents.filter(keep), self.returns.filter(keep),
+            self.returned.filter(keep), self.pays.filter(keep),
+        )
+
+
+def _decide(
+    req: DataFrame, current: DataFrame, base: dict[str, DataFrame], top_rental: int, top_payment: int
+) -> _Segment:
+    inv, renter, staff = base["inventory"], base["renter"], base["staff"]
+    ret_outcomes, returned = apply_returns(req.filter(F.col("kind") == "return"), current)
+    returned = returned.checkpoint()
+    rent_outcomes = admit_rentals(
+        req.filter(F.col("kind") == "rent"), current, inv, renter, staff,
+        F.lit(top_rental).cast("long"), returned=returned,
+    ).checkpoint()
+    created = rent_outcomes.filter(F.col("status") == CREATED)
+    lookup = current.select("rental_id", "customer_id", F.lit(None).cast("long").alias("created_seq"))
+    lookup = lookup.unionByName(
+        created.select("rental_id", "customer_id", F.col("seq").alias("created_seq"))
+    )
+    pay_outcomes = apply_payments(
+        req.filter(F.col("kind") == "pay"), lookup, renter, staff, F.lit(top_payment).cast("long")
+    ).checkpoint()
+    return _Segment(rent_outcomes, ret_outcomes.checkpoint(), returned, pay_outcomes)
+
+
+def _first_return_of_new_rental(req: DataFrame, seg: _Segment) -> int | None:
+    """Seq of the first return naming a rental created earlier in the same run."""
+    created = seg.rents.filter(F.col("status") == CREATED).select(
+        "rental_id", F.col("seq").alias("_created")
+    )
+    hit = (
+        req.filter(F.col("kind") == "return")
+        .join(created, "rental_id")
+        .filter(F.col("seq") > F.col("_created"))
+        .agg(F.min("seq"))
+        .first()[0]
+    )
+    return None if hit is None else int(hit)
+
+
 def apply_request_batch(
     state: RequestState, batch: DataFrame, batch_id: int, user_name: str | None = None
 ) -> None:
-    """Decide one micro-batch of requests and write its state folders."""
+    """Decide one micro-batch of requests and write its state folders.
+
+    Decisions for a request depend only on earlier ones, so when a return
+    names a rental created earlier in the same batch, everything before that
+    return is final, and the rest is decided again against the rentals as
+    they stand there. Batches without such returns are decided in one pass.
+    """
     spark = state.spark
     fresh = batch.dropDuplicates(["request_id"])
     applied = state.outcomes(batch_id).select("request_id").join(
@@ -134,30 +191,34 @@ def apply_request_batch(
     )
     top_rental, top_payment, top_log = state.high_water(batch_id)
     current = touched_current(state.rentals(batch_id), req).checkpoint()
-    inv, renter, staff = state.base["inventory"], state.base["renter"], state.base["staff"]
-
-    returns = req.filter(F.col("kind") == "return")
-    ret_outcomes, returned = apply_returns(returns, current)
-    returned = returned.checkpoint()
-
-    rents = req.filter(F.col("kind") == "rent")
-    rent_outcomes = admit_rentals(
-        rents, current, inv, renter, staff, F.lit(top_rental).cast("long"), returned=returned
-    ).checkpoint()
 
+    segments: list[_Segment] = []
+    remaining = req
+    while True:
+        seg = _decide(remaining, current, state.base, top_rental, top_payment)
+        cut = _first_return_of_new_rental(remaining, seg)
+        if cut is None:
+            segments.append(seg)
+            break
+        done = seg.before(cut)
+        segments.append(done)
+        changed = new_rental_rows(done.rents).unionByName(returned_images(done.returned))
+        current = current_rentals(current.unionByName(changed)).checkpoint()
+        top_rental = _next_ids(top_rental, done.rents, "rental_id")
+        top_payment = _next_ids(top_payment, done.pays, "payment_id")
+        remaining = remaining.filter(F.col("seq") >= cut).checkpoint()
+
+    def union(frames: list[DataFrame]) -> DataFrame:
+        return reduce(lambda a, b: a.unionByName(b), frames)
+
+    rent_outcomes = union([g.rents for g in segments])
+    ret_outcomes = union([g.returns for g in segments])
+    returned = union([g.returned for g in segments])
+    pay_outcomes = union([g.pays for g in segments])
     created = rent_outcomes.filter(F.col("status") == CREATED)
-    lookup = current.select("rental_id", "customer_id", F.lit(None).cast("long").alias("created_seq"))
-    lookup = lookup.unionByName(
-        created.select("rental_id", "customer_id", F.col("seq").alias("created_seq"))
-    )
-    pays = req.filter(F.col("kind") == "pay")
-    pay_outcomes = apply_payments(
-        pays, lookup, renter, staff, F.lit(top_payment).cast("long")
-    ).checkpoint()
 
     kinds = req.select("request_id", "kind")
-    outcome = reduce(
-        lambda a, b: a.unionByName(b),
+    outcome = union(
         [
             rent_outcomes.select("request_id", "status", "rental_id",
                                  F.lit(None).cast("long").alias("payment_id")),
@@ -169,7 +230,7 @@ def apply_request_batch(
             .select("request_id", F.lit(INVALID_KIND).alias("status"),
                     F.lit(None).cast("long").alias("rental_id"),
                     F.lit(None).cast("long").alias("payment_id")),
-        ],
+        ]
     ).join(kinds, "request_id").select(*[f.name for f in OUTCOME_SCHEMA.fields])
 
     new_rentals = new_rental_rows(rent_outcomes)

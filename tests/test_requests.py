@@ -189,3 +189,47 @@ def test_tables_are_not_written(spark):
     before = sorted(os.listdir(folder))
     request_jobs.apply_rental_requests(spark, folder).count()
     assert sorted(os.listdir(folder)) == before
+
+
+def test_stream_sees_rentals_created_earlier_in_the_batch(spark, tmp_path):
+    # Made-up tables and requests: rentals created in the batch are returned,
+    # paid for and re-rented later in the same batch.
+    t0 = dt.datetime(2022, 8, 1)
+    rental = spark.createDataFrame(
+        [(10, t0 - dt.timedelta(days=2), 3, 1, None, 1, t0 - dt.timedelta(days=2))], SCHEMAS["rental"]
+    )
+    payment = spark.createDataFrame([], SCHEMAS["payment"])
+    inventory = spark.createDataFrame([(c, 1, 1, t0) for c in (1, 2, 3)], SCHEMAS["inventory"])
+    renter = spark.createDataFrame(
+        [(c, 1, "A", "B", None, 1, True, t0.date(), 1, t0) for c in (1, 2)], SCHEMAS["renter"]
+    )
+    staff = spark.createDataFrame([(1, "S", "T", 1, None, 1, True, "st", None, None, t0)], SCHEMAS["staff"])
+
+    def m(k):
+        return t0 + dt.timedelta(minutes=k)
+
+    reqs = [
+        (1, m(1), "rent", 1, 1, 1, None, None),
+        (2, m(2), "rent", 2, 1, 1, None, None),
+        (3, m(3), "return", None, None, None, 11, None),
+        (4, m(4), "rent", 2, 1, 1, None, None),
+        (5, m(5), "pay", 1, None, 1, 11, 4.99),
+        (6, m(6), "pay", 1, None, 1, 12, 1.0),
+        (7, m(7), "return", None, None, None, 11, None),
+        (8, m(8), "return", None, None, None, 12, None),
+        (9, m(9), "rent", 1, 1, 1, None, None),
+        (10, m(10), "rent", 1, 2, 1, None, None),
+    ]
+    feed = str(tmp_path / "feed")
+    spark.createDataFrame(reqs, SCHEMAS["rental_request"]).coalesce(1).write.parquet(feed)
+    root = str(tmp_path / "state")
+    base = {"rental": rental, "payment": payment, "inventory": inventory, "renter": renter,
+            "staff": staff}
+    state = RequestState(spark, root, base)
+    stream = spark.readStream.schema(SCHEMAS["rental_request"]).parquet(feed)
+    start_request_stream(stream, state, f"{root}/_checkpoint").awaitTermination()
+    got = {r.request_id: (r.kind, r.status, r.rental_id, r.payment_id)
+           for r in read_before(spark, root, "outcome", OUTCOME_SCHEMA).collect()}
+    model = Model([(10, 3, 1, None)], 10, 0, {1, 2, 3}, {1, 2}, {1})
+    assert got == run_stream_model(model, reqs)
+    assert got[3][1] == "RETURNED" and got[4][1] == "CREATED" and got[6][1] == "WRONG_CUSTOMER"
