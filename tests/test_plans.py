@@ -81,3 +81,14 @@ def test_admission_plan_stays_in_the_jvm(spark):
     plan = plan_text(decided)
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan
+
+
+def test_jobs_use_utc_days_whatever_the_session_zone(spark):
+    folder = data_dir("sf0.001")
+    want = sorted(catalog.daily_store_activity(spark, folder).collect())
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = sorted(catalog.daily_store_activity(spark, folder).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == want
