@@ -197,13 +197,14 @@ def new_payment_rows(decided: DataFrame) -> DataFrame:
 # Rentals
 
 
-def _copy_free_after(current: DataFrame, returned: DataFrame | None) -> DataFrame:
+def _copy_free_after(opened: DataFrame, returned: DataFrame | None) -> DataFrame:
     """Per copy with open rentals: _snap_held, and free_after = the seq after which it is free.
 
     A copy is free once every open rental on it has been returned in the batch;
-    free_after is NULL when that does not happen.
+    free_after is NULL when that does not happen. ``opened`` holds the open
+    rentals from before the batch.
     """
-    opened = open_rentals(current).select("rental_id", "inventory_id")
+    opened = opened.select("rental_id", "inventory_id")
     if returned is None:
         return opened.groupBy("inventory_id").agg(
             F.lit(True).alias("_snap_held"), F.lit(None).cast("long").alias("free_after")
@@ -219,11 +220,9 @@ def _copy_free_after(current: DataFrame, returned: DataFrame | None) -> DataFram
     )
 
 
-def _base_open(rents: DataFrame, current: DataFrame, returned: DataFrame | None) -> DataFrame:
+def _base_open(rents: DataFrame, opened: DataFrame, returned: DataFrame | None) -> DataFrame:
     """Per rent request: open rentals its customer holds from before the batch, at its seq."""
-    counts = (
-        open_rentals(current).groupBy("customer_id").agg(F.count(F.lit(1)).alias("_snap"))
-    )
+    counts = opened.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_snap"))
     base = rents.select("request_id", "customer_id", "seq").join(counts, "customer_id", "left")
     base = base.withColumn("_snap", F.coalesce("_snap", F.lit(0)))
     if returned is None:
@@ -281,12 +280,15 @@ def admit_rentals(
     """
     spark = rents.sparkSession
     ensure_checkpoint_dir(spark)
+    # Open rentals are a small part of the history; they are reduced once and
+    # feed both the per-copy and the per-customer counts.
+    opened = open_rentals(current).select("rental_id", "inventory_id", "customer_id").checkpoint()
     req = (
         rents.select("request_id", "seq", "ts", "customer_id", "inventory_id", "staff_id")
         .join(_exists(inventory, "inventory_id", "_inv"), "inventory_id", "left")
         .join(_exists(renter, "customer_id", "_cust"), "customer_id", "left")
         .join(_exists(staff, "staff_id", "_staff"), "staff_id", "left")
-        .join(_copy_free_after(current, returned), "inventory_id", "left")
+        .join(_copy_free_after(opened, returned), "inventory_id", "left")
     )
     # _taken: the copy holds a rental from before the batch that is still
     # open at this request (free_after is the seq of the return that frees it).
@@ -295,7 +297,7 @@ def admit_rentals(
         F.coalesce(F.col("_snap_held"), F.lit(False))
         & (F.col("free_after").isNull() | (F.col("seq") <= F.col("free_after"))),
     )
-    req = req.join(_base_open(req, current, returned), "request_id").checkpoint()
+    req = req.join(_base_open(req, opened, returned), "request_id").checkpoint()
 
     valid = (
         F.col("customer_id").isNotNull() & F.col("inventory_id").isNotNull()
