@@ -30,3 +30,13 @@ def test_counts_match_sql(spark, tmp_path, scale):
         assert [f.dataType for f in written.schema.fields] == [f.dataType for f in SCHEMAS[name].fields]
     quarantine = spark.read.parquet(f"{out}/quarantine")
     assert quarantine.filter("rule IS NULL OR key_value IS NULL").count() == 0
+
+
+def test_json_input_loads_like_parquet(spark, tmp_path):
+    folder = data_dir("sf0.001")
+    as_json = str(tmp_path / "json")
+    for name in RENTAL_TABLES:
+        spark.read.parquet(f"{folder}/{name}.parquet").write.json(f"{as_json}/{name}.json")
+    from_parquet = sorted(bulk_load(spark, folder, str(tmp_path / "a")).collect())
+    from_json = sorted(bulk_load(spark, as_json, str(tmp_path / "b"), fmt="json").collect())
+    assert from_json == from_parquet
