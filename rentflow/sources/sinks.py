@@ -29,12 +29,15 @@ def with_payment_month(payments: DataFrame) -> DataFrame:
 def write_payments_by_month(payments: DataFrame, path: str, mode: str = "append") -> None:
     """Write payments into their UTC month folders, sorted by time within each file.
 
-    Sorting within partitions keeps each file's payment_date min/max tight, so
-    row-group statistics skip most of a month on narrow reads.
+    Rows are range-partitioned on payment_date: each task holds a contiguous
+    stretch of time, so it writes into one or two month folders, and a busy
+    month is spread over many tasks instead of landing in one. Sorting within
+    partitions keeps each file's payment_date min/max tight, so row-group
+    statistics skip most of a month on narrow reads.
     """
     (
         with_payment_month(payments.select(*PAYMENT_COLUMNS))
-        .repartition(PARTITION)
+        .repartitionByRange(F.col("payment_date"))
         .sortWithinPartitions("payment_date")
         .write.mode(mode)
         .partitionBy(PARTITION)
