@@ -10,16 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentflow.operators.changes import AUDIT_SCHEMA
 from rentflow.plans.catalog import Tables
 from rentflow.schema import SCHEMAS
-from rentflow.session import ensure_checkpoint_dir, run_dir
+from rentflow.session import ensure_checkpoint_dir, run_dir, use_utc
 from rentflow.sources import sinks
 from rentflow.streaming import payments as pay_stream
 from rentflow.streaming import rentals as image_stream
-from rentflow.streaming.requests import RequestState, start_request_stream
+from rentflow.streaming.requests import OUTCOME_SCHEMA, RequestState, start_request_stream
 from rentflow.streaming.state import read_before, stream_table
-from rentflow.streaming.requests import OUTCOME_SCHEMA
-from rentflow.operators.changes import AUDIT_SCHEMA
 
 
 def run_request_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> str:
@@ -58,7 +57,7 @@ def request_outcome_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_image_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> str:
     ensure_checkpoint_dir(spark)
-    Tables(spark, folder)
+    use_utc(spark)
     root = run_dir(spark, "rental_image_stream")
     feed = stream_table(spark, folder, "rental", SCHEMAS["rental"], max_files)
     image_stream.start_image_stream(feed, root, f"{root}/_checkpoint").awaitTermination()
@@ -80,7 +79,7 @@ def stream_available_inventory(spark: SparkSession, folder: str) -> DataFrame:
 def stream_payments_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Payments appended into month folders as they stream in; per month: count and total."""
     ensure_checkpoint_dir(spark)
-    Tables(spark, folder)
+    use_utc(spark)
     root = run_dir(spark, "payment_stream")
     feed = stream_table(spark, folder, "payment", SCHEMAS["payment"])
     pay_stream.start_payment_stream(feed, f"{root}/payment", f"{root}/_checkpoint").awaitTermination()

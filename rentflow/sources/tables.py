@@ -44,7 +44,7 @@ def scan_jdbc(
                              upperBound=upper, numPartitions=partitions, properties=properties)
     else:
         df = spark.read.jdbc(url, name, properties=properties)
-    schema = SCHEMAS.get("renter" if name == "customer" else name)
+    schema = SCHEMAS.get(name)
     if schema is None:
         return df
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
