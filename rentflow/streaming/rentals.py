@@ -5,7 +5,9 @@ whichever arrives first; exact repeats count once. Each micro-batch compares
 its images with the latest earlier image of the same rentals and writes only
 the resulting count changes (+1 / -1 per customer and per copy) to its own
 ``batch=<id>`` folder. A count is the sum of its changes, so a batch costs
-work in proportion to its own rows and the rentals it touches.
+work in proportion to its own rows and the rentals it touches. Every
+``compact_every`` batches the writer also stores the totals so far, and
+readers start from the newest totals instead of summing every change.
 """
 
 from __future__ import annotations
@@ -16,7 +18,9 @@ from pyspark.sql import types as T
 
 from rentflow.operators.changes import latest_per_key
 from rentflow.schema import RENTAL_COLUMNS, SCHEMAS
-from rentflow.streaming.state import read_before, write_batch
+from rentflow.streaming.state import latest_batch, read_before, write_batch
+
+COMPACT_EVERY = 20
 
 DELTA_SCHEMA = {
     "by_customer": T.StructType(
@@ -32,7 +36,10 @@ def _opened(side: str) -> F.Column:
     return F.col(f"{side}.return_date").isNull().cast("long")
 
 
-def apply_image_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int) -> None:
+def apply_image_batch(
+    spark: SparkSession, root: str, batch: DataFrame, batch_id: int,
+    compact_every: int = COMPACT_EVERY,
+) -> None:
     """Fold one micro-batch of rental images into the count changes."""
     incoming = latest_per_key(batch.select(*RENTAL_COLUMNS).dropDuplicates(), "rental_id",
                               "last_update")
@@ -53,17 +60,26 @@ def apply_image_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id
         )
         delta = gained.unionByName(lost).unionByName(seen).groupBy(key).agg(F.sum("delta").alias("delta"))
         write_batch(delta, root, name, batch_id)
+        if compact_every and batch_id % compact_every == 0:
+            totals = _counts(spark, root, name, batch_id + 1).withColumnRenamed("active_count", "delta")
+            write_batch(totals, root, f"{name}_total", batch_id)
     write_batch(newer.select("n.*"), root, "images", batch_id)
 
 
-def open_counts(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Current counts: the sum of all changes per key (0 stays as a row)."""
+def _counts(spark: SparkSession, root: str, name: str, batch_id: int | None) -> DataFrame:
     key = DELTA_SCHEMA[name].fields[0].name
-    return (
-        read_before(spark, root, name, DELTA_SCHEMA[name])
-        .groupBy(key)
-        .agg(F.sum("delta").cast("long").alias("active_count"))
-    )
+    schema = DELTA_SCHEMA[name]
+    base = latest_batch(spark, root, f"{name}_total", batch_id)
+    rows = read_before(spark, root, name, schema, batch_id, after=base)
+    if base is not None:
+        totals = read_before(spark, root, f"{name}_total", schema, base + 1, after=base - 1)
+        rows = totals.unionByName(rows)
+    return rows.groupBy(key).agg(F.sum("delta").cast("long").alias("active_count"))
+
+
+def open_counts(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Current counts: the newest stored totals plus later changes (0 stays as a row)."""
+    return _counts(spark, root, name, None)
 
 
 def available_by_store(spark: SparkSession, root: str, inventory: DataFrame) -> DataFrame:
@@ -79,10 +95,13 @@ def available_by_store(spark: SparkSession, root: str, inventory: DataFrame) ->
     )
 
 
-def start_image_stream(images: DataFrame, root: str, checkpoint: str, available_now: bool = True):
+def start_image_stream(
+    images: DataFrame, root: str, checkpoint: str, available_now: bool = True,
+    compact_every: int = COMPACT_EVERY,
+):
     spark = images.sparkSession
     writer = images.writeStream.foreachBatch(
-        lambda df, bid: apply_image_batch(spark, root, df, int(bid))
+        lambda df, bid: apply_image_batch(spark, root, df, int(bid), compact_every)
     ).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="10 seconds"

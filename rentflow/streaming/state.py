@@ -46,9 +46,13 @@ def write_batch(df: DataFrame, root: str, name: str, batch_id: int) -> str:
 
 
 def complete_attempts(
-    spark: SparkSession, root: str, name: str, batch_id: int | None = None
+    spark: SparkSession, root: str, name: str, batch_id: int | None = None,
+    after: int | None = None,
 ) -> list[str]:
-    """One complete attempt folder per batch before ``batch_id`` (all batches when None)."""
+    """One complete attempt folder per batch before ``batch_id`` (all batches when None).
+
+    With ``after``, only batches with a greater id are listed.
+    """
     fs, base = _fs_path(spark, f"{root}/{name}")
     if not fs.exists(base):
         return []
@@ -58,7 +62,10 @@ def complete_attempts(
         label = status.getPath().getName()
         if not label.startswith("batch="):
             continue
-        if batch_id is not None and int(label.split("=", 1)[1]) >= batch_id:
+        number = int(label.split("=", 1)[1])
+        if batch_id is not None and number >= batch_id:
+            continue
+        if after is not None and number <= after:
             continue
         done = sorted(
             a.getPath().toString()
@@ -71,11 +78,22 @@ def complete_attempts(
     return out
 
 
+def latest_batch(spark: SparkSession, root: str, name: str, batch_id: int | None = None) -> int | None:
+    """Id of the newest batch before ``batch_id`` with a complete attempt, or None."""
+    paths = complete_attempts(spark, root, name, batch_id)
+    ids = [int(p.rsplit("/batch=", 1)[1].split("/", 1)[0]) for p in paths]
+    return max(ids) if ids else None
+
+
 def read_before(
-    spark: SparkSession, root: str, name: str, schema: T.StructType, batch_id: int | None = None
+    spark: SparkSession, root: str, name: str, schema: T.StructType, batch_id: int | None = None,
+    after: int | None = None,
 ) -> DataFrame:
-    """Rows written by batches before ``batch_id`` (all batches when None); empty if none."""
-    paths = complete_attempts(spark, root, name, batch_id)
+    """Rows written by batches before ``batch_id`` (all batches when None); empty if none.
+
+    With ``after``, only batches with a greater id are read.
+    """
+    paths = complete_attempts(spark, root, name, batch_id, after)
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)

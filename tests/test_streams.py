@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from rentflow.schema import SCHEMAS
@@ -19,7 +20,8 @@ def _stream(spark, schema, path):
     )
 
 
-def test_rental_images_in_any_order_with_restart(spark, tmp_path):
+@pytest.mark.parametrize("compact_every", [20, 1, 2])
+def test_rental_images_in_any_order_with_restart(spark, tmp_path, compact_every):
     folder = data_dir("odd")
     rental = spark.read.schema(SCHEMAS["rental"]).parquet(f"{folder}/rental.parquet")
     feed, root = str(tmp_path / "feed"), str(tmp_path / "state")
@@ -29,10 +31,10 @@ def test_rental_images_in_any_order_with_restart(spark, tmp_path):
     newest_first.coalesce(1).write.parquet(f"{feed}/a")
     older.coalesce(2).write.parquet(f"{feed}/b")
     image_stream.start_image_stream(_stream(spark, SCHEMAS["rental"], feed), root,
-                                    f"{root}/_checkpoint").awaitTermination()
+                                    f"{root}/_checkpoint", compact_every=compact_every).awaitTermination()
     rental.coalesce(1).write.parquet(f"{feed}/c")
     image_stream.start_image_stream(_stream(spark, SCHEMAS["rental"], feed), root,
-                                    f"{root}/_checkpoint").awaitTermination()
+                                    f"{root}/_checkpoint", compact_every=compact_every).awaitTermination()
     con = duck(folder)
     assert_same(image_stream.open_counts(spark, root, "by_customer"), con,
                 image_stream.STREAM_OPEN_RENTAL_COUNTS_SQL)
