@@ -174,9 +174,10 @@ def apply_payments(
         .when(F.col("_cust").isNull() | F.col("_staff").isNull(), F.lit(FK_VIOLATION))
         .otherwise(F.lit(CREATED))
     )
+    ensure_checkpoint_dir(pays.sparkSession)
     decided = j.withColumn("status", status).withColumn(
         "amount_out", F.when(F.col("status") == CREATED, F.col("_amt").cast("decimal(5,2)"))
-    )
+    ).checkpoint()
     created = ordinal(decided.filter(F.col("status") == CREATED).select("request_id", "seq"),
                       ["seq"], "payment_id", start_id)
     return decided.join(created.select("request_id", "payment_id"), "request_id", "left").select(
