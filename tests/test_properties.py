@@ -71,3 +71,15 @@ def test_admitted_rentals_add_no_double_booking(spark, scale):
               "customer_id", "left_semi")
     )
     assert open_counts.filter(F.col("count") > 3).count() == 0
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_validation_accounts_for_every_raw_request(spark, scale):
+    from rentflow.operators.requests import validate_requests
+
+    raw = Tables(spark, data_dir(scale)).rental_request
+    valid, set_aside, reasons = validate_requests(raw)
+    total = reasons.agg(F.sum("n")).first()[0] or 0
+    assert set_aside.count() == total
+    assert valid.count() + set_aside.count() == raw.count()
+    assert valid.select("request_id").distinct().count() == valid.count()
