@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from rentflow.llm.common import stored
+from rentflow.llm.common import once, stored
 from rentflow.sources.tables import scan_table
 
 #: The split pattern that belongs to the rank files.
@@ -81,7 +81,7 @@ def codec(ranks_file: bytes) -> Codec:
 def encode_text(spark: SparkSession, text: Column, ranks_file: bytes) -> Column:
     shared = spark.sparkContext.broadcast(ranks_file)  # a vocabulary: its size is fixed
 
-    @F.pandas_udf(BinaryType())
+    @once(BinaryType())
     def encode(texts: pd.Series) -> pd.Series:
         return texts.map(codec(shared.value).encode)
 
@@ -91,7 +91,7 @@ def encode_text(spark: SparkSession, text: Column, ranks_file: bytes) -> Column:
 def decode_ids(spark: SparkSession, ids: Column, ranks_file: bytes) -> Column:
     shared = spark.sparkContext.broadcast(ranks_file)
 
-    @F.pandas_udf(BinaryType())
+    @once(BinaryType())
     def decode(packed: pd.Series) -> pd.Series:
         return packed.map(codec(shared.value).decode)
 

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from rentflow.session import run_dir
 
@@ -22,43 +22,16 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def once(kind: str | DataType) -> Callable[[Callable], Callable]:
+    """A pandas UDF that is evaluated once per row, also where a filter and later columns use its result."""
+    return lambda function: F.pandas_udf(function, kind).asNondeterministic()
+
+
 def fold(key: str, folds: int) -> Column:
     """A document's fold: crc32 of its id as text, modulo ``folds`` (a null id: 0)."""
     return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % folds, F.lit(0))
 
 
-def text_blocks(batches: Iterable[pa.RecordBatch], column: str, block_chars: int) -> Iterator[tuple[pa.Table, list[str]]]:
-    """Regroup Arrow batches into blocks of rows holding about ``block_chars`` of text.
-
-    Yields the rows and their texts (null as empty). A single longer text is a
-    block of its own, so memory follows the longest text and not the batch size.
-    """
-    held: list[pa.RecordBatch] = []
-    size = 0
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        lengths = pa.compute.fill_null(pa.compute.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-        ends = np.cumsum(lengths)
-        start = 0
-        while start < batch.num_rows:
-            before = int(ends[start - 1]) if start else 0
-            stop = max(start + 1, int(np.searchsorted(ends, before + max(block_chars - size, 1), "right")))
-            held.append(batch.slice(start, stop - start))
-            size += int(ends[stop - 1]) - before
-            start = stop
-            if size >= block_chars or start < batch.num_rows:
-                yield _block(held, column)
-                held, size = [], 0
-    if held:
-        yield _block(held, column)
-
-
-def _block(held: list[pa.RecordBatch], column: str) -> tuple[pa.Table, list[str]]:
-    table = pa.Table.from_batches(held)
-    return table, [t or "" for t in table.column(column).to_pylist()]
-
-
 def code_points(texts: list[str], pad: int = 1) -> tuple[np.ndarray, np.ndarray]:
     """All texts as one array of code points, each preceded by ``pad`` zeros, and each text's start.
 

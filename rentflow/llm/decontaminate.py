@@ -16,7 +16,7 @@ from pyspark.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentflow.llm.common import text_runs
+from rentflow.llm.common import once, text_runs
 from rentflow.llm.fm_index import FMIndex
 from rentflow.llm.words import ALPHANUMERIC, word_numbers
 from rentflow.sources.tables import scan_table
@@ -25,7 +25,7 @@ from rentflow.sources.tables import scan_table
 WINDOW = 10
 #: Windows sent to the tasks together; a larger benchmark is searched in several parts.
 PART = 500_000
-SHARD_CHARS = 1 << 22
+SHARD_CHARS = 1 << 20
 SPANS = "n_words long, spans array<struct<first:int,last:int,start:int,end:int>>, items array<string>"
 
 
@@ -78,18 +78,23 @@ def leaks(texts: list[str], windows: Windows) -> list[tuple[int, list[dict], lis
     if not len(words) or not len(windows.lengths):
         return result
     known, numbers = np.unique(words, return_inverse=True)
+    at = np.minimum(np.searchsorted(known, windows.phrases), len(known) - 1)
+    own = known[at] == windows.phrases
+    # a phrase with a word that the shard lacks needs no search
+    tried = np.flatnonzero((own | (np.arange(own.shape[1]) >= windows.lengths[:, None])).all(axis=1))
+    if not len(tried):
+        return result
     # a number that no phrase holds keeps phrases from running across texts
     place = np.arange(len(words)) + text
     shard = np.full(len(words) + len(texts), len(known), np.int64)
     shard[place] = numbers
     index = FMIndex(shard)
-    at = np.minimum(np.searchsorted(known, windows.phrases), len(known) - 1)
-    low, high = index.search(np.where(known[at] == windows.phrases, at, -1), windows.lengths)
+    low, high = index.search(np.where(own, at, -1)[tried], windows.lengths[tried])
     size = high - low
-    which = np.repeat(np.arange(len(size)), size)
+    which = np.repeat(tried, size)
     if not len(which):
         return result
-    rows = np.arange(len(which)) - np.repeat(np.cumsum(size) - size, size) + low[which]
+    rows = np.arange(len(which)) - np.repeat(np.cumsum(size) - size - low, size)
     begin = np.searchsorted(place, index.locate(rows))
     order = np.argsort(begin, kind="stable")
     begin, which = begin[order], which[order]
@@ -119,7 +124,7 @@ def contamination(spark: SparkSession, text: Column, parts: list[Broadcast]) ->
     """
 
     def search(part: Broadcast) -> Column:
-        @F.pandas_udf(SPANS)
+        @once(SPANS)
         def find(texts: pd.Series) -> pd.DataFrame:
             rows = [row for run in text_runs(texts, SHARD_CHARS) for row in leaks(run, part.value)]
             return pd.DataFrame(rows, columns=["n_words", "spans", "items"])
@@ -153,7 +158,7 @@ def search_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def without_spans(text: Column, spans: Column) -> Column:
     """The text with the spans cut out, a line break in the place of each."""
 
-    @F.pandas_udf("string")
+    @once("string")
     def cut(texts: pd.Series, found: pd.Series) -> pd.Series:
         def one(text: str | None, own: list[dict]) -> str | None:
             if text is None or not len(own):

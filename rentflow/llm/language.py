@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentflow.llm.common import code_points, fold, stored, text_runs
+from rentflow.llm.common import code_points, fold, once, stored, text_runs
 from rentflow.sources.tables import scan_table
 
 #: Labelled documents that the model is fitted on, at most.
@@ -157,7 +157,7 @@ def language(spark: SparkSession, text: Column, model: Model) -> Column:
     """
     shared = spark.sparkContext.broadcast(model)  # BUCKETS numbers for each language
 
-    @F.pandas_udf("lang string, score double, shares map<string,double>")
+    @once("lang string, score double, shares map<string,double>")
     def infer(texts: pd.Series) -> pd.DataFrame:
         m = shared.value
         rows = []

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentflow.llm.common import code_points, fold, stored, text_runs
+from rentflow.llm.common import code_points, fold, once, stored, text_runs
 from rentflow.sources.tables import scan_table
 
 #: Length of the n-grams. Their symbols have five bits, so the model never exceeds 32 ** ORDER numbers.
@@ -109,7 +109,7 @@ def perplexity(spark: SparkSession, text: Column, model: np.ndarray) -> Column:
     """Perplexity per character; null for a null or empty text."""
     shared = spark.sparkContext.broadcast(model)  # 32 ** ORDER half-precision numbers
 
-    @F.pandas_udf("double")
+    @once("double")
     def score(texts: pd.Series) -> pd.Series:
         found = []
         for run in text_runs(texts, BLOCK_CHARS):

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentflow.llm.common import stored
+from rentflow.llm.common import once, stored
 from rentflow.sources.tables import scan_table
 
 #: Titles by the gender that they tell; the dot is optional.
@@ -124,7 +124,7 @@ def dress(kind: str, surrogate: str, spelling: str) -> str:
 def entities(docs: DataFrame) -> DataFrame:
     """row, doc_id, text, found (the personal data of the text) of every document; null texts have none."""
 
-    @F.pandas_udf(ENTITY)
+    @once(ENTITY)
     def find(texts: pd.Series) -> pd.Series:
         return texts.map(lambda text: [
             {"start": start, "end": end, "kind": kind, "value": key_of(kind, text[start:end])}

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentflow.llm.bpe import Codec, codec
+from rentflow.llm.common import once
 
 LEAF_CHARS = 512
 #: Pre-tokens never run from other characters into white space, so texts may be cut there.
@@ -100,7 +101,7 @@ def token_tree(spark: SparkSession, text: Column, ranks_file: bytes) -> Column:
     """The leaves of a text: their lengths and token counts. Null and empty texts have none."""
     shared = spark.sparkContext.broadcast(ranks_file)
 
-    @F.pandas_udf(TREE)
+    @once(TREE)
     def build(texts: pd.Series) -> pd.DataFrame:
         own = codec(shared.value)
         parts = [leaves(text or "") for text in texts]
@@ -118,7 +119,7 @@ def edited(spark: SparkSession, text: Column, tree: Column, edits: Column, ranks
     """
     shared = spark.sparkContext.broadcast(ranks_file)
 
-    @F.pandas_udf(f"struct<text:string,n_tokens:long,n_encoded:long,tree:{TREE}>")
+    @once(f"struct<text:string,n_tokens:long,n_encoded:long,tree:{TREE}>")
     def apply(texts: pd.Series, trees: pd.DataFrame, lists: pd.Series) -> pd.DataFrame:
         own, rows = codec(shared.value), []
         for text, lengths, tokens, changes in zip(texts, trees["lengths"], trees["tokens"], lists, strict=True):

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentflow.llm.automaton import Automaton, Entry, build
-from rentflow.llm.common import fold, labelled_sample, stored, text_runs
+from rentflow.llm.common import fold, labelled_sample, once, stored, text_runs
 from rentflow.sources.tables import scan_table
 
 #: Labelled documents that the model is fitted on, at most, for each label.
@@ -191,7 +191,7 @@ def toxicity(spark: SparkSession, text: Column, model: Model) -> Column:
     """
     shared = spark.sparkContext.broadcast(model)  # at most ENTRIES entries
 
-    @F.pandas_udf("score double, hits array<struct<start:int,end:int,edits:int,quoted:boolean>>")
+    @once("score double, hits array<struct<start:int,end:int,edits:int,quoted:boolean>>")
     def score(texts: pd.Series) -> pd.DataFrame:
         m = shared.value
         scores, spans = [], []

@@ -38,7 +38,9 @@ def word_numbers(texts: list[str], kind: np.ndarray) -> tuple[np.ndarray, np.nda
     inside = kind[data]
     edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
     begin, end = edges[::2], edges[1::2]
-    sums = np.cumsum(_MIX[data] * _power(_BASE, len(data)), dtype=np.uint64)
+    sums = _MIX[data]
+    sums *= _power(_BASE, len(data))
+    np.cumsum(sums, out=sums)
     hashes = mix((sums[end - 1] - sums[begin - 1]) * _power(_UNDO, len(data))[begin] + (end - begin).astype(np.uint64))
     starts = 1 + np.concatenate(([0], np.cumsum([len(e) + 1 for e in encoded[:-1]], dtype=np.int64))) if texts else np.zeros(0, np.int64)
     text = np.searchsorted(starts, begin, "right") - 1
