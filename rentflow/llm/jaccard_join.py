@@ -26,7 +26,7 @@ from rentflow.llm.components import components
 from rentflow.llm.words import SPACED, mix, word_numbers
 from rentflow.sources.tables import scan_table
 
-BLOCK_CHARS = 1 << 22
+BLOCK_CHARS = 1 << 19
 #: Documents and n-grams that one task joins at once; larger regions are divided.
 REGION_SETS = 2_000
 REGION_GRAMS = 4_000_000

@@ -27,7 +27,7 @@ STRETCH = 64
 #: Log-likelihood that another language must gain, in units of half the logarithm of the number of stretches.
 PENALTY = 6.0
 ROUNDS = 12
-BLOCK_CHARS = 1 << 20
+BLOCK_CHARS = 1 << 19
 
 
 @dataclass

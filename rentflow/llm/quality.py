@@ -25,7 +25,7 @@ ORDER = 5
 SYMBOLS = 32
 #: Share of a language's trusted documents that the threshold lets through.
 QUANTILE = 0.99
-BLOCK_CHARS = 1 << 21
+BLOCK_CHARS = 1 << 19
 
 
 @cache

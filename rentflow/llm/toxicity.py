@@ -32,7 +32,7 @@ ENTRIES = 400
 WINDOW = 60
 QUOTES = "\"“”„«»‹›‘’「」"
 WORDS = re.compile(r"[^\W\d_]{3,}")
-BLOCK_CHARS = 1 << 22
+BLOCK_CHARS = 1 << 19
 #: Multipliers of the hash functions whose least values sketch a text.
 SKETCH = np.array([2654435761, 2246822519, 3266489917, 668265263], np.uint64)
 THRESHOLD = 0.7
@@ -59,9 +59,9 @@ def term_counts(sample: DataFrame, among: frozenset[str] | None = None) -> DataF
     """term, n: documents of the sample that use each term."""
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
+        for texts in (run for frame in frames for run in text_runs(frame["text"], BLOCK_CHARS)):
             counts: Counter[str] = Counter()
-            for text in frame["text"]:
+            for text in texts:
                 counts.update(terms(text) if among is None else terms(text) & among)
             yield pd.DataFrame({"term": list(counts), "n": list(counts.values())})
 
