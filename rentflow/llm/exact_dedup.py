@@ -22,8 +22,11 @@ from rentflow.session import run_dir
 from rentflow.sources.tables import scan_table
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+#: State on disk, closed after each task: its files then lie in the shared folder only.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
+}
 
 
 def sha256(data: bytes) -> bytes:
@@ -57,15 +60,17 @@ def keyed_state(arrivals: DataFrame, path: str, checkpoint: str, batch_bytes: in
     stream = spark.readStream.schema(arrivals.schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)
     state = stream.groupBy("digest").agg(
         F.max(F.struct("doc_id", "locator")).alias("keep"), F.count(F.lit(1)).alias("group_size"))
-    before = spark.conf.get(PROVIDER)
-    spark.conf.set(PROVIDER, ROCKSDB)
+    before = {key: spark.conf.get(key) for key in STATE_SETTINGS}
+    for key, value in STATE_SETTINGS.items():
+        spark.conf.set(key, value)
     try:
         # The state is the result: it is read below, so the batches' own output is not stored twice.
         query = (state.writeStream.outputMode("update").format("noop")
                  .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
         query.awaitTermination()
     finally:
-        spark.conf.set(PROVIDER, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
     rows = spark.read.format("statestore").load(checkpoint)
     keep, size = (F.col("value").getField(f.name) for f in rows.schema["value"].dataType.fields)
     return rows.select(F.col("key.digest").alias("digest"), keep.getField("doc_id").alias("keep_id"),
