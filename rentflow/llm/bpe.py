@@ -13,7 +13,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, cached_property
 
 import numpy as np
 import pandas as pd
@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from rentflow.llm.common import once, stored
+from rentflow.llm.common import once, small_batches, stored
 from rentflow.sources.tables import scan_table
 
 #: The split pattern that belongs to the rank files.
@@ -49,10 +49,20 @@ class Codec:
         self.tokens = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
             self.tokens[rank] = token
-        self._split = tiktoken.Encoding("split", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-        self._whole = tiktoken.Encoding("whole", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
         self._space = regex.compile(r"\s{%d,}" % LONG_SPACE)
 
+    @cached_property
+    def _split(self) -> tiktoken.Encoding:
+        return self._encoding(SPLIT)
+
+    @cached_property
+    def _whole(self) -> tiktoken.Encoding:
+        return self._encoding(r"(?s).+")
+
+    def _encoding(self, pattern: str) -> tiktoken.Encoding:
+        ranks = {token: rank for rank, token in enumerate(self.tokens) if token}
+        return tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
     def encode(self, text: str | None) -> bytes:
         if not text:
             return b""
@@ -169,6 +179,7 @@ def encode(docs: DataFrame, ranks_file: bytes, chunk: int = CHUNK_CHARS, overlap
     like any other row; other columns of ``docs`` are ignored.
     """
     spark = docs.sparkSession
+    small_batches(spark)
     texts = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     short = texts.filter(F.length("text") <= chunk).select("doc_id", encode_text(spark, F.col("text"), ranks_file).alias("ids"))
     long = stored(texts.filter(F.length("text") > chunk).withColumn("row", F.monotonically_increasing_id()), "long-texts")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -22,6 +22,11 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python a few megabytes at a time, so that a worker's memory stays small whatever the texts' length."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+
+
 def once(kind: str | DataType) -> Callable[[Callable], Callable]:
     """A pandas UDF that is evaluated once per row, also where a filter and later columns use its result."""
     return lambda function: F.pandas_udf(function, kind).asNondeterministic()

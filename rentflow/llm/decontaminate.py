@@ -16,7 +16,7 @@ from pyspark.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentflow.llm.common import once, text_runs
+from rentflow.llm.common import once, small_batches, text_runs
 from rentflow.llm.fm_index import FMIndex
 from rentflow.llm.words import ALPHANUMERIC, word_numbers
 from rentflow.sources.tables import scan_table
@@ -151,6 +151,7 @@ def covered(spans: Column) -> Column:
 def search_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """All columns of ``docs`` and the contamination of each text, as column ``leaks``."""
     spark = docs.sparkSession
+    small_batches(spark)
     parts = [spark.sparkContext.broadcast(part) for part in benchmark_windows(benchmark)]
     return docs.withColumn("leaks", contamination(spark, F.col("text"), parts))
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentflow.llm.common import stored
+from rentflow.llm.common import small_batches, stored
 from rentflow.session import run_dir
 from rentflow.sources.tables import scan_table
 
@@ -85,6 +85,7 @@ def deduplicate(docs: DataFrame, digest: Callable[[bytes], bytes] = sha256) -> D
     repeat an id and its text share one decision. An empty table gives no rows.
     """
     spark = docs.sparkSession
+    small_batches(spark)
     folder = run_dir(spark, "exact-dedup")
     found = fingerprints(docs, digest)
     found.write.parquet(f"{folder}/arrivals")

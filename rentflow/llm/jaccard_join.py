@@ -18,10 +18,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rentflow.llm.common import stored, text_runs
+from rentflow.llm.common import small_batches, stored, text_runs
 from rentflow.llm.components import components
 from rentflow.llm.words import SPACED, mix, word_numbers
 from rentflow.sources.tables import scan_table
@@ -64,7 +64,7 @@ def anchor_count(n: int, per_cent: int) -> tuple[int, int]:
     Linked sets share at least ``per_cent`` of the n-grams of either, so their
     first n - shared + 1 + spare hashes have 1 + spare in common.
     """
-    spare = math.ceil(n * (100 - per_cent) / 200)
+    spare = math.ceil(n * (100 - per_cent) / 200) + 2
     return min(n, n - -(-n * per_cent // 100) + 1 + spare), spare
 
 
@@ -124,6 +124,19 @@ def distances(own: np.ndarray, others: list[np.ndarray]) -> list[float]:
     return [1 - (c := len(np.intersect1d(own, o, assume_unique=True))) / max(len(own) + len(o) - c, 1) for o in others]
 
 
+def by_size(regions: DataFrame, per_cent: int) -> DataFrame:
+    """Split regions into classes of similar set sizes; sets near a class's upper end join the next one, too.
+
+    Linked sets differ in size by the threshold at most, so they meet in the class of the larger.
+    """
+    def size_class(n: Column) -> Column:
+        return F.floor(F.log(n.cast("double") + 1e-9) / math.log(max(1.5, 100 / per_cent))).cast("int")
+
+    classes = F.array_distinct(F.array(size_class(F.col("n")), size_class(F.floor(F.col("n") * 100 / per_cent))))
+    return regions.withColumn("class", F.explode(classes)).select(
+        F.concat_ws("/", "region", "class").alias("region"), "set_id", "n", "grams")
+
+
 def divide(regions: DataFrame, per_cent: int, most: int, grams: int) -> DataFrame:
     """Divide regions (region, set_id, n, grams) until each has at most ``most`` sets and ``grams`` n-grams.
 
@@ -131,6 +144,16 @@ def divide(regions: DataFrame, per_cent: int, most: int, grams: int) -> DataFram
     """
     reach = 2 * (100 - per_cent) / 100 + 1e-9
     ready, level = [], 0
+
+    def deal(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """The cells of each set: its nearest pivot's, and those of pivots nearly as near."""
+        for frame in frames:
+            cells = []
+            for body, others in zip(frame["grams"], frame["pivots"], strict=True):
+                far = distances(np.frombuffer(body, "<u8"), [np.frombuffer(o, "<u8") for o in others])
+                cells.append([k for k, d in enumerate(far) if d <= min(far) + reach])
+            yield frame[["region", "set_id", "n", "grams", "sets", "total"]].assign(cells=cells)
+
     while True:
         sizes = regions.groupBy("region").agg(F.count(F.lit(1)).alias("sets"), F.sum("n").alias("total"))
         large = stored(sizes.filter((F.col("sets") > most) | ((F.col("total") > grams) & (F.col("sets") > 2))), "large-regions")
@@ -138,33 +161,27 @@ def divide(regions: DataFrame, per_cent: int, most: int, grams: int) -> DataFram
             return _all([*ready, regions])
         ready.append(regions.join(large, "region", "left_anti"))
         rest = regions.join(large, "region")
+        if not level:
+            regions, level = stored(by_size(rest.drop("sets", "total"), per_cent), "sized"), 1
+            continue
         first = Window.partitionBy("region").orderBy(F.xxhash64("set_id", F.lit(level)), "set_id")
         pivots = (rest.withColumn("place", F.row_number().over(first)).filter(F.col("place") <= PIVOTS)
                   .groupBy("region").agg(F.collect_list("grams").alias("pivots")))
-
-        def deal(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for frame in frames:
-                rows = []
-                for k, (body, others) in enumerate(zip(frame["grams"], frame["pivots"], strict=True)):
-                    far = distances(np.frombuffer(body, "<u8"), [np.frombuffer(o, "<u8") for o in others])
-                    rows += [(k, p) for p, d in enumerate(far) if d <= min(far) + reach]
-                taken = frame.iloc[[k for k, _ in rows]]
-                yield taken[["set_id", "n", "grams", "sets", "total"]].assign(
-                    cell=[f"{r}/{p}" for r, (_, p) in zip(taken["region"], rows, strict=True)], region=taken["region"])
-
         dealt = stored(rest.join(pivots, "region").mapInPandas(
-            deal, "region string, cell string, set_id long, n long, grams binary, sets long, total long"), "voronoi")
+            deal, "region string, set_id long, n long, grams binary, sets long, total long, cells array<int>"), "voronoi")
         # Pivots that cannot tell a region's sets apart would copy them without end: deal such a region by pairs of blocks.
-        grown = dealt.groupBy("region", "cell").agg(F.count(F.lit(1)).alias("own"), F.max("sets").alias("sets"))
-        grown = stored(grown.groupBy("region").agg(F.max("own").alias("own"), F.sum("own").alias("copies"), F.max("sets").alias("sets"))
-                       .filter("own > 0.7 * sets or copies > 3 * sets").select("region"), "blocks")
+        cells = dealt.select("region", "sets", F.explode("cells").alias("cell")).groupBy("region", "cell").agg(
+            F.count(F.lit(1)).alias("own"), F.max("sets").alias("sets"))
+        alike = stored(cells.groupBy("region").agg(F.max("own").alias("own"), F.sum("own").alias("copies"), F.max("sets").alias("sets"))
+                       .filter("own > 0.7 * sets or copies > 3 * sets").select("region"), "alike")
         blocks = F.ceil(2 * F.greatest(F.col("sets") / most, F.col("total") / grams)).cast("int")
         own = F.pmod(F.xxhash64("set_id"), blocks).cast("int")
-        pairs = (rest.join(grown, "region").withColumn("own", own)
+        pairs = (dealt.join(alike, "region").withColumn("own", own)
                  .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))))
         ready.append(pairs.select(F.concat_ws("/", "region", F.least("own", "other"), F.greatest("own", "other")).alias("region"),
                                   "set_id", "n", "grams"))
-        regions = dealt.join(grown, "region", "left_anti").select(F.col("cell").alias("region"), "set_id", "n", "grams")
+        regions = dealt.join(alike, "region", "left_anti").withColumn("cell", F.explode("cells")).select(
+            F.concat_ws("/", "region", "cell").alias("region"), "set_id", "n", "grams")
         level += 1
 
 
@@ -207,6 +224,7 @@ def similar_groups(docs: DataFrame, size: int = 5, per_cent: int = 80, most: int
     words links with nothing, copies of it included. Repeated rows share a
     group. An empty table gives no rows.
     """
+    small_batches(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     nodes = stored(sketches(docs, size), "sets")
     zone = stored(zones(docs, size, per_cent), "zones")

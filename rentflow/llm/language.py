@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentflow.llm.common import code_points, fold, once, stored, text_runs
+from rentflow.llm.common import code_points, fold, once, small_batches, stored, text_runs
 from rentflow.sources.tables import scan_table
 
 #: Labelled documents that the model is fitted on, at most.
@@ -61,6 +61,7 @@ def letter_table() -> np.ndarray:
 
 def fit(docs: DataFrame, most: int = SAMPLE) -> Model:
     """Fit on at most ``most`` documents with a language, picked by a hash of the id."""
+    small_batches(docs.sparkSession)
     ids = stored(docs.filter("lang is not null").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most), "language-ids")
     sample = docs.filter("lang is not null").join(F.broadcast(ids.distinct()), "doc_id").select("lang", "text")
 

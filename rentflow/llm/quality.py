@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentflow.llm.common import code_points, fold, once, stored, text_runs
+from rentflow.llm.common import code_points, fold, once, small_batches, stored, text_runs
 from rentflow.sources.tables import scan_table
 
 #: Length of the n-grams. Their symbols have five bits, so the model never exceeds 32 ** ORDER numbers.
@@ -130,6 +130,7 @@ def judge_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = QUA
     trusted documents. Without text there is no perplexity, and keep is false.
     """
     spark = docs.sparkSession
+    small_batches(spark)
     ids = trusted_ids.select("doc_id").distinct()
     # The threshold comes from trusted documents that the model has not seen.
     unseen = fold("doc_id", 5) == 0

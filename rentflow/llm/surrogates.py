@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentflow.llm.common import once, stored
+from rentflow.llm.common import once, small_batches, stored
 from rentflow.sources.tables import scan_table
 
 #: Titles by the gender that they tell; the dot is optional.
@@ -160,6 +160,7 @@ def replace_personal_data(docs: DataFrame, secret: bytes) -> DataFrame:
 
     Null and empty texts stay as they are. Repeated rows get the same text.
     """
+    small_batches(docs.sparkSession)
     found = stored(entities(docs).filter(F.size("found") > 0), "personal-data")
     mentions = found.select("row", F.explode("found").alias("m")).select("row", "m.*")
     known = distinct_surrogates(mentions, secret)

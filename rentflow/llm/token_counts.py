@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentflow.llm.bpe import Codec, codec
-from rentflow.llm.common import once
+from rentflow.llm.common import once, small_batches
 
 LEAF_CHARS = 512
 #: Pre-tokens never run from other characters into white space, so texts may be cut there.
@@ -137,6 +137,7 @@ def edited(spark: SparkSession, text: Column, tree: Column, edits: Column, ranks
 def recount(docs: DataFrame, ranks_file: bytes) -> DataFrame:
     """doc_id, n_tokens, n_tokens_after, n_encoded of documents (doc_id, text, edits)."""
     spark = docs.sparkSession
+    small_batches(spark)
     trees = docs.select("doc_id", "text", "edits", token_tree(spark, F.col("text"), ranks_file).alias("tree"))
     after = trees.select("doc_id", "tree", edited(spark, F.col("text"), F.col("tree"), F.col("edits"), ranks_file).alias("after"))
     total = F.aggregate("tree.tokens", F.lit(0).cast("long"), lambda a, n: a + n)

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentflow.llm.automaton import Automaton, Entry, build
-from rentflow.llm.common import fold, labelled_sample, once, stored, text_runs
+from rentflow.llm.common import fold, labelled_sample, once, small_batches, stored, text_runs
 from rentflow.sources.tables import scan_table
 
 #: Labelled documents that the model is fitted on, at most, for each label.
@@ -150,6 +150,7 @@ def fit_weights(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> np.ndarray:
 
 def fit(docs: DataFrame, labels: DataFrame, each: int = SAMPLE) -> Model:
     """Fit on at most ``each`` documents of either label. ``labels``: doc_id, toxic (0, 1; others are left out)."""
+    small_batches(docs.sparkSession)
     sample = stored(labelled_sample(docs, labels, "toxic", each), "toxicity-sample")
     sample = stored(without_copies(sample), "toxicity-sample")
     size = {r.label: r.n for r in sample.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
