@@ -5,6 +5,8 @@ All are built-in Spark expressions, so they stay inside whole-stage codegen.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +14,14 @@ US_PER_DAY = 86_400_000_000
 US_PER_HOUR = 3_600_000_000
 
 
+def utc_moment(value: dt.datetime) -> Column:
+    """A naive datetime as a UTC moment, whatever the zone of the machine that plans the job.
+
+    ``F.lit`` would read it in that machine's zone. The session zone must be UTC.
+    """
+    return F.to_timestamp(F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")))
+
+
 def col_(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

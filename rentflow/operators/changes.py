@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rentflow.functions.expressions import JSON_OPTIONS
+from rentflow.functions.expressions import JSON_OPTIONS, utc_moment
 from rentflow.operators.ordering import ordinal
 from rentflow.schema import DEFAULTS, SCHEMAS
 
@@ -152,7 +152,7 @@ def apply_defaults(rows: DataFrame, table: str, now: dt.datetime | Column | None
     elif isinstance(now, Column):
         now_col = now
     else:
-        now_col = F.lit(now).cast("timestamp")
+        now_col = utc_moment(now)
     present = set(rows.columns)
     out = []
     for field in SCHEMAS[table].fields:

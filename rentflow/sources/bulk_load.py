@@ -147,7 +147,8 @@ def bulk_load(
     )
     def per_table(frames: dict[str, DataFrame], alias: str) -> DataFrame:
         parts = [
-            df.groupBy(F.lit(n).alias("table_name")).agg(F.count(F.lit(1)).alias(alias))
+            # without grouping, an empty table still has its row
+            df.agg(F.count(F.lit(1)).alias(alias)).select(F.lit(n).alias("table_name"), alias)
             for n, df in frames.items()
         ]
         return reduce(lambda a, b: a.unionByName(b), parts)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rentflow.functions.expressions import month_label
+from rentflow.functions.expressions import month_label, utc_moment
 from rentflow.operators.rentals import unique_payments
 from rentflow.schema import PAYMENT_COLUMNS, SCHEMAS
 
@@ -68,7 +68,7 @@ def scan_payments(
     return (
         read_payments_by_month(spark, path)
         .filter(F.col(PARTITION).isin(months))
-        .filter((F.col("payment_date") >= F.lit(start)) & (F.col("payment_date") < F.lit(end)))
+        .filter((F.col("payment_date") >= utc_moment(start)) & (F.col("payment_date") < utc_moment(end)))
         .select(*PAYMENT_COLUMNS)
     )
 

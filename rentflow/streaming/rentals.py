@@ -54,7 +54,8 @@ def apply_image_batch(
     )
     for key, name in (("customer_id", "by_customer"), ("inventory_id", "by_copy")):
         gained = newer.select(F.col(f"n.{key}").alias(key), _opened("n").alias("delta"))
-        seen = incoming.select(F.col(key), F.lit(0).cast("long").alias("delta"))
+        # every customer and copy of the batch, also of images that a later one replaces
+        seen = batch.select(F.col(key), F.lit(0).cast("long").alias("delta"))
         lost = newer.filter(F.col("p.rental_id").isNotNull()).select(
             F.col(f"p.{key}").alias(key), (-_opened("p")).alias("delta")
         )
