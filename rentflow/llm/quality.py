@@ -88,21 +88,21 @@ def train(trusted: DataFrame) -> np.ndarray:
     tables = [counts]
     for k in range(ORDER - 1, 0, -1):  # lower orders count in how many contexts an n-gram continues
         tables.append(stored(tables[-1].groupBy((F.col("gram") % SYMBOLS**k).cast("int").alias("gram")).agg(F.count(F.lit(1)).alias("n")), "gram-counts"))
-    model = np.full(1, 1 / SYMBOLS, np.float64)
+    model = np.full(1, 1 / SYMBOLS, np.float32)
     for k, table in enumerate(reversed(tables), 1):
         cut = discounts(table)
         taken = F.when(F.col("n") == 1, cut[0]).when(F.col("n") == 2, cut[1]).otherwise(cut[2])
         context = F.floor(F.col("gram") / SYMBOLS).cast("int")
         totals = table.groupBy(context.alias("context")).agg(F.sum("n").alias("total"), F.sum(taken).alias("left"))
-        joined = table.withColumn("context", context).join(totals, "context")
-        part = joined.select("gram", ((F.col("n") - taken) / F.col("total")).alias("own"), "context", (F.col("left") / F.col("total")).alias("back")).toPandas()
-        back = np.ones(SYMBOLS ** (k - 1))
-        back[part["context"]] = part["back"]
+        seen = (table.withColumn("context", context).join(totals, "context")
+                .select("gram", ((F.col("n") - taken) / F.col("total")).cast("float").alias("own")).toPandas())
+        shares = totals.select("context", (F.col("left") / F.col("total")).cast("float").alias("back")).toPandas()
+        back = np.ones(SYMBOLS ** (k - 1), np.float32)
+        back[shares["context"].to_numpy()] = shares["back"].to_numpy()
         # unseen n-grams, too, get their context's share of the next lower order
-        model = (back[:, None] * model.reshape(-1, SYMBOLS)[np.arange(len(back)) % max(len(model) // SYMBOLS, 1)]
-                 if k > 1 else np.tile(model * back, SYMBOLS)).ravel()
-        model[part["gram"]] += part["own"]
-    return np.log(model).astype(np.float16)
+        model = (back.reshape(SYMBOLS, -1, 1) * model.reshape(-1, SYMBOLS)).ravel() if k > 1 else np.repeat(model * back, SYMBOLS)
+        model[seen["gram"].to_numpy()] += seen["own"].to_numpy()
+    return np.log(model, out=model).astype(np.float16)
 
 
 def perplexity(spark: SparkSession, text: Column, model: np.ndarray) -> Column:
