@@ -198,7 +198,8 @@ def cascade_key_update(
     """Change parent keys (id_map: old_id, new_id) and carry them into children.
 
     A key referenced through a non-cascading foreign key refuses the change
-    for that id: neither the parent nor any child changes. Otherwise the
+    for that id: neither the parent nor any child changes. So does a new id
+    that another parent row has or that several ids ask for. Otherwise the
     parent and every cascading child get the new id, and changed rows get a
     new last_update.
 
@@ -214,9 +215,15 @@ def cascade_key_update(
         for c, col in children
         if (c, col) in NON_CASCADING
     ]
-    refused = (
-        m.join(_union(blocking).distinct(), "old_id", "left_semi") if blocking else m.limit(0)
-    )
+    moves = m.filter("old_id <> new_id")
+    in_use = tables[parent].select(F.col(pk).cast("long").alias("new_id"))
+    claimed = moves.groupBy("new_id").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    refusals = [
+        moves.join(in_use, "new_id", "left_semi").select("old_id"),
+        moves.join(claimed, "new_id", "left_semi").select("old_id"),
+        *blocking,
+    ]
+    refused = m.join(_union(refusals).distinct(), "old_id", "left_semi")
     allowed = m.join(refused.select("old_id"), "old_id", "left_anti")
 
     def remap(df: DataFrame, col: str) -> tuple[DataFrame, DataFrame]:

@@ -144,6 +144,20 @@ def staff_list(staff: DataFrame, address: DataFrame) -> DataFrame:
     )
 
 
+CUSTOMER_LIST_SQL = """
+SELECT r.customer_id AS id, r.first_name || ' ' || r.last_name AS name, a.address,
+       a.postal_code AS "zip code", a.phone, a.city, a.country,
+       CASE WHEN r.activebool THEN 'active' ELSE '' END AS notes, r.store_id AS sid
+FROM renter r JOIN address a ON a.address_id = r.address_id
+"""
+
+STAFF_LIST_SQL = """
+SELECT s.staff_id AS id, s.first_name || ' ' || s.last_name AS name, a.address,
+       a.postal_code AS "zip code", a.phone, a.city, a.country, s.store_id AS sid
+FROM staff s JOIN address a ON a.address_id = s.address_id
+"""
+
+
 def sales_by_film_category(
     payment: DataFrame, rental_current: DataFrame, inventory: DataFrame, film_category: DataFrame
 ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from rentflow.functions.catalog import FUNCTION_NAMES, VIEW_NAMES, register_sql
+from rentflow.functions.catalog import FUNCTION_NAMES, VIEW_NAMES, catalog_check, register_sql
 from rentflow.plans import catalog
 from rentflow.schema import RENTAL_TABLES
 from rentflow.sources.tables import load_tables
@@ -36,3 +36,12 @@ def test_sql_names_match_jobs(spark):
     assert spark.sql("SELECT COUNT(*) FROM top_customers").first()[0] == 10
     assert sorted(spark.sql("SELECT * FROM sales_by_store").collect()) == sorted(
         catalog.sales_by_store(spark, folder).collect())
+
+    owed = spark.sql("SELECT customer_id, get_customer_balance(customer_id, TIMESTAMP '2022-08-01 00:00:00') AS balance FROM renter")
+    assert sorted(owed.collect()) == sorted(catalog.customer_balance(spark, folder).select("customer_id", "balance").collect())
+    rewarded = spark.sql("SELECT customer_id FROM rewards_report(2, 15.00, DATE '2022-07-15')")
+    assert sorted(rewarded.collect()) == sorted(catalog.rewards_report(spark, folder).select("customer_id").collect())
+
+    called = {(r.kind, r.name) for r in catalog_check(spark, names).collect()}
+    # every registered view and function is called by name
+    assert called == {("view", n) for n in names} | {("function", n) for n in FUNCTION_NAMES}

@@ -68,3 +68,11 @@ def test_cascade_carries_and_refuses(spark):
     assert rows[("store", "store_id", "REFUSE")] == 1
     assert rows[("staff", "store_id", "REFUSE")] == 1
     assert rows[("renter", "store_id", "CASCADE")] == 1
+
+
+def test_cascade_refuses_new_ids_in_use(spark):
+    store = spark.createDataFrame([(k, 10, 100, T0) for k in (1, 2, 3, 4)], SCHEMAS["store"])
+    # 1 asks for the id of store 2; 3 and 4 ask for the same id; 2 keeps its own.
+    id_map = spark.createDataFrame([(1, 2), (2, 2), (3, 90), (4, 90)], "old_id long, new_id long")
+    new, _ = integrity.cascade_key_update({"store": store}, "store", id_map)
+    assert sorted(r.store_id for r in new["store"].collect()) == [1, 2, 3, 4]

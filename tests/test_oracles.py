@@ -55,6 +55,8 @@ PAIRS = {
     "refresh_rental_by_category": (
         tables.refresh_rental_by_category, views.SALES_BY_FILM_CATEGORY_SQL),
     "sales_by_store": (catalog.sales_by_store, views.SALES_BY_STORE_SQL),
+    "customer_list": (catalog.customer_list, views.CUSTOMER_LIST_SQL),
+    "staff_list": (catalog.staff_list, views.STAFF_LIST_SQL),
     "category_title_list": (catalog.category_title_list, views.CATEGORY_TITLE_LIST_SQL),
     "build_film_term_index": (catalog.build_film_term_index, text.BUILD_FILM_TERM_INDEX_SQL),
     "search_films": (catalog.search_films, text.SEARCH_FILMS_SQL),
