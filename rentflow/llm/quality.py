@@ -1,9 +1,11 @@
-"""Text quality as perplexity under a character model of trusted text.
+"""Text quality as perplexity under an n-gram model of trusted text.
 
-An interpolated n-gram model with modified Kneser-Ney discounts. N-gram counts
-of trusted text are joined with the counts of their contexts, shard by shard,
-into probabilities. A document is kept when its perplexity lies below a high
-quantile of the trusted documents of its language.
+An interpolated model with modified Kneser-Ney discounts. Its longest n-grams
+are whole words with their punctuation, so its counts grow with the vocabulary
+of the trusted text; what a word's discount leaves over goes to the word's
+spelling, by character n-grams. Word counts lie in shards, and every document's
+words are joined with them there. A document is kept when its perplexity lies
+below a high quantile of the trusted documents of its language.
 """
 
 from __future__ import annotations
@@ -14,18 +16,24 @@ from functools import cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentflow.llm.common import code_points, fold, once, small_batches, stored, text_runs
+from rentflow.llm.common import code_points, fold, small_batches, stored, text_runs
+from rentflow.llm.words import span_numbers
 from rentflow.sources.tables import scan_table
 
-#: Length of the n-grams. Their symbols have five bits, so the model never exceeds 32 ** ORDER numbers.
-ORDER = 5
+#: Length of the character n-grams. Their symbols have five bits, so spelling takes SYMBOLS ** ORDER numbers.
+ORDER = 4
 SYMBOLS = 32
 #: Share of a language's trusted documents that the threshold lets through.
 QUANTILE = 0.99
-BLOCK_CHARS = 1 << 19
+BLOCK_CHARS = 1 << 21
+#: Least length that a text counts for in a block, so that a block's texts can be numbered in two bytes.
+LEAST_CHARS = 64
+#: Words of the model that one task holds.
+SHARD_WORDS = 500_000
 
 
 @cache
@@ -46,17 +54,20 @@ def symbols() -> np.ndarray:
     return table
 
 
-def grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The n-gram that ends at each character, and the text it belongs to. Texts begin after spaces."""
-    points, starts = code_points(texts, pad=ORDER - 1)
-    marks = symbols()[np.minimum(points, 0xFFFF)].astype(np.int32)
-    own = np.zeros(len(marks) - ORDER + 1, np.int32)
-    for k in range(ORDER):
-        own = own * SYMBOLS + marks[k : k + len(own)]
-    lengths = np.fromiter(map(len, texts), np.int64, len(texts))
-    text = np.repeat(np.arange(len(texts)), lengths)
-    place = np.arange(len(text)) - np.repeat(np.cumsum(lengths) - lengths, lengths) + np.repeat(starts, lengths)
-    return own[place - ORDER + 1], text
+def words(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Number and text of every word; the n-gram that ends at each character, and where each word begins among them.
+
+    A word ends with the white space behind it, or the text's end. N-grams don't reach back beyond their word.
+    """
+    points, starts = code_points(texts)
+    marks = symbols()[np.minimum(points, 0xFFFF)]
+    stops = np.flatnonzero(marks == 0)
+    begin, end = stops[:-1] + 1, stops[1:] + 1
+    depth = np.arange(1, len(marks), dtype=np.int32) - np.repeat(begin, end - begin).astype(np.int32)
+    grams = marks[1:].astype(np.int32)
+    for k in range(1, ORDER):
+        grams[k:] += np.where(depth[k:] >= k, marks[1:-k], 0).astype(np.int32) * SYMBOLS**k
+    return span_numbers(marks, begin, end), np.searchsorted(starts, begin, "right") - 1, grams, begin - 1
 
 
 def count_grams(trusted: DataFrame) -> DataFrame:
@@ -65,7 +76,7 @@ def count_grams(trusted: DataFrame) -> DataFrame:
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for texts in text_runs(frame["text"], BLOCK_CHARS):
-                found, n = np.unique(grams(texts)[0], return_counts=True)
+                found, n = np.unique(words(texts)[2], return_counts=True)
                 yield pd.DataFrame({"gram": found, "n": n})
 
     return trusted.select("text").mapInPandas(count, "gram int, n long").groupBy("gram").agg(F.sum("n").alias("n"))
@@ -79,7 +90,7 @@ def discounts(counts: DataFrame) -> list[float]:
     return [min(max(k - (k + 1) * y * b / a, 0.1), k - 0.05) for k, a, b in ((1, one, two), (2, two, three), (3, three, four))]
 
 
-def train(trusted: DataFrame) -> np.ndarray:
+def learn_spelling(trusted: DataFrame) -> np.ndarray:
     """Natural logarithm of the probability of every n-gram's last symbol after the others.
 
     Without trusted text, all symbols are equally likely.
@@ -102,24 +113,124 @@ def train(trusted: DataFrame) -> np.ndarray:
         # unseen n-grams, too, get their context's share of the next lower order
         model = (back.reshape(SYMBOLS, -1, 1) * model.reshape(-1, SYMBOLS)).ravel() if k > 1 else np.repeat(model * back, SYMBOLS)
         model[seen["gram"].to_numpy()] += seen["own"].to_numpy()
-    return np.log(model, out=model).astype(np.float16)
+    return np.log(model, out=model)
+
+
+def count_words(trusted: DataFrame, spelling: np.ndarray) -> DataFrame:
+    """word, n, spelled (logarithm of the probability of its spelling) over all trusted texts."""
+    shared = trusted.sparkSession.sparkContext.broadcast(spelling)  # SYMBOLS ** ORDER numbers
+
+    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for texts in text_runs((text for frame in frames for text in frame["text"] if text), BLOCK_CHARS):
+            number, _, grams, begin = words(texts)
+            found, first, n = np.unique(number, return_index=True, return_counts=True)
+            yield pd.DataFrame({"word": found.view(np.int64), "n": n, "spelled": np.add.reduceat(shared.value[grams], begin)[first]})
+
+    return (trusted.select("text").mapInPandas(count, "word long, n long, spelled float")
+            .groupBy("word").agg(F.sum("n").alias("n"), F.max("spelled").alias("spelled")))
 
 
-def perplexity(spark: SparkSession, text: Column, model: np.ndarray) -> Column:
-    """Perplexity per character; null for a null or empty text."""
-    shared = spark.sparkContext.broadcast(model)  # 32 ** ORDER half-precision numbers
+def blocks(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[list, list, list[str]]]:
+    """Ids, languages and texts of consecutive documents, about BLOCK_CHARS characters at a time."""
+    held: tuple[list, list, list[str]] = ([], [], [])
+    size = 0
+    for frame in frames:
+        for row in zip(frame["doc_id"], frame["lang"], frame["text"], strict=True):
+            for column, value in zip(held, row, strict=True):
+                column.append(value)
+            held[2][-1] = row[2] or ""
+            size += max(len(held[2][-1]), LEAST_CHARS)
+            if size >= BLOCK_CHARS:
+                yield held
+                held, size = ([], [], []), 0
+    if held[0]:
+        yield held
+
+
+def perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """doc_id, lang, perplexity (per character; null without text) of every document under a model of ``trusted`` texts.
+
+    ``docs`` should come from stored tables: a repeated task must see its rows in the same order.
+    """
+    context = docs.sparkSession.sparkContext
+    spelling = learn_spelling(trusted)
+    counts = stored(count_words(trusted, spelling), "word-counts")
+    cut = discounts(counts)
+    taken = F.when(F.col("n") == 1, cut[0]).when(F.col("n") == 2, cut[1]).otherwise(cut[2])
+    size = counts.agg(F.count(F.lit(1)).alias("words"), F.sum("n").alias("total"), F.sum(taken).alias("left")).first()
+    back = float(np.log(size["left"] / size["total"])) if size["words"] else 0.0
+    shards = max(context.defaultParallelism, -(-size["words"] // SHARD_WORDS))
+    shared = context.broadcast(spelling)
+
+    def ask(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """For each block its documents with the sums of their words' spelling, and for each shard its words with their documents."""
+        for k, (ids, langs, texts) in enumerate(blocks(frames)):
+            block = (TaskContext.get().partitionId() << 32) + k
+            number, text, grams, begin = words(texts)
+            spelled = np.bincount(text, np.add.reduceat(shared.value[grams], begin) + back, len(texts))
+            order = np.argsort(number, kind="stable")
+            found, uses = np.unique(number, return_counts=True)
+            # shards are ranges of word numbers
+            edge = np.searchsorted((found >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32), np.arange(shards + 1))
+            place = np.append(0, np.cumsum(uses))[edge].tolist()
+            edge = edge.tolist()
+            users = text[order].astype("<u2")
+            own = [s for s in range(shards) if edge[s] < edge[s + 1]]
+            yield pd.DataFrame({
+                "shard": own, "block": block, "word": 0, "gain": 0.0,
+                "words": [found[edge[s] : edge[s + 1]].astype("<u8").tobytes() for s in own],
+                "uses": [uses[edge[s] : edge[s + 1]].astype("<u4").tobytes() for s in own],
+                "docs": [users[place[s] : place[s + 1]].tobytes() for s in own], "sums": None, "ids": None, "langs": None})
+            yield pd.DataFrame({"shard": [k % shards], "block": block, "word": 0, "gain": 0.0, "words": None, "uses": None, "docs": None,
+                                "sums": [np.stack([spelled, [len(t) for t in texts]]).astype("<f8").tobytes()], "ids": [ids], "langs": [langs]})
+
+    def answer(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """What a shard's words add to each document. The shard's part of the model comes first."""
+        parts: list[pd.DataFrame] = []
+        known = gains = np.zeros(0)
+        for frame in frames:
+            model = frame["block"] < 0
+            if model.any():
+                parts.append(frame.loc[model, ["word", "gain"]])
+            frame = frame[~model]
+            if parts and len(frame):
+                whole = pd.concat(parts)
+                known = whole["word"].to_numpy().view(np.uint64)
+                order = np.argsort(known)
+                known, gains, parts = known[order], whole["gain"].to_numpy()[order], []
+            rows = []
+            for row in frame.itertuples():
+                users = added = None
+                if row.words is not None:
+                    asked = np.frombuffer(row.words, "<u8")
+                    at = np.minimum(np.searchsorted(known, asked), max(len(known) - 1, 0))
+                    gain = np.where(known[at] == asked, gains[at], 0) if len(known) else np.zeros(len(asked))
+                    sums = np.bincount(np.frombuffer(row.docs, "<u2"), np.repeat(gain, np.frombuffer(row.uses, "<u4")))
+                    at = np.flatnonzero(sums)
+                    users, added = at.astype("<u2").tobytes(), sums[at].astype("<f4").tobytes()
+                rows.append((row.block, users, added, row.sums, row.ids, row.langs))
+            yield pd.DataFrame(rows, columns=["block", "docs", "added", "sums", "ids", "langs"])
 
-    @once("double")
-    def score(texts: pd.Series) -> pd.Series:
-        found = []
-        for run in text_runs(texts, BLOCK_CHARS):
-            own, text = grams(run)
-            size = np.bincount(text, minlength=len(run))
-            total = np.bincount(text, weights=shared.value[own], minlength=len(run))
-            found += [float(np.exp(-t / n)) if n else None for t, n in zip(total, size, strict=True)]
-        return pd.Series(found, dtype="float64")
+    def total(frame: pd.DataFrame) -> pd.DataFrame:
+        about = frame[frame["sums"].notna()].iloc[0]
+        sums, length = np.frombuffer(about["sums"], "<f8").reshape(2, -1).copy()
+        for users, added in frame.loc[frame["docs"].notna(), ["docs", "added"]].itertuples(index=False):
+            sums[np.frombuffer(users, "<u2")] += np.frombuffer(added, "<f4")
+        found = pd.array(np.exp(-sums / (length + 1)), "Float64")
+        found[length == 0] = pd.NA
+        return pd.DataFrame({"doc_id": about["ids"], "lang": about["langs"], "perplexity": found})
 
-    return score(text)
+    asked = docs.select(F.col("doc_id").cast("string"), F.col("lang").cast("string"), F.col("text").cast("string")).mapInPandas(
+        ask, "shard int, block long, word long, gain double, words binary, uses binary, docs binary, sums binary, "
+             "ids array<string>, langs array<string>")
+    # over the probability of the spelling alone
+    gain = F.log1p((F.col("n") - taken) / F.lit(size["left"]) * F.exp(-F.col("spelled").cast("double")))
+    model = counts.select(F.shiftright(F.shiftrightunsigned("word", 32) * shards, 32).cast("int").alias("shard"),
+                          F.lit(-1).cast("long").alias("block"), "word", gain.alias("gain"))
+    dealt = asked.unionByName(model, allowMissingColumns=True).repartitionById(shards, F.col("shard")).sortWithinPartitions("block")
+    answers = dealt.mapInPandas(answer, "block long, docs binary, added binary, sums binary, ids array<string>, langs array<string>")
+    return answers.groupBy("block").applyInPandas(total, "doc_id string, lang string, perplexity double").withColumn(
+        "doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
 
 
 def judge_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = QUANTILE) -> DataFrame:
@@ -129,13 +240,12 @@ def judge_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = QUA
     or whose language has no trusted text, is held to the quantile of all
     trusted documents. Without text there is no perplexity, and keep is false.
     """
-    spark = docs.sparkSession
-    small_batches(spark)
+    small_batches(docs.sparkSession)
     ids = trusted_ids.select("doc_id").distinct()
     # The threshold comes from trusted documents that the model has not seen.
     unseen = fold("doc_id", 5) == 0
-    model = train(docs.select("doc_id", "text").join(ids.filter(~unseen).hint("shuffle_hash"), "doc_id", "left_semi"))
-    scored = stored(docs.select("doc_id", "lang", perplexity(spark, F.col("text"), model).alias("perplexity")), "perplexity")
+    texts = stored(docs.select("doc_id", "text").join(ids.filter(~unseen), "doc_id", "left_semi").select("text"), "trusted")
+    scored = stored(perplexities(docs, texts), "perplexity")
     trusted = scored.join(ids.filter(unseen), "doc_id", "left_semi").filter("perplexity is not null")
     limit = F.percentile_approx("perplexity", quantile, 10_000).alias("threshold")
     overall = trusted.agg(limit).first()["threshold"]

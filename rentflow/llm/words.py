@@ -31,6 +31,14 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def span_numbers(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hash of the bytes from ``begin`` up to ``end`` of each span; no span begins at 0."""
+    sums = _MIX[data]
+    sums *= _power(_BASE, len(data))
+    np.cumsum(sums, out=sums)
+    return mix((sums[end - 1] - sums[begin - 1]) * _power(_UNDO, len(data))[begin] + (end - begin).astype(np.uint64))
+
+
 def word_numbers(texts: list[str], kind: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hash, text number, first and last byte (exclusive, in its text) of every word, A-Z lower-cased."""
     encoded = [t.encode("utf-8", "surrogatepass") for t in texts]
@@ -38,10 +46,7 @@ def word_numbers(texts: list[str], kind: np.ndarray) -> tuple[np.ndarray, np.nda
     inside = kind[data]
     edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
     begin, end = edges[::2], edges[1::2]
-    sums = _MIX[data]
-    sums *= _power(_BASE, len(data))
-    np.cumsum(sums, out=sums)
-    hashes = mix((sums[end - 1] - sums[begin - 1]) * _power(_UNDO, len(data))[begin] + (end - begin).astype(np.uint64))
+    hashes = span_numbers(data, begin, end)
     starts = 1 + np.concatenate(([0], np.cumsum([len(e) + 1 for e in encoded[:-1]], dtype=np.int64))) if texts else np.zeros(0, np.int64)
     text = np.searchsorted(starts, begin, "right") - 1
     return hashes, text, begin - starts[text], end - starts[text]

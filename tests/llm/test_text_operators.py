@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -146,11 +148,47 @@ def test_edits_update_counts():
             assert tree.sums[1].tolist() == [len(text), token_counts.count(codec, text)]
 
 
-def test_quality_model_is_a_distribution(spark):
-    model = quality.train(table(spark, [(k, prose(k, 30)) for k in range(20)] + [(99, None)]))
+def test_spelling_model_is_a_distribution(spark):
+    model = quality.learn_spelling(table(spark, [(k, prose(k, 30)) for k in range(20)] + [(99, None)]))
     assert np.allclose(np.exp(model.astype(float)).reshape(-1, quality.SYMBOLS).sum(axis=1), 1, atol=0.01)
 
 
+def test_perplexity_equals_brute_force(spark):
+    pick = random.Random(8)
+    common = prose(5, 40).split()
+    trusted = [(k, " ".join(pick.choice(common) if pick.random() < 0.7 else prose(100 * k + j, 1) for j in range(40))) for k in range(30)]
+    seen = Counter(word for _, text in trusted for word in text.split(" "))
+    sizes = Counter(seen.values())
+    one, two, three, four = (max(sizes[k], 1) for k in (1, 2, 3, 4))
+    y = one / (one + 2 * two)
+    cut = [min(max(k - (k + 1) * y * b / a, 0.1), k - 0.05) for k, a, b in ((1, one, two), (2, two, three), (3, three, four))]
+    left, total = sum(cut[min(n, 3) - 1] for n in seen.values()), sum(seen.values())
+    spelling = np.exp(quality.learn_spelling(table(spark, trusted)).astype(float))
+
+    def chance(word: str) -> float:
+        marks, spelled = [0] * 3 + [ord(c) - 96 for c in word] + [0], 1.0
+        for k in range(3, len(marks)):
+            spelled *= spelling[((marks[k - 3] * 32 + marks[k - 2]) * 32 + marks[k - 1]) * 32 + marks[k]]
+        n = seen[word]
+        return (n - cut[min(n, 3) - 1] if n else 0) / total + left / total * spelled
+
+    docs = [(k, None, t) for k, t in trusted[:5]] + [(50, "x", prose(77, 300)), (50, "x", prose(77, 300)), (None, "x", "a  b "), (51, "x", None), (52, None, "")]
+    found = quality.perplexities(table(spark, docs, "doc_id long, lang string, text string"), table(spark, trusted)).collect()
+    assert len(found) == len(docs)
+    expected = {i: t and math.exp(-sum(math.log(chance(w)) for w in t.split(" ")) / (len(t) + 1)) for i, _, t in docs}
+    for row in found:
+        assert row.perplexity == (pytest.approx(expected[row.doc_id], rel=1e-4) if expected[row.doc_id] else None)
+
+
+def test_quality_of_odd_tables(spark):
+    schema = "doc_id long, lang string, text string, perplexity int"
+    docs = table(spark, [(i, None if i == 4 else "x", t, 0) for i, t in ODD], schema)
+    for ids in ([], [(5,), (4,), (None,)]):
+        rows = quality.judge_quality(docs, table(spark, ids, "doc_id long")).collect()
+        assert len(rows) == len(ODD) and {r.keep for r in rows if r.doc_id in (1, 2)} == {False}
+    assert quality.judge_quality(table(spark, [], schema), table(spark, [(1,)], "doc_id long")).count() == 0
+
+
 def test_pipeline_stages_keep_columns_and_take_effect(spark, scratch):
     item, copy = prose(900, 20), prose(901, 80)
     rows = [(k, prose(k, 60), "x") for k in range(60)] + [(200, copy, "x"), (201, copy, "x"), (202, copy + " end", "x"), (203, f"{prose(3, 60)} {item}", None), (204, None, "x")]
