@@ -11,6 +11,9 @@ from pyspark.sql.types import DataType
 
 from rentflow.session import run_dir
 
+#: Size of the bitmap of hashed ids: 8 MB.
+ID_BITS = 1 << 26
+
 
 def stored(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` to a new folder of the shared work folder and read it back.
@@ -64,6 +67,26 @@ def text_runs(texts: Iterable[str | None], chars: int) -> Iterator[list[str]]:
         yield held
 
 
+def texts_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """text of the rows of ``docs`` whose doc_id is in ``ids``.
+
+    A bitmap of hashed ids (ID_BITS bits, whatever their number) reaches every
+    executor and holds back most other texts before the join shuffles them.
+    With very many ids it holds back fewer; the join decides.
+    """
+
+    def spot(table: DataFrame) -> Column:
+        return F.pmod(F.xxhash64(table["doc_id"].cast("string")), F.lit(ID_BITS))
+
+    marks = ids.select(spot(ids).alias("spot")).groupBy(F.bitmap_bucket_number("spot").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("spot")).alias("bits"))
+    place = F.bitmap_bit_position("spot")
+    byte = F.conv(F.hex(F.substring("bits", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    likely = (docs.select("doc_id", "text", spot(docs).alias("spot"), F.bitmap_bucket_number(spot(docs)).alias("bucket"))
+              .join(F.broadcast(marks), "bucket").filter(F.getbit(byte, (place % 8).cast("int")) == 1).select("doc_id", "text"))
+    return likely.join(ids.hint("shuffle_hash"), "doc_id", "left_semi").select("text")
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, each: int) -> DataFrame:
     """text and label of at most ``each`` documents per value 0 and 1 of ``label``, picked by a hash of the id.
 

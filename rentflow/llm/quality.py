@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentflow.llm.common import code_points, fold, small_batches, stored, text_runs
+from rentflow.llm.common import code_points, fold, small_batches, stored, text_runs, texts_among
 from rentflow.llm.words import span_numbers
 from rentflow.sources.tables import scan_table
 
@@ -32,8 +32,9 @@ QUANTILE = 0.99
 BLOCK_CHARS = 1 << 21
 #: Least length that a text counts for in a block, so that a block's texts can be numbered in two bytes.
 LEAST_CHARS = 64
-#: Words of the model that one task holds.
+#: Different words of the model, and uses of them in trusted text, that one task answers for.
 SHARD_WORDS = 500_000
+SHARD_USES = 8_000_000
 
 
 @cache
@@ -159,7 +160,7 @@ def perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     taken = F.when(F.col("n") == 1, cut[0]).when(F.col("n") == 2, cut[1]).otherwise(cut[2])
     size = counts.agg(F.count(F.lit(1)).alias("words"), F.sum("n").alias("total"), F.sum(taken).alias("left")).first()
     back = float(np.log(size["left"] / size["total"])) if size["words"] else 0.0
-    shards = max(context.defaultParallelism, -(-size["words"] // SHARD_WORDS))
+    shards = max(context.defaultParallelism, -(-size["words"] // SHARD_WORDS), -(-(size["total"] or 0) // SHARD_USES))
     shared = context.broadcast(spelling)
 
     def ask(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -244,7 +245,7 @@ def judge_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = QUA
     ids = trusted_ids.select("doc_id").distinct()
     # The threshold comes from trusted documents that the model has not seen.
     unseen = fold("doc_id", 5) == 0
-    texts = stored(docs.select("doc_id", "text").join(ids.filter(~unseen), "doc_id", "left_semi").select("text"), "trusted")
+    texts = stored(texts_among(docs, ids.filter(~unseen)), "trusted")
     scored = stored(perplexities(docs, texts), "perplexity")
     trusted = scored.join(ids.filter(unseen), "doc_id", "left_semi").filter("perplexity is not null")
     limit = F.percentile_approx("perplexity", quantile, 10_000).alias("threshold")

@@ -13,6 +13,7 @@ import pytest
 import corpus_pipeline
 from rentflow.llm import bpe, decontaminate, exact_dedup, jaccard_join, language, quality, surrogates, token_counts, toxicity, url_reputation
 from rentflow.llm.automaton import Entry, build
+from rentflow.llm.common import texts_among
 from rentflow.llm.fm_index import FMIndex
 
 WORDS = "ka lo mi ne pu ra so te vi wu".split()
@@ -180,6 +181,13 @@ def test_perplexity_equals_brute_force(spark):
         assert row.perplexity == (pytest.approx(expected[row.doc_id], rel=1e-4) if expected[row.doc_id] else None)
 
 
+def test_texts_among_ids(spark):
+    docs = table(spark, [(k, f"t{k}") for k in range(3000)] + [(7, "t7"), (None, "none")])
+    wanted = table(spark, [(k * 3,) for k in range(900)] + [(7,), (None,), (99_999,)], "doc_id long")
+    assert sorted(r.text for r in texts_among(docs, wanted).collect()) == sorted([f"t{k * 3}" for k in range(900)] + ["t7"] * 2)
+    assert texts_among(docs, wanted.limit(0)).count() == 0
+
+
 def test_quality_of_odd_tables(spark):
     schema = "doc_id long, lang string, text string, perplexity int"
     docs = table(spark, [(i, None if i == 4 else "x", t, 0) for i, t in ODD], schema)
