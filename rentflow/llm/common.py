@@ -84,7 +84,8 @@ def texts_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
     byte = F.conv(F.hex(F.substring("bits", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
     likely = (docs.select("doc_id", "text", spot(docs).alias("spot"), F.bitmap_bucket_number(spot(docs)).alias("bucket"))
               .join(F.broadcast(marks), "bucket").filter(F.getbit(byte, (place % 8).cast("int")) == 1).select("doc_id", "text"))
-    return likely.join(ids.hint("shuffle_hash"), "doc_id", "left_semi").select("text")
+    # an inner join, as a semi join would be moved below the bitmap's
+    return likely.join(ids.select("doc_id").distinct().hint("shuffle_hash"), "doc_id").select("text")
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, each: int) -> DataFrame:
