@@ -13,15 +13,16 @@ from __future__ import annotations
 import unicodedata
 from collections.abc import Iterator
 from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentflow.llm.common import code_points, fold, small_batches, stored, text_runs, texts_among
-from rentflow.llm.words import span_numbers
+from rentflow.llm.words import character_span_numbers
 from rentflow.sources.tables import scan_table
 
 #: Length of the character n-grams. Their symbols have five bits, so spelling takes SYMBOLS ** ORDER numbers.
@@ -55,20 +56,47 @@ def symbols() -> np.ndarray:
     return table
 
 
-def words(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Number and text of every word; the n-gram that ends at each character, and where each word begins among them.
+@cache
+def characters() -> np.ndarray:
+    """Each code point in lower case; white space is 0."""
+    lower = [chr(c).lower() for c in range(0x10000)]
+    return np.array([0 if chr(c).isspace() else ord(low) if len(low) == 1 else c for c, low in enumerate(lower)], np.uint32)
+
+
+class Words(NamedTuple):
+    number: np.ndarray  # hash of each word's characters
+    text: np.ndarray  # the text that each word belongs to
+    grams: np.ndarray  # the n-gram of symbols that ends at each character
+    points: np.ndarray  # each character, those beyond 0xFFFF as 0xFFFF
+    begin: np.ndarray  # where each word begins among the characters
+
+
+def words(texts: list[str]) -> Words:
+    """The words of all texts, in lower case.
 
     A word ends with the white space behind it, or the text's end. N-grams don't reach back beyond their word.
     """
     points, starts = code_points(texts)
-    marks = symbols()[np.minimum(points, 0xFFFF)]
+    short = np.minimum(points, 0xFFFF)
+    marks = symbols()[short]
+    plain = characters()[short]
     stops = np.flatnonzero(marks == 0)
     begin, end = stops[:-1] + 1, stops[1:] + 1
     depth = np.arange(1, len(marks), dtype=np.int32) - np.repeat(begin, end - begin).astype(np.int32)
     grams = marks[1:].astype(np.int32)
     for k in range(1, ORDER):
         grams[k:] += np.where(depth[k:] >= k, marks[1:-k], 0).astype(np.int32) * SYMBOLS**k
-    return span_numbers(marks, begin, end), np.searchsorted(starts, begin, "right") - 1, grams, begin - 1
+    number = character_span_numbers(np.where(points > 0xFFFF, points, plain), begin, end)
+    return Words(number, np.searchsorted(starts, begin, "right") - 1, grams, plain[1:], begin - 1)
+
+
+class Spelling(NamedTuple):
+    grams: np.ndarray  # logarithm of the probability of every n-gram's last symbol after the others
+    points: np.ndarray  # logarithm of the probability of every character among those with its symbol
+
+    def of(self, found: Words) -> np.ndarray:
+        """Logarithm of the probability of each word's spelling."""
+        return np.add.reduceat(self.grams[found.grams] + self.points[found.points], found.begin)
 
 
 def count_grams(trusted: DataFrame) -> DataFrame:
@@ -77,7 +105,7 @@ def count_grams(trusted: DataFrame) -> DataFrame:
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for texts in text_runs(frame["text"], BLOCK_CHARS):
-                found, n = np.unique(words(texts)[2], return_counts=True)
+                found, n = np.unique(words(texts).grams, return_counts=True)
                 yield pd.DataFrame({"gram": found, "n": n})
 
     return trusted.select("text").mapInPandas(count, "gram int, n long").groupBy("gram").agg(F.sum("n").alias("n"))
@@ -91,6 +119,12 @@ def discounts(counts: DataFrame) -> list[float]:
     return [min(max(k - (k + 1) * y * b / a, 0.1), k - 0.05) for k, a, b in ((1, one, two), (2, two, three), (3, three, four))]
 
 
+def raised(own: Column, base: Column) -> Column:
+    """By how much adding the probability ``own`` raises the logarithm ``base`` of a probability, however small that is."""
+    base = base.cast("double")
+    return F.log(own) - base + F.log1p(F.exp(base) / own)
+
+
 def learn_spelling(trusted: DataFrame) -> np.ndarray:
     """Natural logarithm of the probability of every n-gram's last symbol after the others.
 
@@ -117,15 +151,39 @@ def learn_spelling(trusted: DataFrame) -> np.ndarray:
     return np.log(model, out=model)
 
 
-def count_words(trusted: DataFrame, spelling: np.ndarray) -> DataFrame:
+def learn_characters(trusted: DataFrame) -> np.ndarray:
+    """Natural logarithm of the probability of every character among the characters with its symbol.
+
+    Characters that trusted text lacks share the weight of as many uses as a symbol has different characters there.
+    """
+
+    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(0x10000, np.int64)
+        for texts in text_runs((text for frame in frames for text in frame["text"]), BLOCK_CHARS):
+            total += np.bincount(characters()[np.minimum(code_points(texts)[0], 0xFFFF)], minlength=0x10000)
+        found = np.flatnonzero(total)
+        yield pd.DataFrame({"point": found, "n": total[found]})
+
+    seen = trusted.select("text").mapInPandas(count, "point int, n long").groupBy("point").agg(F.sum("n").alias("n")).toPandas()
+    uses = np.zeros(0x10000)
+    uses[seen["point"].to_numpy()] = seen["n"].to_numpy()
+    kind, own = symbols(), np.unique(characters())
+    total, different, size = (np.bincount(kind[own], of, SYMBOLS) for of in (uses[own], uses[own] > 0, np.ones(len(own))))
+    different = np.maximum(different, 1)
+    chance = (uses + (different / np.maximum(size, 1))[kind]) / (total + different)[kind]
+    chance[0xFFFF] /= 1 << 20  # stands for all characters beyond it
+    return np.log(chance).astype(np.float32)
+
+
+def count_words(trusted: DataFrame, spelling: Spelling) -> DataFrame:
     """word, n, spelled (logarithm of the probability of its spelling) over all trusted texts."""
-    shared = trusted.sparkSession.sparkContext.broadcast(spelling)  # SYMBOLS ** ORDER numbers
+    shared = trusted.sparkSession.sparkContext.broadcast(spelling)  # SYMBOLS ** ORDER and 0x10000 numbers
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for texts in text_runs((text for frame in frames for text in frame["text"] if text), BLOCK_CHARS):
-            number, _, grams, begin = words(texts)
-            found, first, n = np.unique(number, return_index=True, return_counts=True)
-            yield pd.DataFrame({"word": found.view(np.int64), "n": n, "spelled": np.add.reduceat(shared.value[grams], begin)[first]})
+            own = words(texts)
+            found, first, n = np.unique(own.number, return_index=True, return_counts=True)
+            yield pd.DataFrame({"word": found.view(np.int64), "n": n, "spelled": shared.value.of(own)[first]})
 
     return (trusted.select("text").mapInPandas(count, "word long, n long, spelled float")
             .groupBy("word").agg(F.sum("n").alias("n"), F.max("spelled").alias("spelled")))
@@ -154,7 +212,7 @@ def perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     ``docs`` should come from stored tables: a repeated task must see its rows in the same order.
     """
     context = docs.sparkSession.sparkContext
-    spelling = learn_spelling(trusted)
+    spelling = Spelling(learn_spelling(trusted), learn_characters(trusted))
     counts = stored(count_words(trusted, spelling), "word-counts")
     cut = discounts(counts)
     taken = F.when(F.col("n") == 1, cut[0]).when(F.col("n") == 2, cut[1]).otherwise(cut[2])
@@ -167,15 +225,15 @@ def perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
         """For each block its documents with the sums of their words' spelling, and for each shard its words with their documents."""
         for k, (ids, langs, texts) in enumerate(blocks(frames)):
             block = (TaskContext.get().partitionId() << 32) + k
-            number, text, grams, begin = words(texts)
-            spelled = np.bincount(text, np.add.reduceat(shared.value[grams], begin) + back, len(texts))
-            order = np.argsort(number, kind="stable")
-            found, uses = np.unique(number, return_counts=True)
+            said = words(texts)
+            spelled = np.bincount(said.text, shared.value.of(said) + back, len(texts))
+            order = np.argsort(said.number, kind="stable")
+            found, uses = np.unique(said.number, return_counts=True)
             # shards are ranges of word numbers
             edge = np.searchsorted((found >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32), np.arange(shards + 1))
             place = np.append(0, np.cumsum(uses))[edge].tolist()
             edge = edge.tolist()
-            users = text[order].astype("<u2")
+            users = said.text[order].astype("<u2")
             own = [s for s in range(shards) if edge[s] < edge[s + 1]]
             yield pd.DataFrame({
                 "shard": own, "block": block, "word": 0, "gain": 0.0,
@@ -224,8 +282,7 @@ def perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     asked = docs.select(F.col("doc_id").cast("string"), F.col("lang").cast("string"), F.col("text").cast("string")).mapInPandas(
         ask, "shard int, block long, word long, gain double, words binary, uses binary, docs binary, sums binary, "
              "ids array<string>, langs array<string>")
-    # over the probability of the spelling alone
-    gain = F.log1p((F.col("n") - taken) / F.lit(size["left"]) * F.exp(-F.col("spelled").cast("double")))
+    gain = raised((F.col("n") - taken) / F.lit(size["total"]), F.col("spelled") + F.lit(back))
     model = counts.select(F.shiftright(F.shiftrightunsigned("word", 32) * shards, 32).cast("int").alias("shard"),
                           F.lit(-1).cast("long").alias("block"), "word", gain.alias("gain"))
     dealt = asked.unionByName(model, allowMissingColumns=True).repartitionById(shards, F.col("shard")).sortWithinPartitions("block")

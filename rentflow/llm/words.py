@@ -10,6 +10,7 @@ _UNDO = pow(_BASE, -1, 1 << 64)
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _powers: dict[int, np.ndarray] = {}
+_characters: list[np.ndarray] = []
 
 #: Bytes of words that white space separates, and of words made of digits, letters and anything beyond ASCII.
 SPACED = np.array([b not in b" \t\n\v\f\r" for b in range(256)])
@@ -33,10 +34,24 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def span_numbers(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Hash of the bytes from ``begin`` up to ``end`` of each span; no span begins at 0."""
-    sums = _MIX[data]
-    sums *= _power(_BASE, len(data))
+    return _span_sums(_MIX[data], begin, end)
+
+
+def character_span_numbers(points: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hash of the code points from ``begin`` up to ``end`` of each span; no span begins at 0."""
+    if not _characters:
+        _characters.append(mix(np.arange(1, 0x10001, dtype=np.uint64)))
+    sums = _characters[0][points & 0xFFFF]
+    sums += (points >> 16) * np.uint64(_BASE)
+    return _span_sums(sums, begin, end)
+
+
+def _span_sums(sums: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hash of each span from one number for each of its places; ``sums`` is overwritten."""
+    size = len(sums)
+    sums *= _power(_BASE, size)
     np.cumsum(sums, out=sums)
-    return mix((sums[end - 1] - sums[begin - 1]) * _power(_UNDO, len(data))[begin] + (end - begin).astype(np.uint64))
+    return mix((sums[end - 1] - sums[begin - 1]) * _power(_UNDO, size)[begin] + (end - begin).astype(np.uint64))
 
 
 def word_numbers(texts: list[str], kind: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

@@ -165,11 +165,12 @@ def test_perplexity_equals_brute_force(spark):
     cut = [min(max(k - (k + 1) * y * b / a, 0.1), k - 0.05) for k, a, b in ((1, one, two), (2, two, three), (3, three, four))]
     left, total = sum(cut[min(n, 3) - 1] for n in seen.values()), sum(seen.values())
     spelling = np.exp(quality.learn_spelling(table(spark, trusted)).astype(float))
+    letters = np.exp(quality.learn_characters(table(spark, trusted)).astype(float))
 
     def chance(word: str) -> float:
         marks, spelled = [0] * 3 + [ord(c) - 96 for c in word] + [0], 1.0
         for k in range(3, len(marks)):
-            spelled *= spelling[((marks[k - 3] * 32 + marks[k - 2]) * 32 + marks[k - 1]) * 32 + marks[k]]
+            spelled *= spelling[((marks[k - 3] * 32 + marks[k - 2]) * 32 + marks[k - 1]) * 32 + marks[k]] * letters[marks[k] and marks[k] + 96]
         n = seen[word]
         return (n - cut[min(n, 3) - 1] if n else 0) / total + left / total * spelled
 
@@ -181,6 +182,19 @@ def test_perplexity_equals_brute_force(spark):
         assert row.perplexity == (pytest.approx(expected[row.doc_id], rel=1e-4) if expected[row.doc_id] else None)
 
 
+def test_perplexity_tells_words_of_every_script_from_random_letters(spark):
+    """All texts are made up: the second of each pair has the letters of the first in another order."""
+    for alphabet in ("авеиклмнорст", "αεικλμνοπρστ", "的一是不了人我在有他这中", "0123456789"):
+        pick = random.Random(2)
+        known = ["".join(pick.choice(alphabet) for _ in range(6)) for _ in range(30)]
+        trusted = [(k, " ".join(pick.choice(known) for _ in range(60))) for k in range(20)]
+        real = [pick.choice(known) for _ in range(60)]
+        mixed = ["".join(pick.sample(word, 6)) for word in real]
+        docs = table(spark, [(1, None, " ".join(real)), (2, None, " ".join(mixed))], "doc_id long, lang string, text string")
+        found = {r.doc_id: r.perplexity for r in quality.perplexities(docs, table(spark, trusted)).collect()}
+        assert found[2] > 2 * found[1]
+
+
 def test_texts_among_ids(spark):
     docs = table(spark, [(k, f"t{k}") for k in range(3000)] + [(7, "t7"), (None, "none")])
     wanted = table(spark, [(k * 3,) for k in range(900)] + [(7,), (None,), (99_999,)], "doc_id long")
