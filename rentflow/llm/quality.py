@@ -1,10 +1,11 @@
 """Text quality as perplexity under an n-gram model of trusted text.
 
-An interpolated model with modified Kneser-Ney discounts. Its longest n-grams
-are whole words with their punctuation, so its counts grow with the vocabulary
-of the trusted text; what a word's discount leaves over goes to the word's
-spelling, by character n-grams. Word counts lie in shards, and every document's
-words are joined with them there. A document is kept when its perplexity lies
+An interpolated model with modified Kneser-Ney discounts. A word, with its
+punctuation, is expected after the word before it; what the discount of such a
+pair leaves over goes to the word by itself, by the number of words it follows,
+and then to its spelling, by character n-grams. The logarithm of a probability
+is a sum of what the pair, each word and the spelling add. Pairs and words lie
+in shards, and every document's pairs and words are joined with them there. A document is kept when its perplexity lies
 below a high quantile of the trusted documents of its language.
 """
 
@@ -22,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentflow.llm.common import code_points, fold, small_batches, stored, text_runs, texts_among
-from rentflow.llm.words import character_span_numbers
+from rentflow.llm.words import character_span_numbers, mix
 from rentflow.sources.tables import scan_table
 
 #: Length of the character n-grams. Their symbols have five bits, so spelling takes SYMBOLS ** ORDER numbers.
@@ -33,7 +34,7 @@ QUANTILE = 0.99
 BLOCK_CHARS = 1 << 21
 #: Least length that a text counts for in a block, so that a block's texts can be numbered in two bytes.
 LEAST_CHARS = 64
-#: Different words of the model, and uses of them in trusted text, that one task answers for.
+#: Different words and pairs of the model, and uses of them in trusted text, that one task answers for.
 SHARD_WORDS = 500_000
 SHARD_USES = 8_000_000
 
@@ -64,6 +65,7 @@ def characters() -> np.ndarray:
 
 
 class Words(NamedTuple):
+    before: np.ndarray  # number of the word before each word; a text's first word follows an empty word
     number: np.ndarray  # hash of each word's characters
     text: np.ndarray  # the text that each word belongs to
     grams: np.ndarray  # the n-gram of symbols that ends at each character
@@ -74,9 +76,10 @@ class Words(NamedTuple):
 def words(texts: list[str]) -> Words:
     """The words of all texts, in lower case.
 
-    A word ends with the white space behind it, or the text's end. N-grams don't reach back beyond their word.
+    A word ends with the white space behind it, or the text's end. Each text ends with an empty word, like a paragraph.
+    N-grams don't reach back beyond their word.
     """
-    points, starts = code_points(texts)
+    points, starts = code_points(texts, pad=2)
     short = np.minimum(points, 0xFFFF)
     marks = symbols()[short]
     plain = characters()[short]
@@ -87,7 +90,14 @@ def words(texts: list[str]) -> Words:
     for k in range(1, ORDER):
         grams[k:] += np.where(depth[k:] >= k, marks[1:-k], 0).astype(np.int32) * SYMBOLS**k
     number = character_span_numbers(np.where(points > 0xFFFF, points, plain), begin, end)
-    return Words(number, np.searchsorted(starts, begin, "right") - 1, grams, plain[1:], begin - 1)
+    # the first empty word is before all texts
+    begin = begin[1:]
+    return Words(number[:-1], number[1:], np.searchsorted(starts, begin, "right") - 1, grams[1:], plain[2:], begin - 2)
+
+
+def pair_numbers(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Hash of each pair of word numbers."""
+    return mix(before * np.uint64(0x9E3779B97F4A7C15) + word)
 
 
 class Spelling(NamedTuple):
@@ -175,18 +185,57 @@ def learn_characters(trusted: DataFrame) -> np.ndarray:
     return np.log(chance).astype(np.float32)
 
 
-def count_words(trusted: DataFrame, spelling: Spelling) -> DataFrame:
-    """word, n, spelled (logarithm of the probability of its spelling) over all trusted texts."""
+def count_pairs(trusted: DataFrame, spelling: Spelling) -> DataFrame:
+    """before, word, n, spelled (logarithm of the probability of the word's spelling) of all pairs of words in trusted texts."""
     shared = trusted.sparkSession.sparkContext.broadcast(spelling)  # SYMBOLS ** ORDER and 0x10000 numbers
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for texts in text_runs((text for frame in frames for text in frame["text"] if text), BLOCK_CHARS):
             own = words(texts)
-            found, first, n = np.unique(own.number, return_index=True, return_counts=True)
-            yield pd.DataFrame({"word": found.view(np.int64), "n": n, "spelled": shared.value.of(own)[first]})
+            _, first, n = np.unique(pair_numbers(own.before, own.number), return_index=True, return_counts=True)
+            yield pd.DataFrame({"before": own.before[first].view(np.int64), "word": own.number[first].view(np.int64), "n": n,
+                                "spelled": shared.value.of(own)[first]})
+
+    return (trusted.select("text").mapInPandas(count, "before long, word long, n long, spelled float")
+            .groupBy("before", "word").agg(F.sum("n").alias("n"), F.max("spelled").alias("spelled")))
+
+
+def discounted(counts: DataFrame) -> Column:
+    """What the discounts take from each count ``n``."""
+    cut = discounts(counts)
+    return F.when(F.col("n") == 1, cut[0]).when(F.col("n") == 2, cut[1]).otherwise(cut[2])
+
 
-    return (trusted.select("text").mapInPandas(count, "word long, n long, spelled float")
-            .groupBy("word").agg(F.sum("n").alias("n"), F.max("spelled").alias("spelled")))
+def learn_words(trusted: DataFrame, spelling: Spelling) -> tuple[DataFrame, float, int, int]:
+    """number, gain of every word and pair of words; the logarithm of what is left to spellings; entries, and their uses in the texts.
+
+    A word's gain holds what it adds as a word and as the word before the next one.
+    """
+    pairs = stored(count_pairs(trusted, spelling), "pair-counts")
+    taken = discounted(pairs)
+    alone = stored(pairs.groupBy("word").agg(F.count(F.lit(1)).alias("n"), F.max("spelled").alias("spelled")), "word-counts")
+    cut = discounted(alone)
+    size = alone.agg(F.sum("n").alias("total"), F.sum(cut).alias("left")).first()
+    back = float(np.log(size["left"] / size["total"])) if size["total"] else 0.0
+    base = F.col("spelled") + F.lit(back)
+    gain = raised((F.col("n") - cut) / F.lit(size["total"]), base)
+    after = pairs.groupBy("before").agg(F.sum("n").alias("total"), F.sum(taken).alias("left"))
+    # every word of a text is also the word before another, as texts begin and end with the same empty word
+    known = stored(alone.select("word", gain.alias("gain"), (base + gain).alias("chance")).join(
+        after.withColumnRenamed("before", "word"), "word").withColumn("rest", F.log(F.col("left") / F.col("total"))), "words")
+
+    @F.pandas_udf("long")
+    def number(before: pd.Series, word: pd.Series) -> pd.Series:
+        return pd.Series(pair_numbers(before.to_numpy().view(np.uint64), word.to_numpy().view(np.uint64)).view(np.int64))
+
+    together = (pairs.select("before", "word", (F.col("n") - taken).alias("own"))
+                .join(known.select(F.col("word").alias("before"), "total", "rest"), "before")
+                .join(known.select("word", "chance"), "word")
+                .select(number("before", "word").alias("number"),
+                        raised(F.col("own") / F.col("total"), F.col("rest") + F.col("chance")).alias("gain")))
+    gains = known.select(F.col("word").alias("number"), (F.col("gain") + F.col("rest")).alias("gain")).unionByName(together)
+    used = known.agg(F.count(F.lit(1)).alias("words"), F.sum("total").alias("total")).first()
+    return gains, back, used["words"] + (size["total"] or 0), 2 * (used["total"] or 0)
 
 
 def blocks(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[list, list, list[str]]]:
@@ -213,27 +262,24 @@ def perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """
     context = docs.sparkSession.sparkContext
     spelling = Spelling(learn_spelling(trusted), learn_characters(trusted))
-    counts = stored(count_words(trusted, spelling), "word-counts")
-    cut = discounts(counts)
-    taken = F.when(F.col("n") == 1, cut[0]).when(F.col("n") == 2, cut[1]).otherwise(cut[2])
-    size = counts.agg(F.count(F.lit(1)).alias("words"), F.sum("n").alias("total"), F.sum(taken).alias("left")).first()
-    back = float(np.log(size["left"] / size["total"])) if size["words"] else 0.0
-    shards = max(context.defaultParallelism, -(-size["words"] // SHARD_WORDS), -(-(size["total"] or 0) // SHARD_USES))
+    gains, back, entries, uses = learn_words(trusted, spelling)
+    shards = max(context.defaultParallelism, -(-entries // SHARD_WORDS), -(-uses // SHARD_USES))
     shared = context.broadcast(spelling)
 
     def ask(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """For each block its documents with the sums of their words' spelling, and for each shard its words with their documents."""
+        """For each block its documents with the sums of their words' spelling, and for each shard its words and pairs with their documents."""
         for k, (ids, langs, texts) in enumerate(blocks(frames)):
             block = (TaskContext.get().partitionId() << 32) + k
             said = words(texts)
             spelled = np.bincount(said.text, shared.value.of(said) + back, len(texts))
-            order = np.argsort(said.number, kind="stable")
-            found, uses = np.unique(said.number, return_counts=True)
+            number = np.concatenate((said.number, pair_numbers(said.before, said.number)))
+            order = np.argsort(number, kind="stable")
+            found, uses = np.unique(number, return_counts=True)
             # shards are ranges of word numbers
             edge = np.searchsorted((found >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32), np.arange(shards + 1))
             place = np.append(0, np.cumsum(uses))[edge].tolist()
             edge = edge.tolist()
-            users = said.text[order].astype("<u2")
+            users = np.tile(said.text.astype("<u2"), 2)[order]
             own = [s for s in range(shards) if edge[s] < edge[s + 1]]
             yield pd.DataFrame({
                 "shard": own, "block": block, "word": 0, "gain": 0.0,
@@ -282,9 +328,8 @@ def perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     asked = docs.select(F.col("doc_id").cast("string"), F.col("lang").cast("string"), F.col("text").cast("string")).mapInPandas(
         ask, "shard int, block long, word long, gain double, words binary, uses binary, docs binary, sums binary, "
              "ids array<string>, langs array<string>")
-    gain = raised((F.col("n") - taken) / F.lit(size["total"]), F.col("spelled") + F.lit(back))
-    model = counts.select(F.shiftright(F.shiftrightunsigned("word", 32) * shards, 32).cast("int").alias("shard"),
-                          F.lit(-1).cast("long").alias("block"), "word", gain.alias("gain"))
+    model = gains.select(F.shiftright(F.shiftrightunsigned("number", 32) * shards, 32).cast("int").alias("shard"),
+                         F.lit(-1).cast("long").alias("block"), F.col("number").alias("word"), "gain")
     dealt = asked.unionByName(model, allowMissingColumns=True).repartitionById(shards, F.col("shard")).sortWithinPartitions("block")
     answers = dealt.mapInPandas(answer, "block long, docs binary, added binary, sums binary, ids array<string>, langs array<string>")
     return answers.groupBy("block").applyInPandas(total, "doc_id string, lang string, perplexity double").withColumn(

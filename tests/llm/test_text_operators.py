@@ -158,30 +158,63 @@ def test_perplexity_equals_brute_force(spark):
     pick = random.Random(8)
     common = prose(5, 40).split()
     trusted = [(k, " ".join(pick.choice(common) if pick.random() < 0.7 else prose(100 * k + j, 1) for j in range(40))) for k in range(30)]
-    seen = Counter(word for _, text in trusted for word in text.split(" "))
-    sizes = Counter(seen.values())
-    one, two, three, four = (max(sizes[k], 1) for k in (1, 2, 3, 4))
-    y = one / (one + 2 * two)
-    cut = [min(max(k - (k + 1) * y * b / a, 0.1), k - 0.05) for k, a, b in ((1, one, two), (2, two, three), (3, three, four))]
+
+    def pairs(text: str) -> list[tuple[str, str]]:
+        said = ["", *text.split(" "), ""]
+        return list(zip(said, said[1:]))
+
+    def cuts(counts: Counter) -> list[float]:
+        sizes = Counter(counts.values())
+        one, two, three, four = (max(sizes[k], 1) for k in (1, 2, 3, 4))
+        y = one / (one + 2 * two)
+        return [min(max(k - (k + 1) * y * b / a, 0.1), k - 0.05) for k, a, b in ((1, one, two), (2, two, three), (3, three, four))]
+
+    together = Counter(pair for _, text in trusted for pair in pairs(text))
+    seen = Counter(word for _, word in together)
+    cut, cut_pair = cuts(seen), cuts(together)
     left, total = sum(cut[min(n, 3) - 1] for n in seen.values()), sum(seen.values())
+    after, rest = Counter(), Counter()
+    for (before, _), n in together.items():
+        after[before] += n
+        rest[before] += cut_pair[min(n, 3) - 1]
     spelling = np.exp(quality.learn_spelling(table(spark, trusted)).astype(float))
     letters = np.exp(quality.learn_characters(table(spark, trusted)).astype(float))
 
-    def chance(word: str) -> float:
+    def chance(before: str, word: str) -> float:
         marks, spelled = [0] * 3 + [ord(c) - 96 for c in word] + [0], 1.0
         for k in range(3, len(marks)):
             spelled *= spelling[((marks[k - 3] * 32 + marks[k - 2]) * 32 + marks[k - 1]) * 32 + marks[k]] * letters[marks[k] and marks[k] + 96]
         n = seen[word]
-        return (n - cut[min(n, 3) - 1] if n else 0) / total + left / total * spelled
+        alone = (n - cut[min(n, 3) - 1] if n else 0) / total + left / total * spelled
+        if not after[before]:
+            return alone
+        n = together[before, word]
+        return (n - cut_pair[min(n, 3) - 1] if n else 0) / after[before] + rest[before] / after[before] * alone
 
     docs = [(k, None, t) for k, t in trusted[:5]] + [(50, "x", prose(77, 300)), (50, "x", prose(77, 300)), (None, "x", "a  b "), (51, "x", None), (52, None, "")]
     found = quality.perplexities(table(spark, docs, "doc_id long, lang string, text string"), table(spark, trusted)).collect()
     assert len(found) == len(docs)
-    expected = {i: t and math.exp(-sum(math.log(chance(w)) for w in t.split(" ")) / (len(t) + 1)) for i, _, t in docs}
+    expected = {i: t and math.exp(-sum(math.log(chance(*pair)) for pair in pairs(t)) / (len(t) + 1)) for i, _, t in docs}
     for row in found:
         assert row.perplexity == (pytest.approx(expected[row.doc_id], rel=1e-4) if expected[row.doc_id] else None)
 
 
+def test_perplexity_tells_text_from_its_words_in_another_order(spark):
+    pick, known = random.Random(4), prose(31, 40).split()
+    follow = {word: pick.sample(known, 3) for word in known}
+
+    def text(n: int) -> list[str]:
+        said = [pick.choice(known)]
+        while len(said) < n:
+            said.append(pick.choice(follow[said[-1]]))
+        return said
+
+    trusted, real = [(k, " ".join(text(80))) for k in range(30)], text(80)
+    docs = table(spark, [(1, None, " ".join(real)), (2, None, " ".join(pick.sample(real, 80)))], "doc_id long, lang string, text string")
+    found = {r.doc_id: r.perplexity for r in quality.perplexities(docs, table(spark, trusted)).collect()}
+    assert found[2] > 1.2 * found[1]
+
+
 def test_perplexity_tells_words_of_every_script_from_random_letters(spark):
     """All texts are made up: the second of each pair has the letters of the first in another order."""
     for alphabet in ("авеиклмнорст", "αεικλμνοπρστ", "的一是不了人我在有他这中", "0123456789"):
