@@ -87,7 +87,7 @@ def draw(secret: bytes, kind: str, value: str, attempt: int) -> str:
         script = "cyrillic" if re.search(r"[а-я]", rest) else "latin"
         words = re.split(r"[ -]+", rest)
         last = "".join(pick(part) for part in LAST[script])
-        if attempt:  # more names than the lists hold: double family names
+        for _ in range(attempt):  # more names than the lists hold: one more family name for each attempt
             last += "-" + "".join(pick(part) for part in LAST[script])
         first = [pick(FIRST[gender if gender != "n" else pick(["m", "f"]), script]) for _ in words[1:]]
         return f"{gender} {' '.join([*first, last]).casefold()}"

@@ -136,6 +136,9 @@ def test_surrogates_keep_coreference_and_distinctness(spark):
     assert "Smith" not in found[1].text and found[1].text.split("Mr. ")[1] == found[2].text.split("Mr ")[1]
     values = table(spark, [("name", f"m person{k}") for k in range(900)], "kind string, value string")
     assert surrogates.distinct_surrogates(values, b"key").select("surrogate").distinct().count() == 900
+    # more than single and double family names can serve
+    values = table(spark, [("name", f"m имя{k}") for k in range(1500)], "kind string, value string")
+    assert surrogates.distinct_surrogates(values, b"key").select("surrogate").distinct().count() == 1500
 
 
 def test_edits_update_counts():
