@@ -16,10 +16,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentflow.llm.common import code_points, fold, once, small_batches, stored, text_runs
+from rentflow.llm.common import code_points, fold, once, small_batches, text_runs
 from rentflow.sources.tables import scan_table
 
-#: Labelled documents that the model is fitted on, at most.
+#: Documents of each language that the model is fitted on, about; of a language with fewer, all.
 SAMPLE = 20_000
 BUCKETS = 1 << 16
 #: Characters of a stretch, the unit that one language explains.
@@ -60,10 +60,13 @@ def letter_table() -> np.ndarray:
 
 
 def fit(docs: DataFrame, most: int = SAMPLE) -> Model:
-    """Fit on at most ``most`` documents with a language, picked by a hash of the id."""
+    """Fit on about ``most`` documents of each language, picked by a hash of the id; a language with fewer is learned from all."""
     small_batches(docs.sparkSession)
-    ids = stored(docs.filter("lang is not null").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most), "language-ids")
-    sample = docs.filter("lang is not null").join(F.broadcast(ids.distinct()), "doc_id").select("lang", "text")
+    labelled = docs.filter("lang is not null")
+    share = labelled.groupBy("lang").agg((F.lit(most) / F.count(F.lit(1))).alias("share"))
+    shares = {row["lang"]: row["share"] for row in share.filter("share < 1").collect()}
+    limit = F.coalesce(F.create_map(*(F.lit(x) for pair in shares.items() for x in pair))[F.col("lang")], F.lit(1.0)) if shares else F.lit(1.0)
+    sample = labelled.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < limit * (1 << 30)).select("lang", "text")
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:

@@ -119,6 +119,11 @@ def test_language_mixture(spark):
     assert set(found[5].shares) == {"en", "de"} and 0.5 < found[5].shares["en"] < 0.8
 
 
+def test_rare_languages_are_learned(spark):
+    rows = [(k, prose(k, 5), "en") for k in range(400)] + [(1000, "der schnelle braune fuchs", "de")]
+    assert language.fit(table(spark, rows, "doc_id long, text string, lang string"), most=10).languages == ["de", "en"]
+
+
 def test_url_rules_and_reputation(spark):
     pages = [(k, f"http://bad.site.info/{k}") for k in range(40)] + [(100 + k, f"http://h{k}.good.biz/x") for k in range(40)]
     pages += [(200, None), (201, "no scheme"), (202, "http://A.Example.NET/en/x?q"), (203, "http://b.net/"), (203, "http://b.net/")]
