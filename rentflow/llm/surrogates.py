@@ -3,7 +3,9 @@
 E-mail addresses, phone numbers, IP addresses, card numbers, keys and titled
 names are found in every text. Each distinct value gets a made-up value drawn
 with a secret key: of the same form, for names also of the same gender and
-script. A value has one surrogate wherever it occurs, whatever its spelling,
+script. Once a text names a person with a title, the full name and the family
+name are replaced without one, too, by the parts of the same surrogate.
+A value has one surrogate wherever it occurs, whatever its spelling,
 and a check over the whole corpus keeps the surrogates of different values apart.
 """
 
@@ -11,6 +13,7 @@ from __future__ import annotations
 
 import hmac
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pandas as pd
@@ -61,14 +64,67 @@ def find_entities(text: str) -> list[tuple[int, int, str]]:
     return kept
 
 
+def name_parts(spelling: str) -> tuple[str, list[str]]:
+    """Gender that the title tells (n: none) and the words of a name, which may have no title."""
+    title, _, rest = spelling.strip(" -").partition(" ")
+    gender = next((g for g, titles in TITLES.items() if rest and title.rstrip(".") in titles), "")
+    return gender or "n", re.split(r"[ -]+", rest if gender else spelling.strip(" -"))
+
+
+def find_mentions(text: str) -> list[tuple[int, int, str, str]]:
+    """Start, end, kind and common form of the personal data in a text, with later and earlier mentions of titled names.
+
+    A family name stands for the person of that name who was named last before it, or else first after it.
+    """
+    found = find_entities(text)
+    titled = [(start, *name_parts(text[start:end])) for start, end, kind in found if kind == "name"]
+    if not titled:
+        return [(start, end, kind, key_of(kind, text[start:end])) for start, end, kind in found]
+    # places of each full name by its family name
+    people: dict[str, dict[tuple[str, ...], list[tuple[int, str]]]] = {}
+    for start, gender, words in titled:
+        folded = tuple(w.casefold() for w in words)
+        people.setdefault(folded[-1], {}).setdefault(folded, []).append((start, gender))
+    spellings = {re.escape(part) for start, end, kind in found if kind == "name" for part in bare_names(text[start:end])}
+    bare = re.compile(rf"\b(?:{'|'.join(sorted(spellings, key=lambda part: (-len(part), part)))})\b")
+    at, spots = 0, []
+    for start, end, kind in [*found, (len(text), len(text), "")]:
+        spots += [(m.start(), m.end(), "name") for m in bare.finditer(text, at, start)]
+        if kind:
+            spots.append((start, end, kind))
+        at = end
+
+    def person(start: int, spelling: str) -> str:
+        gender, words = name_parts(spelling)
+        folded = tuple(w.casefold() for w in words)
+        best = None
+        for name, places in people[folded[-1]].items():
+            told = {g for _, g in places} - {"n"}
+            if name[-len(folded):] != folded or (gender != "n" and told and gender not in told):
+                continue
+            k = bisect_right(places, (start, "z")) - 1
+            near = (len(name) > 1, k >= 0, places[k][0] if k >= 0 else -places[0][0])
+            if best is None or near > best[0]:
+                own = gender if gender != "n" else min(told) if len(told) == 1 else places[max(k, 0)][1]
+                best = near, f"{own} {' '.join(name)}"
+        return best[1]
+
+    return [(start, end, kind, person(start, text[start:end]) if kind == "name" else key_of(kind, text[start:end])) for start, end, kind in spots]
+
+
+def bare_names(spelling: str) -> set[str]:
+    """The full name and the family name of a titled name, as they are written."""
+    full = spelling.strip(" -").partition(" ")[2]
+    return {full, re.split(r"[ -]+", full)[-1]}
+
+
 def key_of(kind: str, spelling: str) -> str:
     """What all spellings of one value have in common."""
     if kind in ("phone", "card"):
         return re.sub(r"\D", "", spelling)
     if kind == "name":
-        title, _, rest = spelling.partition(" ")
-        gender = next(g for g, titles in TITLES.items() if title.rstrip(".") in titles)
-        return f"{gender} {rest.strip().casefold()}"
+        gender, words = name_parts(spelling)
+        return f"{gender} {' '.join(words).casefold()}"
     return spelling.casefold()
 
 
@@ -114,8 +170,12 @@ def dress(kind: str, surrogate: str, spelling: str) -> str:
         return re.sub(r"\d", lambda _: next(digits), spelling)
     if kind == "name":
         title, _, rest = spelling.partition(" ")
-        name = re.sub(r"[^\W\d_]+", lambda m: m[0].capitalize(), surrogate.partition(" ")[2])
-        return f"{title} {name.upper() if rest.isupper() and len(rest) > 1 else name}" + rest[len(rest.rstrip(' -')):]
+        if not rest or not any(title.rstrip(".") in titles for titles in TITLES.values()):
+            title, rest = "", spelling
+        # a mention of the family name alone gets the surrogate's family name
+        own = " ".join(surrogate.split(" ")[1:][-len(name_parts(spelling)[1]):])
+        name = re.sub(r"[^\W\d_]+", lambda m: m[0].capitalize(), own)
+        return (title and f"{title} ") + (name.upper() if rest.isupper() and len(rest) > 1 else name) + rest[len(rest.rstrip(' -')):]
     if kind == "ip":
         return surrogate
     return "".join(s.upper() if o.isupper() else s for s, o in zip(surrogate, spelling, strict=True)) if len(surrogate) == len(spelling) else surrogate
@@ -127,8 +187,7 @@ def entities(docs: DataFrame) -> DataFrame:
     @once(ENTITY)
     def find(texts: pd.Series) -> pd.Series:
         return texts.map(lambda text: [
-            {"start": start, "end": end, "kind": kind, "value": key_of(kind, text[start:end])}
-            for start, end, kind in find_entities(text or "")])
+            {"start": start, "end": end, "kind": kind, "value": value} for start, end, kind, value in find_mentions(text or "")])
 
     return docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").withColumn("found", find("text"))
 
@@ -155,6 +214,16 @@ def distinct_surrogates(values: DataFrame, secret: bytes) -> DataFrame:
             return done.select("kind", "value", "surrogate")
 
 
+def with_known_genders(mentions: DataFrame) -> DataFrame:
+    """Give names with neutral titles the gender that other texts tell, where they tell one only."""
+    name = F.substring_index("value", " ", 1).alias("gender"), F.expr("substring(value, 3)").alias("name")
+    names = mentions.filter("kind = 'name'").select(*name).distinct()
+    told = names.groupBy("name").agg(F.collect_set("gender").alias("genders")).filter("size(genders) = 2 and array_contains(genders, 'n')")
+    better = told.select(F.lit("name").alias("kind"), F.concat(F.lit("n "), "name").alias("value"),
+                         F.concat(F.array_max(F.array_remove("genders", "n")), F.lit(" "), "name").alias("settled"))
+    return mentions.join(better, ["kind", "value"], "left").withColumn("value", F.coalesce("settled", "value")).drop("settled")
+
+
 def replace_personal_data(docs: DataFrame, secret: bytes) -> DataFrame:
     """doc_id, text with surrogates, n_replaced of every document.
 
@@ -162,7 +231,7 @@ def replace_personal_data(docs: DataFrame, secret: bytes) -> DataFrame:
     """
     small_batches(docs.sparkSession)
     found = stored(entities(docs).filter(F.size("found") > 0), "personal-data")
-    mentions = found.select("row", F.explode("found").alias("m")).select("row", "m.*")
+    mentions = with_known_genders(found.select("row", F.explode("found").alias("m")).select("row", "m.*"))
     known = distinct_surrogates(mentions, secret)
 
     @F.pandas_udf("string")

@@ -146,6 +146,19 @@ def test_surrogates_keep_coreference_and_distinctness(spark):
     assert surrogates.distinct_surrogates(values, b"key").select("surrogate").distinct().count() == 1500
 
 
+def test_surrogates_follow_a_person_through_titles_and_bare_names(spark):
+    """All names are made up."""
+    rows = [(1, "Mr. John Smith called. Smith said: John Smith, not Mrs Smith. Mr Smith left."), (2, "Dr Anna Weber"), (3, "Frau Anna Weber"),
+            (4, "Smith")]
+    found = {r.doc_id: r.text for r in surrogates.replace_personal_data(table(spark, rows), b"key").collect()}
+    first, last = found[1].split(" called")[0].split(" ")[1:]
+    other = found[1].split("Mrs ")[1].split(".")[0]
+    assert other not in ("Smith", last)
+    assert found[1] == f"Mr. {first} {last} called. {last} said: {first} {last}, not Mrs {other}. Mr {last} left."
+    assert found[2].removeprefix("Dr ") == found[3].removeprefix("Frau ") != "Anna Weber"
+    assert found[4] == "Smith"
+
+
 def test_edits_update_counts():
     codec, pick = bpe.Codec(bpe.read_ranks()), random.Random(4)
     for seed in range(30):
