@@ -34,12 +34,12 @@ class Automaton:
 
     def find(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Hits in lower-cased texts: text number, start and end in that text, edits."""
-        points, starts = code_points(texts)
-        points = np.minimum(points, 0xFFFF).astype(np.uint16)
-        alpha = self.alpha[points]
-        at = np.flatnonzero(alpha[1:] & ~alpha[:-1]) + 1
+        return find([self], texts)
+
+    def run(self, points: np.ndarray, alpha: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Start, end and edits of the hits among the words that begin at ``at``."""
         begin, state = at, np.ones(len(at), np.int32)
-        found = []
+        found = [np.zeros((3, 0), np.int64)]
         while len(at):
             inside = alpha[at]
             over = ~inside
@@ -51,10 +51,22 @@ class Automaton:
             state = self.steps[state, self.letters[points[at]]]
             live = state != DEAD
             at, begin, state = at[live] + 1, begin[live], state[live]
-        hits = np.concatenate(found, axis=1) if found else np.zeros((3, 0), np.int64)
-        hits = hits[:, np.argsort(hits[0], kind="stable")]
-        text = np.searchsorted(starts, hits[0], "right") - 1
-        return text, hits[0] - starts[text], hits[1] - starts[text], hits[2]
+        return np.concatenate(found, axis=1)
+
+
+def find(automata: list[Automaton], texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hits of any of the automata in lower-cased texts: text number, start and end in that text, fewest edits."""
+    points, starts = code_points(texts)
+    points = np.minimum(points, 0xFFFF).astype(np.uint16)
+    hits = np.zeros((3, 0), np.int64)
+    if automata:
+        alpha = automata[0].alpha[points]
+        at = np.flatnonzero(alpha[1:] & ~alpha[:-1]) + 1
+        hits = np.concatenate([automaton.run(points, alpha, at) for automaton in automata], axis=1)
+        hits = hits[:, np.lexsort((hits[2], hits[0]))]
+        hits = hits[:, np.diff(hits[0], prepend=-1) > 0]  # a word counts once
+    text = np.searchsorted(starts, hits[0], "right") - 1
+    return text, hits[0] - starts[text], hits[1] - starts[text], hits[2]
 
 
 def build(lexicon: list[Entry], most_edits: int = 1, least_length: int = 5) -> Automaton:

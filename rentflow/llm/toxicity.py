@@ -20,13 +20,15 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentflow.llm.automaton import Automaton, Entry, build
+from rentflow.llm.automaton import Automaton, Entry, build, find
 from rentflow.llm.common import fold, labelled_sample, once, small_batches, stored, text_runs
 from rentflow.sources.tables import scan_table
 
 #: Labelled documents that the model is fitted on, at most, for each label.
 SAMPLE = 10_000
-#: Entries of the lexicon, at most; the best supported stay.
+#: Toxic documents that must use a term before its evidence is weighed.
+SUPPORT = 3
+#: Entries of one automaton, at most; a larger lexicon takes several.
 ENTRIES = 400
 #: Characters on either side of a hit that are searched for quotation marks.
 WINDOW = 60
@@ -41,7 +43,7 @@ THRESHOLD = 0.7
 @dataclass
 class Model:
     lexicon: list[Entry]
-    automaton: Automaton
+    automata: list[Automaton]
     harmless: frozenset[str]  # near misses of the lexicon that clean text uses
     weights: np.ndarray
 
@@ -63,15 +65,15 @@ def term_counts(sample: DataFrame, among: frozenset[str] | None = None) -> DataF
             counts: Counter[str] = Counter()
             for text in texts:
                 counts.update(terms(text) if among is None else terms(text) & among)
-            yield pd.DataFrame({"term": list(counts), "n": list(counts.values())})
+            if counts:
+                yield pd.DataFrame({"term": list(counts), "n": list(counts.values())})
 
     return sample.select("text").mapInPandas(count, "term string, n long").groupBy("term").agg(F.sum("n").alias("n"))
 
 
 def learn_lexicon(sample: DataFrame, toxic: int, clean: int) -> list[Entry]:
     """Terms that toxic documents use far more often than chance allows, in their most telling form."""
-    support = max(3, toxic // 200)
-    often = {r.term: r.n for r in term_counts(sample.filter("label = 1")).filter(F.col("n") >= support).toLocalIterator()}
+    often = {r.term: r.n for r in term_counts(sample.filter("label = 1")).filter(F.col("n") >= SUPPORT).toLocalIterator()}
     rare = {r.term: r.n for r in term_counts(sample.filter("label = 0"), frozenset(often)).toLocalIterator()}
 
     def surprise(a: int, b: int) -> float:
@@ -91,11 +93,15 @@ def learn_lexicon(sample: DataFrame, toxic: int, clean: int) -> list[Entry]:
     for n, term in sorted(told, key=lambda t: (-t[0], -len(t[1]), t[1])):
         if not any(term[:k] in kept for k in range(4, len(term))):
             kept[term] = n
-        if len(kept) == ENTRIES:
-            break
     return [Entry(term.rstrip("$"), not term.endswith("$")) for term in kept]
 
 
+def build_all(lexicon: list[Entry]) -> list[Automaton]:
+    """Automata of neighbouring entries, so that a word's first letter rules out most of them."""
+    ordered = sorted(lexicon, key=lambda entry: entry.text)
+    return [build(ordered[k : k + ENTRIES]) for k in range(0, len(ordered), ENTRIES)]
+
+
 def without_copies(sample: DataFrame) -> DataFrame:
     """Leave one of the texts that share a rare-word sketch, so that copies of a text don't count as many witnesses."""
 
@@ -119,9 +125,9 @@ def without_copies(sample: DataFrame) -> DataFrame:
     return sample.join(F.broadcast(sample.sparkSession.createDataFrame(copies, "doc_id long")), "doc_id", "left_anti")
 
 
-def hits(texts: list[str], automaton: Automaton) -> Iterator[tuple[int, str, int, int, int, bool]]:
+def hits(texts: list[str], automata: list[Automaton]) -> Iterator[tuple[int, str, int, int, int, bool]]:
     """text number, word, start, end, edits, quoted."""
-    for k, start, end, edits in zip(*(x.tolist() for x in automaton.find(texts)), strict=True):
+    for k, start, end, edits in zip(*(x.tolist() for x in find(automata, texts)), strict=True):
         before, after = texts[k][max(0, start - WINDOW) : start], texts[k][end : end + WINDOW]
         quoted = any(q in before for q in QUOTES) and any(q in after for q in QUOTES)
         yield k, texts[k][start:end], start, end, edits, quoted
@@ -156,7 +162,7 @@ def fit(docs: DataFrame, labels: DataFrame, each: int = SAMPLE) -> Model:
     size = {r.label: r.n for r in sample.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
     toxic, clean = size.get(1, 0), size.get(0, 0)
     lexicon = learn_lexicon(sample, toxic, clean) if toxic else []
-    automaton = build(lexicon)
+    automata = build_all(lexicon)
 
     def scan(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -164,7 +170,7 @@ def fit(docs: DataFrame, labels: DataFrame, each: int = SAMPLE) -> Model:
             at = 0
             for texts in text_runs(frame["text"].str.lower(), BLOCK_CHARS):
                 rows += [(frame["doc_id"].iat[at + k], word, edits, quoted)
-                         for k, word, _, _, edits, quoted in hits(texts, automaton)]
+                         for k, word, _, _, edits, quoted in hits(texts, automata)]
                 at += len(texts)
             yield pd.DataFrame(rows, columns=["doc_id", "word", "edits", "quoted"])
 
@@ -182,7 +188,7 @@ def fit(docs: DataFrame, labels: DataFrame, each: int = SAMPLE) -> Model:
     every = {r.toxic: r.n for r in labels.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
     weight = np.where(y == 1, every.get(1, 0) / max(toxic, 1), every.get(0, 0) / max(clean, 1))
     weights = fit_weights(x[use], y[use], weight[use] / max(weight.min(), 1e-9)) if len(y) else np.array([-3.0, 0, 0, 0, 0])
-    return Model(lexicon, automaton, frozenset(w for k, w in near if not y[k]), weights)
+    return Model(lexicon, automata, frozenset(w for k, w in near if not y[k]), weights)
 
 
 def toxicity(spark: SparkSession, text: Column, model: Model) -> Column:
@@ -190,14 +196,14 @@ def toxicity(spark: SparkSession, text: Column, model: Model) -> Column:
 
     A null or empty text has no hits and so the score of any text without hits.
     """
-    shared = spark.sparkContext.broadcast(model)  # at most ENTRIES entries
+    shared = spark.sparkContext.broadcast(model)  # its lexicon comes from a sample of bounded size
 
     @once("score double, hits array<struct<start:int,end:int,edits:int,quoted:boolean>>")
     def score(texts: pd.Series) -> pd.DataFrame:
         m = shared.value
         scores, spans = [], []
         for run in text_runs((t and t.lower() for t in texts), BLOCK_CHARS):
-            found = list(hits(run, m.automaton))
+            found = list(hits(run, m.automata))
             scores.append(1 / (1 + np.exp(-np.clip(features(iter(found), len(run), m.harmless) @ m.weights, -30, 30))))
             own: list[list[dict]] = [[] for _ in run]
             for k, word, start, end, edits, quoted in found:

@@ -110,6 +110,17 @@ def test_toxicity_on_held_out_texts(spark):
     assert toxicity.fit(docs, labels.limit(0)).lexicon == []
 
 
+def test_all_telling_terms_are_learned(spark):
+    """Made-up texts: each of 450 terms stands in 25 of the toxic ones."""
+    pick = random.Random(6)
+    made = sorted({"".join(pick.choice("bcdfghj") + pick.choice("aeiou") for _ in range(5)) for _ in range(450)})
+    rows = [(k, " ".join(made[j] for j in range(k % 20, len(made), 20)), 1) for k in range(500)] + [(1000 + k, prose(k, 20), 0) for k in range(500)]
+    lexicon = toxicity.learn_lexicon(table(spark, rows, "doc_id long, text string, label int"), 500, 500)
+    text = " ".join(made)
+    found = {text[start:end] for _, start, end, edits in zip(*toxicity.find(toxicity.build_all(lexicon), [text]), strict=True) if not edits}
+    assert found == set(made)
+
+
 def test_language_mixture(spark):
     one, two = "the quick brown fox jumps over lazy dogs and runs away ", "der schnelle braune fuchs springt und läuft dann weiter "
     model = language.fit(table(spark, [(1, one * 9, "en"), (2, two * 9, "de"), (3, "x", None)], "doc_id long, text string, lang string"))
