@@ -21,6 +21,8 @@ SEQ_CHUNK = 1 << 16
 
 
 ROWS_PER_RANGE = 4_000_000
+#: So many rows are numbered in one task.
+ONE_RANGE = 200_000
 
 
 def _partitions(df: DataFrame, rows: int) -> int:
@@ -30,7 +32,7 @@ def _partitions(df: DataFrame, rows: int) -> int:
 
 
 def ordinal(
-    df: DataFrame, order: Sequence[str | Column], name: str, start: Column | int = 0
+    df: DataFrame, order: Sequence[str | Column], name: str, start: Column | int = 0, one_range: int = ONE_RANGE
 ) -> DataFrame:
     """Add ``name`` = start + 1-based position of the row in ``order``.
 
@@ -41,12 +43,16 @@ def ordinal(
     how the ranges fall, only on the order.
     """
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    start_col = start if isinstance(start, Column) else F.lit(start)
+    rows = df.count()
+    if rows <= one_range:
+        return df.withColumn(name, (start_col + F.row_number().over(Window.orderBy(*cols))).cast("long"))
     # Range bounds come from a sample whose outcome depends on row order, so
     # the range of each row is fixed once (checkpointed) and both the range
     # sizes and the local numbering read that same assignment.
     ensure_checkpoint_dir(df.sparkSession)
     ranged = (
-        df.repartitionByRange(_partitions(df, df.count()), *cols)
+        df.repartitionByRange(_partitions(df, rows), *cols)
         .withColumn("_rp", F.spark_partition_id())
         .checkpoint()
     )
@@ -54,7 +60,6 @@ def ordinal(
     before = Window.orderBy("_rp").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_rp", F.coalesce(F.sum("_rc").over(before), F.lit(0)).alias("_ro"))
     local = F.row_number().over(Window.partitionBy("_rp").orderBy(*cols))
-    start_col = start if isinstance(start, Column) else F.lit(start)
     return (
         ranged.withColumn("_ri", local)
         .join(F.broadcast(offsets), "_rp")

@@ -9,17 +9,22 @@ Order is a ``seq`` column: a dense position in (ts, request_id) for batches
 
 Rent admission meets two limits at once (one open rental per copy, at most
 ``max_open`` per customer), and a request refused for one limit must not use
-up the other. ``admit_rentals`` therefore decides in rounds; each round
-accepts every request whose outcome no undecided earlier request can change
-and refuses every request that is already certain to fail. The earliest
-undecided request is always decided, so the rounds end; they never stop with
-requests undecided.
+up the other. ``admit_rentals`` therefore decides many requests in rounds: each
+round accepts every request whose outcome no undecided earlier request can
+change and refuses every request that is already certain to fail. Requests that
+wait for each other in a long chain would take a round each. So what is left of
+a batch, or its earliest part if rounds decide few, is decided one by one in a
+single task of limited size. Every step decides the earliest undecided request,
+so the steps end with none undecided.
 """
 
 from __future__ import annotations
 
 import logging
+from collections import Counter
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,6 +48,9 @@ from rentflow.session import ensure_checkpoint_dir
 
 log = logging.getLogger(__name__)
 
+#: How many requests one task decides one by one.
+ONE_TASK = 200_000
+
 KINDS = ("rent", "return", "pay")
 REQUIRED_FIELDS = {
     "rent": ("customer_id", "inventory_id", "staff_id"),
@@ -262,6 +270,45 @@ def _accepted_before(
     return rows.join(gained, "request_id")
 
 
+def _certain(pending: DataFrame, max_open: int) -> DataFrame:
+    """Those of ``pending`` that are accepted whatever becomes of earlier undecided requests."""
+    first_on_copy = pending.groupBy("inventory_id").agg(F.min("seq").alias("_first"))
+    by_customer = Window.partitionBy("customer_id").orderBy("seq")
+    return (
+        pending.withColumn("_rank", F.row_number().over(by_customer))
+        .filter(F.col("_rank") <= max_open)
+        .join(first_on_copy, "inventory_id")
+        .filter(
+            (F.col("seq") == F.col("_first"))
+            & (F.col("base_open") + F.col("_acc") + F.col("_rank") - 1 < max_open)
+        )
+        .select("request_id", "seq", "customer_id", "inventory_id")
+    )
+
+
+def _in_order(pending: DataFrame, max_open: int) -> DataFrame:
+    """Those of ``pending`` that are accepted, decided one by one by seq in a single task."""
+
+    def decide(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        taken: set[int] = set()
+        gained: Counter[int] = Counter()
+        for frame in frames:
+            accepted = []
+            for customer, copy, held in zip(
+                frame["customer_id"].tolist(), frame["inventory_id"].tolist(),
+                (frame["base_open"] + frame["_acc"]).tolist(), strict=True,
+            ):
+                free = copy not in taken and held + gained[customer] < max_open
+                accepted.append(free)
+                if free:
+                    taken.add(copy)
+                    gained[customer] += 1
+            yield frame.loc[accepted, ["request_id", "seq", "customer_id", "inventory_id"]]
+
+    return pending.coalesce(1).sortWithinPartitions("seq").mapInPandas(
+        decide, "request_id long, seq long, customer_id long, inventory_id long")
+
+
 def admit_rentals(
     rents: DataFrame,
     current: DataFrame,
@@ -271,6 +318,7 @@ def admit_rentals(
     start_id: F.Column | int,
     returned: DataFrame | None = None,
     max_open: int = MAX_OPEN_RENTALS,
+    one_task: int = ONE_TASK,
 ) -> DataFrame:
     """Decide rent requests (with ``seq``) against current rentals.
 
@@ -316,34 +364,31 @@ def admit_rentals(
     # customer are accepted. A round accepts at most max_open requests per
     # customer (only the first max_open pending ones are candidates), so the
     # update after each round is a join against a short per-customer array.
-    rounds = 0
+    before = None
     while True:
         pending = pending.checkpoint()
-        if pending.isEmpty():
+        left = pending.count()
+        log.info("%d rent requests undecided", left)
+        if left == 0:
             break
-        rounds += 1
-        log.info("admission round %d", rounds)
-        first_on_copy = pending.groupBy("inventory_id").agg(F.min("seq").alias("_first"))
-        by_customer = Window.partitionBy("customer_id").orderBy("seq")
-        newly = (
-            pending.withColumn("_rank", F.row_number().over(by_customer))
-            .filter(F.col("_rank") <= max_open)
-            .join(first_on_copy, "inventory_id")
-            .filter(
-                (F.col("seq") == F.col("_first"))
-                & (F.col("base_open") + F.col("_acc") + F.col("_rank") - 1 < max_open)
-            )
-            .select("request_id", "seq", "customer_id", "inventory_id")
-            .checkpoint()
-        )
+        if left <= one_task:
+            accepted = accepted.unionByName(_in_order(pending, max_open).checkpoint())
+            break
+        if before is not None and 10 * left > 9 * before:
+            first = pending.orderBy("seq").limit(one_task).checkpoint()
+            newly = _in_order(first, max_open).checkpoint()
+            pending = pending.join(first.select("request_id"), "request_id", "left_anti")
+            before = None
+        else:
+            newly = _certain(pending, max_open).checkpoint()
+            pending = pending.join(newly.select("request_id"), "request_id", "left_anti")
+            before = left
         accepted = accepted.unionByName(newly)
-        rest = pending.join(newly.select("request_id"), "request_id", "left_anti").join(
-            newly.select("inventory_id"), "inventory_id", "left_anti"
-        )
         gained = newly.groupBy("customer_id").agg(F.collect_list("seq").alias("_new"))
         earlier = F.coalesce(F.size(F.filter(F.col("_new"), lambda x: x < F.col("seq"))), F.lit(0))
         pending = (
-            rest.join(gained, "customer_id", "left")
+            pending.join(newly.select("inventory_id"), "inventory_id", "left_anti")
+            .join(gained, "customer_id", "left")
             .withColumn("_acc", (F.col("_acc") + earlier).cast("long"))
             .drop("_new")
             .filter(F.col("base_open") + F.col("_acc") < max_open)

@@ -6,6 +6,8 @@ needs with the declared schemas and returns the result as a lazy DataFrame.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rentflow.operators import billing, reports, stock, text, views
@@ -15,9 +17,9 @@ from rentflow.sources.tables import scan_table
 
 
 class Tables:
-    """Lazy access to the tables of one folder; the rental log is reduced once."""
+    """Lazy access to the tables of a folder, or of several, newest first; the rental log is reduced once."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str | Sequence[str]):
         use_utc(spark)
         self.spark = spark
         self.folder = folder

@@ -2,8 +2,8 @@
 
 Each job reads the request feed and the tables of a folder, decides the batch
 and writes its effects to a fresh run folder under the shared checkpoint
-folder: appended rental images and payments, audit rows, and the outcomes it
-returns. Source tables are never written.
+folder: the updated rental table, where reports can read it, new payments, audit
+rows, and the outcomes it returns. Source tables are never written.
 """
 
 from __future__ import annotations
@@ -23,7 +23,6 @@ from rentflow.operators.requests import (
     new_payment_rows,
     new_rental_rows,
     requests_of_kind,
-    returned_images,
     stamp_last_update as stamp_rule,
     validate_requests,
     with_batch_seq,
@@ -31,7 +30,7 @@ from rentflow.operators.requests import (
 from rentflow.plans.catalog import Tables
 from rentflow.schema import CREATED, RENTAL_COLUMNS, SCHEMAS
 from rentflow.session import ensure_checkpoint_dir, run_dir
-from rentflow.sources.sinks import write_payments_by_month
+from rentflow.sources.sinks import publish_tables, write_payments_by_month
 
 
 def _max_id(df: DataFrame, col: str) -> F.Column:
@@ -64,11 +63,10 @@ def decide_rentals(spark: SparkSession, folder: str) -> tuple[Tables, DataFrame]
 
 
 def apply_rental_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """Admit the rent requests; append created rentals and their INSERT audit rows."""
+    """Admit the rent requests; publish the rental table with the created rentals, and write their INSERT audit rows."""
     t, decided = decide_rentals(spark, folder)
     out = run_dir(spark, "apply_rental_requests")
-    created = new_rental_rows(decided)
-    created.write.parquet(f"{out}/rental_appended")
+    publish_tables({"rental": t.current.unionByName(new_rental_rows(decided))}, f"{out}/tables")
     inserts = decided.filter(F.col("status") == CREATED).select(
         "seq", "ts", F.lit("INSERT").alias("operation"),
         F.lit(None).cast(SCHEMAS["rental"]).alias("old"),
@@ -98,10 +96,10 @@ def decide_returns(spark: SparkSession, folder: str) -> tuple[Tables, DataFrame,
 
 
 def apply_return_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply the return requests; append returned images and their UPDATE audit rows."""
-    _, outcomes, returned = decide_returns(spark, folder)
+    """Apply the return requests; publish the updated rental table, and write its UPDATE audit rows."""
+    t, outcomes, returned = decide_returns(spark, folder)
     out = run_dir(spark, "apply_return_requests")
-    returned_images(returned).write.parquet(f"{out}/rental_appended")
+    publish_tables({"rental": stamp_rule(t.current, returned)}, f"{out}/tables")
     updates = returned.select(
         "seq", "ts", F.lit("UPDATE").alias("operation"), "old",
         F.struct(

@@ -15,23 +15,27 @@ from rentflow.plans.catalog import Tables
 from rentflow.schema import SCHEMAS
 from rentflow.session import ensure_checkpoint_dir, run_dir, use_utc
 from rentflow.sources import sinks
+from rentflow.sources.tables import scan_table
 from rentflow.streaming import payments as pay_stream
 from rentflow.streaming import rentals as image_stream
-from rentflow.streaming.requests import OUTCOME_SCHEMA, RequestState, start_request_stream
-from rentflow.streaming.state import read_before, stream_table
+from rentflow.streaming.requests import OUTCOME_SCHEMA, RequestState, start_request_stream, tables_after
+from rentflow.streaming.state import deliver_in_order, ordered_files, read_batches, read_before, stream_table
 
 
-def run_request_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> str:
-    """Apply the request feed of ``folder``; returns the state folder."""
+def request_state(spark: SparkSession, folder: str) -> RequestState:
+    """State of a new request stream over the tables of ``folder``."""
     ensure_checkpoint_dir(spark)
     t = Tables(spark, folder)
-    root = run_dir(spark, "request_stream")
     base = {n: getattr(t, n) for n in ("rental", "payment", "inventory", "renter", "staff")}
-    state = RequestState(spark, root, base)
+    return RequestState(spark, run_dir(spark, "request_stream"), base)
+
+
+def run_request_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> RequestState:
+    """Apply the request feed of ``folder``; returns the stream's state."""
+    state = request_state(spark, folder)
     feed = stream_table(spark, folder, "rental_request", SCHEMAS["rental_request"], max_files)
-    query = start_request_stream(feed, state, f"{root}/_checkpoint")
-    query.awaitTermination()
-    return root
+    start_request_stream(feed, state, f"{state.root}/_checkpoint").awaitTermination()
+    return state
 
 
 def request_outcomes(spark: SparkSession, root: str) -> DataFrame:
@@ -39,19 +43,43 @@ def request_outcomes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_rental_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """Outcome of every request of the feed: kind, status, new rental or payment id."""
-    return request_outcomes(spark, run_request_stream(spark, folder))
+    """Outcome of every request of the feed; publishes the rental and payment tables as they stand afterwards."""
+    state = run_request_stream(spark, folder)
+    sinks.publish_tables(tables_after(state), f"{state.root}/tables")
+    return request_outcomes(spark, state.root)
+
+
+def rentals_after_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The rental table once every request of the feed is applied, read back from where it is published.
+
+    Reports over the new state take the published folder before the one that
+    holds all other tables: ``catalog.available_inventory(spark, [published, folder])``.
+    """
+    state = run_request_stream(spark, folder)
+    published = sinks.publish_tables(tables_after(state), f"{state.root}/tables")
+    return scan_table(spark, published, "rental")
+
+
+def rental_request_batches(spark: SparkSession, folder: str, files: int = 10) -> DataFrame:
+    """The feed delivered as several files in arrival order, one per batch: each request's file, kind and status."""
+    state = request_state(spark, folder)
+    feed = f"{state.root}/feed"
+    deliver_in_order(scan_table(spark, folder, "rental_request"), ["request_id"], files, feed)
+    requests = ordered_files(spark, feed, SCHEMAS["rental_request"])
+    start_request_stream(requests, state, f"{state.root}/_checkpoint").awaitTermination()
+    batches = read_batches(spark, state.root, "outcome", OUTCOME_SCHEMA)
+    return batches.select("request_id", (F.col("batch") + 1).cast("int").alias("batch_no"), "kind", "status")
 
 
 def stream_rental_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Audit rows of every rental change the request feed made."""
-    root = run_request_stream(spark, folder)
+    root = run_request_stream(spark, folder).root
     return read_before(spark, root, "audit", AUDIT_SCHEMA)
 
 
 def request_outcome_summary(spark: SparkSession, folder: str) -> DataFrame:
     """How the request feed ended: requests per kind (as sent) and outcome."""
-    outcomes = request_outcomes(spark, run_request_stream(spark, folder))
+    outcomes = request_outcomes(spark, run_request_stream(spark, folder).root)
     return outcomes.groupBy("kind", "status").agg(F.count(F.lit(1)).alias("requests"))
 
 

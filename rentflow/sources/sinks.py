@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from rentflow.functions.expressions import month_label, utc_moment
 from rentflow.operators.rentals import unique_payments
 from rentflow.schema import PAYMENT_COLUMNS, SCHEMAS
+from rentflow.sources.tables import exists, file_system, table_path
 
 PARTITION = "payment_month"
 
@@ -90,6 +91,21 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).parquet(path)
 
 
+def _new_version(path: str) -> str:
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{path}/version={stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def _newest_version(spark: SparkSession, path: str, mark: str) -> str:
+    """The newest version below ``path`` that holds the file ``mark``, which is written last."""
+    fs, base = file_system(spark, path)
+    names = sorted((s.getPath().getName() for s in fs.listStatus(base)), reverse=True) if fs.exists(base) else []
+    for name in names:
+        if name.startswith("version=") and exists(spark, f"{path}/{name}/{mark}"):
+            return f"{path}/{name}"
+    raise FileNotFoundError(f"nothing has been stored in {path} yet")
+
+
 def refresh_snapshot(df: DataFrame, path: str) -> str:
     """Store the current rows of ``df`` as the newest version of a snapshot.
 
@@ -97,28 +113,34 @@ def refresh_snapshot(df: DataFrame, path: str) -> str:
     only the newest complete one, so a refresh replaces the snapshot whole
     without deleting earlier versions.
     """
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    version = f"{path}/version={stamp}-{uuid.uuid4().hex[:8]}"
+    version = _new_version(path)
     df.write.parquet(version)
     return version
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """Read the newest stored version of a snapshot; fails when it was never refreshed."""
-    jvm = spark.sparkContext._jvm
-    base = jvm.org.apache.hadoop.fs.Path(path)
-    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    versions = []
-    if fs.exists(base):
-        versions = sorted(
-            s.getPath().toString()
-            for s in fs.listStatus(base)
-            if s.getPath().getName().startswith("version=")
-            and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))
-        )
-    if not versions:
-        raise FileNotFoundError(f"snapshot {path} has never been refreshed")
-    return spark.read.parquet(versions[-1])
+    return spark.read.parquet(_newest_version(spark, path, "_SUCCESS"))
+
+
+def publish_tables(tables: dict[str, DataFrame], path: str) -> str:
+    """Store new states of tables together, as the newest version below ``path``; returns its folder.
+
+    The folder holds ``<name>.parquet`` for each table. It counts once all are
+    written, so readers never see one table from before a change and one from after it.
+    """
+    version = _new_version(path)
+    for name, df in tables.items():
+        df.write.parquet(table_path(version, name))
+    spark = next(iter(tables.values())).sparkSession
+    fs, mark = file_system(spark, f"{version}/_PUBLISHED")
+    fs.create(mark).close()
+    return version
+
+
+def published_tables(spark: SparkSession, path: str) -> str:
+    """The folder of the newest tables below ``path``, to be read before the tables they replace."""
+    return _newest_version(spark, path, "_PUBLISHED")
 
 
 WRITE_PAYMENTS_BY_MONTH_SQL = """

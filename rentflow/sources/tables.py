@@ -1,13 +1,16 @@
 """Typed scans of the rental tables.
 
 A table lives at ``<folder>/<name>.parquet`` (a file or a folder of files).
+Where a job takes a folder, a list of folders does too, newest first: each table
+is read from the first one that holds it. So reports read the tables that a
+request job has published, and the rest from where they always were.
 Reads always apply the declared schema, so a drifted file fails fast instead
 of silently changing column types.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,8 +21,21 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def scan_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one table with its declared schema."""
+def file_system(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as it names it."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, found = file_system(spark, path)
+    return bool(fs.exists(found))
+
+
+def scan_table(spark: SparkSession, folder: str | Sequence[str], name: str) -> DataFrame:
+    """Read one table with its declared schema, from the first folder that holds it."""
+    if not isinstance(folder, str):
+        folder = next((f for f in folder if exists(spark, table_path(f, name))), folder[-1])
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])

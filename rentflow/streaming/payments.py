@@ -19,7 +19,7 @@ from rentflow.sources.sinks import (
     with_payment_month,
     write_payments_by_month,
 )
-from rentflow.streaming.state import exists
+from rentflow.sources.tables import exists
 
 
 def append_payment_batch(spark: SparkSession, target: str, batch: DataFrame) -> None:

@@ -8,10 +8,13 @@ batch. A return of a rental created earlier in the same batch splits the
 batch there (see ``apply_request_batch``). A request_id delivered again is applied once. Late requests (earlier
 ts than already applied ones) are applied on arrival.
 
-State is append-only and batch-addressed (see ``state``): new rental images,
-new payments, audit rows and outcomes each go to ``<root>/<name>/batch=<id>``.
-The current rental table is the latest image per rental_id over the starting
-table and every earlier batch.
+State is append-only and batch-addressed (see ``state``): changed rental
+images, new payments, audit rows and outcomes each go to
+``<root>/<name>/batch=<id>``. Rentals are kept by rental, and open ones by copy
+and by customer as well, each in buckets of its key (see ``keyed``): a batch
+reads the buckets of the rentals, copies and customers it names, not the history.
+
+``tables_after`` gives the whole rental and payment tables as the stream left them.
 """
 
 from __future__ import annotations
@@ -25,7 +28,7 @@ from pyspark.sql import types as T
 from rentflow.functions.expressions import JSON_OPTIONS
 from rentflow.operators.changes import AUDIT_SCHEMA
 from rentflow.operators.ordering import ordinal
-from rentflow.operators.rentals import current_rentals
+from rentflow.operators.rentals import current_rentals, unique_payments
 from rentflow.operators.requests import (
     admit_rentals,
     apply_payments,
@@ -35,7 +38,8 @@ from rentflow.operators.requests import (
     returned_images,
 )
 from rentflow.schema import CREATED, INVALID_KIND, RENTAL_COLUMNS, SCHEMAS
-from rentflow.streaming.state import read_batch, read_before, write_batch
+from rentflow.streaming.keyed import BUCKETS, FULL_EVERY, KeyedImages
+from rentflow.streaming.state import latest_batch, read_batch, read_before, write_batch
 
 ID_SCHEMA = T.StructType(
     [
@@ -59,24 +63,43 @@ OUTCOME_SCHEMA = T.StructType(
 class RequestState:
     """Starting tables plus everything earlier batches appended."""
 
-    def __init__(self, spark: SparkSession, root: str, base: dict[str, DataFrame]):
+    def __init__(
+        self, spark: SparkSession, root: str, base: dict[str, DataFrame], buckets: int = BUCKETS,
+        full_every: int = FULL_EVERY,
+    ):
         self.spark = spark
         self.root = root
         self.base = base
+        self.by_rental, self.by_copy, self.by_customer = self.images = [
+            KeyedImages(spark, root, key, key != "rental_id", buckets, full_every)
+            for key in ("rental_id", "inventory_id", "customer_id")
+        ]
 
-    def rentals(self, batch_id: int | None) -> DataFrame:
-        log = read_before(self.spark, self.root, "rental", SCHEMAS["rental"], batch_id)
-        return self.base["rental"].select(*RENTAL_COLUMNS).unionByName(log)
+    def begin(self, batch_id: int) -> None:
+        """Bring the rentals into buckets before the first batch."""
+        current = current_rentals(self.base["rental"])
+        for images in self.images:
+            images.begin(current, batch_id)
 
-    def payments(self, batch_id: int | None) -> DataFrame:
-        log = read_before(self.spark, self.root, "payment", SCHEMAS["payment"], batch_id)
-        return self.base["payment"].select(*log.columns).unionByName(log)
+    def touched(self, req: DataFrame, batch_id: int) -> DataFrame:
+        """Current images of the rentals a batch can see or change.
 
-    def outcomes(self, batch_id: int | None) -> DataFrame:
-        return read_before(self.spark, self.root, "outcome", OUTCOME_SCHEMA, batch_id)
+        Those are the rentals its returns and payments name, and the open ones
+        on a copy it asks to rent or of a customer who asks.
+        """
+        rents = req.filter(F.col("kind") == "rent")
+        found = self.by_rental.find(req.filter(F.col("kind").isin("return", "pay")), batch_id)
+        found = found.unionByName(self.by_copy.find(rents, batch_id)).unionByName(self.by_customer.find(rents, batch_id))
+        return found.dropDuplicates(["rental_id"])
 
-    def audit(self, batch_id: int | None) -> DataFrame:
-        return read_before(self.spark, self.root, "audit", AUDIT_SCHEMA, batch_id)
+    def applied(self, req: DataFrame, batch_id: int) -> DataFrame:
+        """The request ids of ``req`` that earlier batches have applied.
+
+        Outcomes are stored as requests arrive, so the range of ids skips nearly all of them.
+        """
+        low, high = req.agg(F.min("request_id"), F.max("request_id")).first()
+        earlier = read_before(self.spark, self.root, "outcome", OUTCOME_SCHEMA, batch_id)
+        return earlier.filter(F.col("request_id").between(low, high)).join(req, "request_id", "left_semi").select("request_id")
 
     def high_water(self, batch_id: int) -> tuple[int, int, int]:
         """Largest rental, payment and audit ids before this batch.
@@ -84,39 +107,42 @@ class RequestState:
         Each batch records its own; only the first batch scans the starting
         tables, so later batches never rescan the growing state for a maximum.
         """
-        ids = read_before(self.spark, self.root, "ids", ID_SCHEMA, batch_id)
-        row = ids.agg(F.max("rental_id"), F.max("payment_id"), F.max("log_id")).first()
-        if row[0] is not None:
+        last = latest_batch(self.spark, self.root, "ids", batch_id)
+        if last is not None:
+            row = read_before(self.spark, self.root, "ids", ID_SCHEMA, last + 1, after=last - 1).first()
             return int(row[0]), int(row[1]), int(row[2])
         rental = self.base["rental"].agg(F.max("rental_id")).first()[0]
         payment = self.base["payment"].agg(F.max("payment_id")).first()[0]
         return int(rental or 0), int(payment or 0), 0
 
 
+def tables_after(state: RequestState) -> dict[str, DataFrame]:
+    """The whole rental and payment tables after every batch.
+
+    One row per rental and per payment. Rentals that no request changed keep all their values.
+    """
+    last = latest_batch(state.spark, state.root, "outcome")
+    payments = unique_payments(state.base["payment"])
+    if last is None:
+        return {"rental": current_rentals(state.base["rental"]), "payment": payments}
+    new = read_before(state.spark, state.root, "payment", SCHEMAS["payment"])
+    return {"rental": state.by_rental.current(state.by_rental.stored(last + 1)), "payment": payments.unionByName(new)}
+
+
 def _next_ids(top: int, new: DataFrame, col: str) -> int:
     value = new.agg(F.max(col)).first()[0]
     return max(top, int(value or 0))
 
 
-def touched_current(rentals: DataFrame, req: DataFrame) -> DataFrame:
-    """Current images of the rentals a batch can see or change.
+def with_changes(current: DataFrame, changed: DataFrame) -> DataFrame:
+    """``current`` with the changed rentals in place of their earlier images."""
+    return current.join(changed.select("rental_id"), "rental_id", "left_anti").unionByName(changed)
 
-    Those are the rentals its returns and payments name, every rental on a
-    copy it asks to rent, and every rental of a customer who asks to rent.
-    They are found with semi joins against the batch's small key sets, so only
-    their images are shuffled and reduced, not the whole rental history.
-    """
-    named = req.filter(F.col("kind").isin("return", "pay")).select("rental_id").distinct()
-    rents = req.filter(F.col("kind") == "rent")
-    copies = rents.select("inventory_id").distinct()
-    customers = rents.select("customer_id").distinct()
-    ids = (
-        rentals.join(named, "rental_id", "left_semi").select("rental_id")
-        .unionByName(rentals.join(copies, "inventory_id", "left_semi").select("rental_id"))
-        .unionByName(rentals.join(customers, "customer_id", "left_semi").select("rental_id"))
-        .distinct()
-    )
-    return current_rentals(rentals.join(ids, "rental_id", "left_semi"))
+
+def changed_images(created: DataFrame, returned: DataFrame) -> DataFrame:
+    """The last image of every rental that was created or returned; one may be both."""
+    back = returned_images(returned)
+    return with_changes(new_rental_rows(created), back)
 
 
 class _Segment:
@@ -180,17 +206,15 @@ def apply_request_batch(
     they stand there. Batches without such returns are decided in one pass.
     """
     spark = state.spark
-    fresh = batch.dropDuplicates(["request_id"])
-    applied = state.outcomes(batch_id).select("request_id").join(
-        fresh.select("request_id"), "request_id", "left_semi"
-    )
+    state.begin(batch_id)
+    fresh = batch.dropDuplicates(["request_id"]).checkpoint()
     req = (
-        fresh.join(applied, "request_id", "left_anti")
+        fresh.join(state.applied(fresh, batch_id), "request_id", "left_anti")
         .withColumn("seq", F.col("request_id"))
         .checkpoint()
     )
     top_rental, top_payment, top_log = state.high_water(batch_id)
-    current = touched_current(state.rentals(batch_id), req).checkpoint()
+    current = state.touched(req, batch_id).checkpoint()
 
     segments: list[_Segment] = []
     remaining = req
@@ -202,8 +226,7 @@ def apply_request_batch(
             break
         done = seg.before(cut)
         segments.append(done)
-        changed = new_rental_rows(done.rents).unionByName(returned_images(done.returned))
-        current = current_rentals(current.unionByName(changed)).checkpoint()
+        current = with_changes(current, changed_images(done.rents, done.returned)).checkpoint()
         top_rental = _next_ids(top_rental, done.rents, "rental_id")
         top_payment = _next_ids(top_payment, done.pays, "payment_id")
         remaining = remaining.filter(F.col("seq") >= cut).checkpoint()
@@ -233,8 +256,9 @@ def apply_request_batch(
         ]
     ).join(kinds, "request_id").select(*[f.name for f in OUTCOME_SCHEMA.fields])
 
-    new_rentals = new_rental_rows(rent_outcomes)
-    write_batch(new_rentals.unionByName(returned_images(returned)), state.root, "rental", batch_id)
+    changed = changed_images(rent_outcomes, returned).checkpoint()
+    for images in state.images:
+        images.add(changed, batch_id)
     write_batch(new_payment_rows(pay_outcomes), state.root, "payment", batch_id)
     audit = _audit_rows(created, returned, top_log, user_name)
     audit_path = write_batch(audit, state.root, "audit", batch_id)

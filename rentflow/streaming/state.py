@@ -13,24 +13,15 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rentflow.sources.tables import table_path
-
-
-def _fs_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs_path(spark, path)
-    return bool(fs.exists(p))
+from rentflow.operators.ordering import ordinal
+from rentflow.sources.tables import file_system, table_path
 
 
 def is_dir(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs_path(spark, path)
+    fs, p = file_system(spark, path)
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
@@ -38,10 +29,10 @@ def batch_path(root: str, name: str, batch_id: int) -> str:
     return f"{root}/{name}/batch={batch_id}"
 
 
-def write_batch(df: DataFrame, root: str, name: str, batch_id: int) -> str:
-    """Write one attempt of a batch's rows; returns its folder."""
+def write_batch(df: DataFrame, root: str, name: str, batch_id: int, by: list[str] | None = None) -> str:
+    """Write one attempt of a batch's rows, with ``by`` in folders of these columns; returns its folder."""
     path = f"{batch_path(root, name, batch_id)}/attempt={uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=by)
     return path
 
 
@@ -53,7 +44,7 @@ def complete_attempts(
 
     With ``after``, only batches with a greater id are listed.
     """
-    fs, base = _fs_path(spark, f"{root}/{name}")
+    fs, base = file_system(spark, f"{root}/{name}")
     if not fs.exists(base):
         return []
     jvm = spark.sparkContext._jvm
@@ -80,9 +71,13 @@ def complete_attempts(
 
 def latest_batch(spark: SparkSession, root: str, name: str, batch_id: int | None = None) -> int | None:
     """Id of the newest batch before ``batch_id`` with a complete attempt, or None."""
-    paths = complete_attempts(spark, root, name, batch_id)
-    ids = [int(p.rsplit("/batch=", 1)[1].split("/", 1)[0]) for p in paths]
-    return max(ids) if ids else None
+    fs, base = file_system(spark, f"{root}/{name}")
+    if not fs.exists(base):
+        return None
+    labels = [status.getPath().getName() for status in fs.listStatus(base)]
+    ids = sorted((int(n.removeprefix("batch=")) for n in labels if n.startswith("batch=")), reverse=True)
+    older = (i for i in ids if batch_id is None or i < batch_id)
+    return next((i for i in older if complete_attempts(spark, root, name, i + 1, after=i - 1)), None)
 
 
 def read_before(
@@ -99,6 +94,15 @@ def read_before(
     return spark.read.schema(schema).parquet(*paths)
 
 
+def read_batches(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
+    """Rows of all batches, with the id of the batch that wrote them as ``batch``."""
+    with_batch = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
+    paths = complete_attempts(spark, root, name)
+    if not paths:
+        return spark.createDataFrame([], with_batch)
+    return spark.read.schema(with_batch).option("basePath", f"{root}/{name}").parquet(*paths).select(*with_batch.names)
+
+
 def read_batch(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
@@ -114,3 +118,23 @@ def stream_table(
     if is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", path.rsplit("/", 1)[1]).parquet(folder)
+
+
+def deliver_in_order(rows: DataFrame, order: list[str], files: int, feed: str) -> None:
+    """Write ``rows`` to the folder ``feed`` as ``files`` consecutive files, longer ones first.
+
+    Their sizes differ by one row at most. The files are written one after another, as a
+    file stream takes files by the time of their writing.
+    """
+    numbered = ordinal(rows, order, "_at").checkpoint()
+    short, longer = divmod(numbered.count(), files)
+    end = 0
+    for number in range(files):
+        start, end = end, end + short + (number < longer)
+        part = numbered.filter((F.col("_at") > start) & (F.col("_at") <= end))
+        part.drop("_at").coalesce(1).write.parquet(f"{feed}/part={number:06d}")
+
+
+def ordered_files(spark: SparkSession, feed: str, schema: T.StructType) -> DataFrame:
+    """The files of ``deliver_in_order`` as a stream, one per batch."""
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").option("recursiveFileLookup", "true").parquet(feed)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import bisect
 import datetime as dt
 import os
 
@@ -10,16 +11,18 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from rentflow.operators import changes
+from rentflow.operators import changes, reports
 from rentflow.operators.rentals import current_rentals
-from rentflow.operators.requests import admit_rentals, requests_of_kind, with_batch_seq
+from rentflow.operators.requests import ONE_TASK, admit_rentals, requests_of_kind, with_batch_seq
+from rentflow.plans import catalog, streams
 from rentflow.plans import requests as request_jobs
-from rentflow.plans import streams
 from rentflow.schema import RENTAL_COLUMNS, SCHEMAS
-from rentflow.sources.tables import load_tables
-from rentflow.streaming.requests import OUTCOME_SCHEMA, RequestState, start_request_stream
+from rentflow.sources.tables import load_tables, scan_table
+from rentflow.streaming.keyed import KeyedImages
+from rentflow.streaming.requests import OUTCOME_SCHEMA, RequestState, start_request_stream, tables_after
 from rentflow.streaming.state import read_before
 from tests.conftest import data_dir
+from tests.oracle import assert_same, duck
 from tests.request_model import Model, load_model, run_rent_batch_model, run_stream_model
 
 
@@ -94,22 +97,85 @@ def test_stream_survives_restart_and_replayed_delivery(spark, tmp_path):
 
 def test_stream_audit_replays_to_final_rentals(spark):
     folder = data_dir("sf0.01")
-    root = streams.run_request_stream(spark, folder)
+    state = streams.run_request_stream(spark, folder)
     base = current_rentals(spark.read.schema(SCHEMAS["rental"]).parquet(f"{folder}/rental.parquet"))
-    audit = read_before(spark, root, "audit", changes.AUDIT_SCHEMA)
+    audit = read_before(spark, state.root, "audit", changes.AUDIT_SCHEMA)
     replayed = changes.replay_audit(base, audit, "rental_id", "rental")
-    log = read_before(spark, root, "rental", SCHEMAS["rental"])
-    final = current_rentals(base.unionByName(log))
+    final = tables_after(state)["rental"]
     assert sorted(replayed.collect()) == sorted(final.select(*RENTAL_COLUMNS).collect())
     ids = [r.log_id for r in audit.collect()]
     assert len(ids) == len(set(ids))
     assert audit.filter(F.col("operation") == "INSERT").filter(F.col("old_data").isNotNull()).count() == 0
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_published_rentals_hold_every_request_and_reports_read_them(spark, scale):
+    folder = data_dir(scale)
+    after = streams.rentals_after_requests(spark, folder)
+    model, reqs = load_model(folder)
+    before = {r.rental_id: tuple(r) for r in current_rentals(scan_table(spark, folder, "rental")).collect()}
+    want = run_stream_model(model, reqs)
+    sent = {r[0]: r for r in reqs}
+    rows = dict(before)
+    for request_id, (kind, status, rental_id, _) in sorted(want.items()):
+        _, ts, _, customer, copy, staff, *_ = sent[request_id]
+        ts = ts.replace(tzinfo=None)
+        if kind == "rent" and status == "CREATED":
+            rows[rental_id] = (rental_id, ts, copy, customer, None, staff, ts)
+        elif status == "RETURNED":
+            rows[rental_id] = (*rows[rental_id][:4], ts, rows[rental_id][5], ts)
+    got = after.select(*RENTAL_COLUMNS).collect()
+    assert len(got) == len(rows) > len(before)
+    assert {r.rental_id: tuple(r) for r in got} == rows
+
+    published = after.inputFiles()[0].removeprefix("file:").split("/rental.parquet")[0]
+    con = duck(folder)
+    con.sql(f"CREATE OR REPLACE VIEW rental AS SELECT * FROM read_parquet('{published}/rental.parquet/*.parquet')")
+    assert assert_same(catalog.available_inventory(spark, [published, folder]), con, reports.AVAILABLE_INVENTORY_SQL)
+
+
+@pytest.mark.parametrize("files", [1, 4])
+def test_outcomes_do_not_depend_on_the_number_of_files(spark, files):
+    folder = data_dir("odd")
+    model, reqs = load_model(folder)
+    want = run_stream_model(model, reqs)
+    got = streams.rental_request_batches(spark, folder, files).collect()
+    assert {r.request_id: (r.kind, r.status) for r in got} == {k: v[:2] for k, v in want.items()}
+    order = [r[0] for r in duck(folder).sql("SELECT request_id FROM rental_request ORDER BY 1").fetchall()]
+    short, longer = divmod(len(order), files)
+    ends = [short * (k + 1) + min(k + 1, longer) for k in range(files)]
+    first = {request_id: place for place, request_id in reversed(list(enumerate(order)))}
+    assert {r.request_id: r.batch_no for r in got} == {i: bisect.bisect_right(ends, place) + 1 for i, place in first.items()}
+
+
+def test_a_batch_reads_only_the_buckets_it_names(spark, tmp_path):
+    # Made-up rentals. All files of the buckets that the keys don't name are spoilt.
+    t0 = dt.datetime(2022, 8, 1)
+    rentals = spark.createDataFrame([(k, t0, k % 7, k, None, 1, t0) for k in range(200)], SCHEMAS["rental"])
+    images = KeyedImages(spark, str(tmp_path), "customer_id", only_open=True, buckets=8, full_every=2)
+    images.begin(rentals, 0)
+    images.add(rentals.filter("rental_id < 50").withColumn("return_date", F.lit(t0)), 0)
+    images.begin(rentals, 1)
+    # returned at a time before its last image
+    images.add(rentals.filter("rental_id = 60").withColumn("last_update", F.lit(t0 - dt.timedelta(days=2)))
+               .withColumn("return_date", F.lit(t0)), 1)
+    images.begin(rentals, 2)  # the state is written whole
+    keys = spark.createDataFrame([(3,), (60,), (61,), (None,)], "customer_id long")
+    named = {r[0] for r in keys.filter("customer_id IS NOT NULL").select(images.bucket()).collect()}
+    assert len(named) < 8
+    for path in tmp_path.rglob("bucket=*/*.parquet"):
+        if int(path.parent.name.removeprefix("bucket=")) not in named:
+            path.write_bytes(b"no table")
+            path.with_name(f".{path.name}.crc").write_bytes(b"")
+    for batch in (1, 2, 3):
+        found = {r.rental_id for r in images.find(keys, batch).collect()}
+        assert found == ({60, 61} if batch == 1 else {61})
+
+
 # ----------------------------------------------------------------------------
 # Random small batches: made-up copies, renters and requests for the test.
 
-def _admit(spark, rentals, requests, copies, renters):
+def _admit(spark, rentals, requests, copies, renters, one_task=ONE_TASK):
     t0 = dt.datetime(2022, 8, 1)
     rental_rows = [
         (i + 1, t0 - dt.timedelta(days=5), inv, cust, None, 1, t0 - dt.timedelta(days=5))
@@ -129,7 +195,7 @@ def _admit(spark, rentals, requests, copies, renters):
         [(1, "S", "T", 1, None, 1, True, "st", None, None, t0)], SCHEMAS["staff"]
     )
     rents = with_batch_seq(requests_of_kind(req, "rent"))
-    out = admit_rentals(rents, current_rentals(rental), inventory, renter, staff, len(rental_rows))
+    out = admit_rentals(rents, current_rentals(rental), inventory, renter, staff, len(rental_rows), one_task=one_task)
     got = {r.request_id: (r.status, r.rental_id) for r in out.collect()}
     model = Model(
         [(i + 1, inv, cust, None) for i, (inv, cust) in enumerate(rentals)],
@@ -148,9 +214,10 @@ def _admit(spark, rentals, requests, copies, renters):
     requests=st.lists(
         st.tuples(st.integers(0, 20), st.integers(1, 5), st.integers(1, 7)), min_size=1, max_size=25
     ),
+    one_task=st.sampled_from([0, 2, ONE_TASK]),
 )
-def test_random_batches_match_model(spark, rentals, requests):
-    got, want = _admit(spark, rentals, requests, copies=list(range(1, 7)), renters=[1, 2, 3, 4])
+def test_random_batches_match_model(spark, rentals, requests, one_task):
+    got, want = _admit(spark, rentals, requests, list(range(1, 7)), [1, 2, 3, 4], one_task)
     assert got == want
 
 
@@ -161,6 +228,16 @@ def test_cap_scenario(spark):
     assert got == want
 
 
+@pytest.mark.parametrize("one_task", [300, ONE_TASK])
+def test_long_chain_is_decided_in_few_steps(spark, one_task, caplog):
+    # Every request waits for the one before it: customers k and k + 1 both want copy k.
+    requests = [(k, 1 + (k + 1) // 2, 1 + k // 2) for k in range(1000)]
+    with caplog.at_level("INFO", "rentflow.operators.requests"):
+        got, want = _admit(spark, [], requests, list(range(1, 502)), list(range(1, 503)), one_task)
+    assert got == want
+    assert len(caplog.records) <= 10
+
+
 def test_hot_copy_scenario(spark):
     # Customers 1..100 request the free copy 1: one is created, 99 find it rented.
     reqs = [(i, c, 1) for i, c in enumerate(range(1, 101))]
