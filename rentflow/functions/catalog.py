@@ -62,10 +62,13 @@ FUNCTIONS_SQL = [
                         WHERE p.customer_id = p_customer_id AND p.payment_date <= p_as_of), 0)""",
     """CREATE OR REPLACE TEMPORARY FUNCTION rewards_report(
            p_min_purchases INT, p_min_amount DECIMAL(18,2), p_as_of DATE)
-       RETURNS TABLE (customer_id BIGINT, first_name STRING, last_name STRING, email STRING)
-       RETURN SELECT r.customer_id, r.first_name, r.last_name, r.email
+       RETURNS TABLE (customer_id BIGINT, store_id BIGINT, first_name STRING, last_name STRING, email STRING,
+                      address_id BIGINT, activebool BOOLEAN, create_date DATE, active INT, last_update TIMESTAMP)
+       RETURN SELECT r.*
               FROM renter r JOIN monthly_purchases m ON m.customer_id = r.customer_id
-              WHERE m.month = add_months(trunc(p_as_of, 'MM'), -3)
+              WHERE m.month = CASE WHEN p_min_purchases = 0 THEN raise_error('min_purchases must not be 0')
+                                   WHEN p_min_amount = 0 THEN raise_error('min_amount must not be 0')
+                                   ELSE add_months(trunc(p_as_of, 'MM'), -3) END
                 AND m.purchases > p_min_purchases AND m.amount > p_min_amount""",
 ]
 

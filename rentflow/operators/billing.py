@@ -17,8 +17,10 @@ from rentflow.operators.reports import (
     CURRENT_RENTALS_CTE,
     DUE_CTE,
     MONEY,
+    OVERDUE_OPEN_RENTALS_SQL,
     UNIQUE_PAYMENTS_CTE,
     _ts,
+    overdue_open_rentals,
 )
 
 
@@ -153,3 +155,51 @@ SELECT payment_id, payment_date,
        last_day(DATE '1970-01-01' + CAST(epoch_us(payment_date) // 86400000000 AS INTEGER)) AS last_day
 FROM pay
 """
+
+
+def reconcile_rental_payments(
+    rental_current: DataFrame, inventory: DataFrame, film: DataFrame, payment: DataFrame
+) -> DataFrame:
+    """Rentals paid short, paid over, or paid for by a customer other than theirs."""
+    charged = with_due(rental_current, inventory, film).select(
+        "rental_id", "customer_id", (F.col("rental_rate") + F.col("days_late")).cast(MONEY).alias("charged")
+    )
+    paid = unique_payments(payment).select("rental_id", F.col("customer_id").alias("_payer"), "amount")
+    # both sides lie by rental_id, so the sums need no further shuffle
+    return (
+        charged.join(paid.filter("rental_id IS NOT NULL"), "rental_id", "left")
+        .groupBy("rental_id", "customer_id", "charged")
+        .agg(
+            F.coalesce(F.sum("amount"), F.lit(0)).cast(MONEY).alias("paid"),
+            F.count_if(F.col("_payer") != F.col("customer_id")).alias("other_payer"),
+        )
+        .withColumn("difference", (F.col("paid") - F.col("charged")).cast(MONEY))
+        .filter("difference <> 0 OR other_payer > 0")
+        .select("rental_id", "customer_id", "charged", "paid", "difference", "other_payer")
+    )
+
+
+RECONCILE_RENTAL_PAYMENTS_SQL = f"""
+WITH {CURRENT_RENTALS_CTE.strip()}, {DUE_CTE.strip()}, {UNIQUE_PAYMENTS_CTE.strip()},
+c AS (SELECT rental_id, customer_id, CAST(rental_rate + CASE WHEN epoch_us(return_date) > due_us
+        THEN (epoch_us(return_date) - due_us) // 86400000000 ELSE 0 END AS DECIMAL(18,2)) AS charged FROM due),
+j AS (SELECT c.rental_id, c.customer_id, c.charged, CAST(COALESCE(SUM(p.amount), 0) AS DECIMAL(18,2)) AS paid,
+             COUNT(*) FILTER (p.customer_id <> c.customer_id) AS other_payer
+      FROM c LEFT JOIN pay p ON p.rental_id = c.rental_id GROUP BY ALL)
+SELECT rental_id, customer_id, charged, paid, paid - charged, other_payer FROM j WHERE paid <> charged OR other_payer > 0
+"""
+
+
+def customer_late_fee_exposure(
+    rental_current: DataFrame, inventory: DataFrame, film: DataFrame, as_of: str | dt.datetime = "2022-08-01 00:00:00"
+) -> DataFrame:
+    """Per customer, 1.00 for each whole day that open rentals are overdue; the balance leaves these out."""
+    return overdue_open_rentals(rental_current, inventory, film, as_of).groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("overdue_rentals"), F.sum("days_overdue").cast(MONEY).alias("late_fees")
+    )
+
+
+CUSTOMER_LATE_FEE_EXPOSURE_SQL = f"""
+SELECT customer_id, COUNT(*) AS overdue_rentals, CAST(SUM(days_overdue) AS DECIMAL(18,2)) AS late_fees
+FROM ({OVERDUE_OPEN_RENTALS_SQL}) GROUP BY customer_id
+"""

@@ -9,6 +9,7 @@ earlier snapshot rebuilds the table exactly.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql import types as T
 
 from rentflow.functions.expressions import JSON_OPTIONS, utc_moment
 from rentflow.operators.ordering import ordinal
-from rentflow.schema import DEFAULTS, SCHEMAS
+from rentflow.schema import DEFAULTS, SCHEMAS, YEAR_MAX, YEAR_MIN
 
 AUDIT_SCHEMA = T.StructType(
     [
@@ -140,12 +141,15 @@ def replay_audit(start: DataFrame, audit: DataFrame, key: str, table: str) -> Da
     return kept.unionByName(applied)
 
 
-def apply_defaults(rows: DataFrame, table: str, now: dt.datetime | Column | None = None) -> DataFrame:
+def apply_defaults(
+    rows: DataFrame, table: str, now: dt.datetime | Column | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
     """Fill the columns an insert omitted with the table's defaults.
 
     Only absent columns are filled; a column given as NULL stays NULL. Columns
     without a default come back NULL. "now" is the insert time (an argument,
-    by default the query's current time).
+    by default the query's current time). ``keep`` names columns of ``rows`` that
+    the table lacks and the result still holds.
     """
     if now is None:
         now_col = F.current_timestamp()
@@ -169,4 +173,20 @@ def apply_defaults(rows: DataFrame, table: str, now: dt.datetime | Column | None
         else:
             value = F.lit(default)
         out.append(value.cast(field.dataType).alias(field.name))
-    return rows.select(*out)
+    return rows.select(*keep, *out)
+
+
+def import_films(
+    rows: DataFrame, film: DataFrame, now: dt.datetime | Column | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """New films from a delivered list (source_id and any of the film table's other columns).
+
+    Returns (imported, refused). Columns that the list leaves out get the
+    table's defaults. Ids lie above those of ``film`` and follow source_id.
+    Films with a release year outside the allowed range are refused.
+    """
+    fits = F.col("release_year").isNull() | F.col("release_year").between(YEAR_MIN, YEAR_MAX)
+    top = film.agg(F.max("film_id")).first()[0] or 0
+    numbered = ordinal(rows.filter(fits), ["source_id"], "film_id", int(top))
+    filled = apply_defaults(numbered, "film", now, keep=["source_id"])
+    return filled, rows.filter(~fits)

@@ -631,3 +631,60 @@ CURRENT_RENTAL_SNAPSHOT_SQL = f"""
 WITH {CURRENT_RENTALS_CTE.strip()}
 SELECT * FROM cur
 """
+
+
+def staff_activity_by_month(staff: DataFrame, rental_current: DataFrame, payment: DataFrame) -> DataFrame:
+    """Rentals handled and payments taken per staff member and month, with the store they work in."""
+    handled = rental_current.groupBy("staff_id", month_label("rental_date").alias("activity_month")).agg(
+        F.count(F.lit(1)).alias("rentals")
+    )
+    taken = unique_payments(payment).groupBy("staff_id", month_label("payment_date").alias("activity_month")).agg(
+        F.count(F.lit(1)).alias("payments"), F.sum("amount").alias("amount_taken")
+    )
+    both = handled.join(taken, ["staff_id", "activity_month"], "full_outer")
+    return both.join(staff.select("staff_id", "store_id"), "staff_id").select(
+        "staff_id", "activity_month", "store_id",
+        F.coalesce("rentals", F.lit(0)).cast("long").alias("rentals"),
+        F.coalesce("payments", F.lit(0)).cast("long").alias("payments"),
+        F.coalesce("amount_taken", F.lit(0)).cast(MONEY).alias("amount_taken"),
+    )
+
+
+STAFF_ACTIVITY_BY_MONTH_SQL = f"""
+WITH {CURRENT_RENTALS_CTE.strip()}, {UNIQUE_PAYMENTS_CTE.strip()},
+e AS (SELECT staff_id, strftime(make_timestamp(epoch_us(rental_date)), '%Y-%m') AS m, 1 AS r, 0 AS p, 0.00 AS a FROM cur
+      UNION ALL SELECT staff_id, strftime(make_timestamp(epoch_us(payment_date)), '%Y-%m'), 0, 1, amount FROM pay)
+SELECT e.staff_id, e.m, s.store_id, SUM(r), SUM(p), CAST(SUM(a) AS DECIMAL(18,2))
+FROM e JOIN staff s ON s.staff_id = e.staff_id GROUP BY ALL
+"""
+
+
+def copy_turnover_by_store(inventory: DataFrame, rental_current: DataFrame) -> DataFrame:
+    """Rentals per copy for each store and month, idle copies, and the most rentals of one copy."""
+    per_copy = rental_current.groupBy("inventory_id", month_label("rental_date").alias("rental_month")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    rented = per_copy.join(inventory.select("inventory_id", "store_id"), "inventory_id").groupBy("store_id", "rental_month").agg(
+        F.sum("n").alias("rentals"), F.count(F.lit(1)).alias("used"), F.max("n").alias("most_rentals")
+    )
+    # every month of the history, for every store: the months are one row
+    months = rented.agg(F.collect_set("rental_month").alias("months"))
+    stores = inventory.groupBy("store_id").agg(F.count(F.lit(1)).alias("copies"))
+    grid = stores.join(F.broadcast(months), F.lit(True)).select("store_id", "copies", F.explode("months").alias("rental_month"))
+    full = grid.join(rented, ["store_id", "rental_month"], "left").fillna(0, ["rentals", "used", "most_rentals"])
+    return full.select(
+        "store_id", "rental_month", "copies", "rentals", (F.col("rentals") / F.col("copies")).alias("rentals_per_copy"),
+        (F.col("copies") - F.col("used")).alias("copies_not_rented"), "most_rentals",
+    )
+
+
+COPY_TURNOVER_BY_STORE_SQL = f"""
+WITH {CURRENT_RENTALS_CTE.strip()},
+n AS (SELECT i.store_id, i.inventory_id, strftime(make_timestamp(epoch_us(c.rental_date)), '%Y-%m') AS m, COUNT(*) AS n
+      FROM cur c JOIN inventory i USING (inventory_id) GROUP BY ALL),
+s AS (SELECT store_id, COUNT(*) AS copies FROM inventory GROUP BY 1)
+SELECT s.store_id, m.m, s.copies, COALESCE(SUM(n.n), 0), COALESCE(SUM(n.n), 0) / s.copies,
+       s.copies - COUNT(n.n), COALESCE(MAX(n.n), 0)
+FROM s CROSS JOIN (SELECT DISTINCT m FROM n) m LEFT JOIN n ON n.store_id = s.store_id AND n.m = m.m
+GROUP BY s.store_id, m.m, s.copies
+"""

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentflow.operators import billing, reports, stock, text, views
+from rentflow.operators import billing, histories, reports, stock, text, views
 from rentflow.operators.rentals import current_rentals
 from rentflow.session import use_utc
 from rentflow.sources.tables import scan_table
@@ -205,3 +205,41 @@ def build_film_term_index(spark: SparkSession, folder: str) -> DataFrame:
 
 def search_films(spark: SparkSession, folder: str) -> DataFrame:
     return text.search_films(Tables(spark, folder).film, ["lantern", "detective"])
+
+
+def reconcile_rental_payments(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return billing.reconcile_rental_payments(t.current, t.inventory, t.film, t.payment)
+
+
+def customer_late_fee_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return billing.customer_late_fee_exposure(t.current, t.inventory, t.film, "2022-08-01 00:00:00")
+
+
+def staff_activity_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return reports.staff_activity_by_month(t.staff, t.current, t.payment)
+
+
+def copy_turnover_by_store(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return reports.copy_turnover_by_store(t.inventory, t.current)
+
+
+def copies_rented_while_out(spark: SparkSession, folder: str) -> DataFrame:
+    return histories.copies_rented_while_out(Tables(spark, folder).current)
+
+
+def next_film_rented(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return histories.next_film_rented(t.current, t.inventory, t.film, k=5)
+
+
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return histories.customer_retention(Tables(spark, folder).current)
+
+
+def customer_statement(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return histories.customer_statement(t.current, t.inventory, t.film, t.payment)

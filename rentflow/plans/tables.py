@@ -5,15 +5,18 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from rentflow.functions.catalog import catalog_check, register_sql
 from rentflow.operators import integrity, views
+from rentflow.operators.changes import import_films
 from rentflow.operators.rentals import current_rentals, unique_payments
 from rentflow.plans.catalog import Tables
-from rentflow.schema import RENTAL_TABLES
-from rentflow.session import run_dir, use_utc
-from rentflow.sources.bulk_load import bulk_load
+from rentflow.schema import RENTAL_TABLES, SCHEMAS
+from rentflow.session import ensure_checkpoint_dir, run_dir, use_utc
 from rentflow.sources import sinks
+from rentflow.sources.bulk_load import bulk_load
+from rentflow.sources.csv_files import read_csv
 from rentflow.sources.tables import load_tables, table_path
 
 
@@ -34,6 +37,23 @@ def current_rental_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(t.rental.schema).parquet(f"{out}/rental.parquet")
 
 
+def import_films_from_csv(spark: SparkSession, folder: str, files: str, now: dt.datetime) -> DataFrame:
+    """Add the films of CSV files to the film table; the imported films with the ids that the files gave them.
+
+    Publishes the film table with the new films, and sets refused ones aside.
+    """
+    ensure_checkpoint_dir(spark)
+    t = Tables(spark, folder)
+    out = run_dir(spark, "import_films")
+    given = T.StructType([T.StructField("source_id", T.LongType()), *SCHEMAS["film"].fields[1:]])
+    imported, refused = import_films(read_csv(spark, files, given), t.film, now)
+    imported.write.parquet(f"{out}/imported")
+    refused.write.parquet(f"{out}/refused")
+    imported = spark.read.schema(imported.schema).parquet(f"{out}/imported")
+    sinks.publish_tables({"film": t.film.unionByName(imported.drop("source_id"))}, f"{out}/tables")
+    return imported
+
+
 def write_payments(spark: SparkSession, folder: str) -> str:
     t = Tables(spark, folder)
     out = run_dir(spark, "payments_by_month") + "/payment"

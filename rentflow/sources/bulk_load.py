@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rentflow.operators.changes import latest_per_key
+from rentflow.operators.rentals import current_rentals
 from rentflow.schema import (
     FOREIGN_KEYS,
     RATINGS,
@@ -29,15 +30,16 @@ from rentflow.schema import (
     first_column,
     required_columns,
 )
+from rentflow.sources.csv_files import read_csv
 
 QUARANTINE_SCHEMA = "table_name string, key_value bigint, rule string, row string"
 
 
 def read_raw(spark: SparkSession, folder: str, name: str, fmt: str = "parquet") -> DataFrame:
-    reader = spark.read.schema(SCHEMAS[name])
     path = f"{folder.rstrip('/')}/{name}.{fmt}"
     if fmt == "csv":
-        return reader.option("header", "true").csv(path)
+        return read_csv(spark, path, SCHEMAS[name])
+    reader = spark.read.schema(SCHEMAS[name])
     if fmt == "json":
         return reader.json(path)
     return reader.parquet(path)
@@ -101,7 +103,7 @@ def judge(name: str, df: DataFrame, raw: dict[str, DataFrame]) -> DataFrame:
 
 def reduce_rows(name: str, df: DataFrame) -> DataFrame:
     if name == "rental":
-        return latest_per_key(df.distinct(), "rental_id", "last_update")
+        return current_rentals(df)
     if name == "film_actor":
         return latest_per_key(
             df.withColumn("_pair", F.struct("actor_id", "film_id")), "_pair", "last_update"

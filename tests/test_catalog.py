@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from rentflow.functions.catalog import FUNCTION_NAMES, VIEW_NAMES, catalog_check, register_sql
 from rentflow.plans import catalog
 from rentflow.schema import RENTAL_TABLES
@@ -39,8 +41,13 @@ def test_sql_names_match_jobs(spark):
 
     owed = spark.sql("SELECT customer_id, get_customer_balance(customer_id, TIMESTAMP '2022-08-01 00:00:00') AS balance FROM renter")
     assert sorted(owed.collect()) == sorted(catalog.customer_balance(spark, folder).select("customer_id", "balance").collect())
-    rewarded = spark.sql("SELECT customer_id FROM rewards_report(2, 15.00, DATE '2022-07-15')")
-    assert sorted(rewarded.collect()) == sorted(catalog.rewards_report(spark, folder).select("customer_id").collect())
+    rewarded = spark.sql("SELECT * FROM rewards_report(2, 15.00, DATE '2022-07-15')")
+    by_job = catalog.rewards_report(spark, folder)
+    assert rewarded.columns == by_job.columns
+    assert sorted(rewarded.collect()) == sorted(by_job.collect())
+    for purchases, amount in ((0, 15), (2, 0)):
+        with pytest.raises(Exception, match="must not be 0"):
+            spark.sql(f"SELECT * FROM rewards_report({purchases}, {amount}, DATE '1999-07-15')").collect()
 
     called = {(r.kind, r.name) for r in catalog_check(spark, names).collect()}
     # every registered view and function is called by name

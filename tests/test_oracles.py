@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from rentflow.operators import billing, integrity, reports, requests, stock, text, views
+from rentflow.operators import billing, histories, integrity, reports, requests, stock, text, views
 from rentflow.plans import catalog, streams, tables
 from rentflow.plans import requests as request_jobs
 from rentflow.sources import sinks
@@ -13,6 +13,14 @@ from tests.conftest import data_dir
 from tests.oracle import assert_same, duck
 
 PAIRS = {
+    "copies_rented_while_out": (catalog.copies_rented_while_out, histories.COPIES_RENTED_WHILE_OUT_SQL),
+    "next_film_rented": (catalog.next_film_rented, histories.NEXT_FILM_RENTED_SQL),
+    "customer_retention": (catalog.customer_retention, histories.CUSTOMER_RETENTION_SQL),
+    "customer_statement": (catalog.customer_statement, histories.CUSTOMER_STATEMENT_SQL),
+    "reconcile_rental_payments": (catalog.reconcile_rental_payments, billing.RECONCILE_RENTAL_PAYMENTS_SQL),
+    "customer_late_fee_exposure": (catalog.customer_late_fee_exposure, billing.CUSTOMER_LATE_FEE_EXPOSURE_SQL),
+    "staff_activity_by_month": (catalog.staff_activity_by_month, reports.STAFF_ACTIVITY_BY_MONTH_SQL),
+    "copy_turnover_by_store": (catalog.copy_turnover_by_store, reports.COPY_TURNOVER_BY_STORE_SQL),
     "top_customers": (catalog.top_customers, reports.TOP_CUSTOMERS_SQL),
     "top_films_per_store": (catalog.top_films_per_store, reports.TOP_FILMS_PER_STORE_SQL),
     "available_inventory": (catalog.available_inventory, reports.AVAILABLE_INVENTORY_SQL),
