@@ -36,6 +36,7 @@ from rentflow.schema import (
     AMOUNT_OUT_OF_RANGE,
     CREATED,
     FK_VIOLATION,
+    INVALID_KIND,
     INVALID_REQUEST,
     INVENTORY_NOT_FOUND,
     LIMIT_EXCEEDED,
@@ -324,8 +325,8 @@ def admit_rentals(
 
     ``returned`` (optional) lists returns decided in the same ordered batch;
     each frees its copy and a slot of its customer for later requests.
-    Returns request_id, seq, ts, status, rental_id and the request's ids.
-    Created rentals get ids start_id + 1, 2, ... in seq order.
+    Returns request_id, seq, ts, status, rental_id, the request's ids and
+    open_rentals, the number its customer holds at that moment. Created rentals get ids start_id + 1, 2, ... in seq order.
     """
     spark = rents.sparkSession
     ensure_checkpoint_dir(spark)
@@ -416,6 +417,7 @@ def admit_rentals(
     return j.select(
         "request_id", "seq", "ts", status.alias("status"),
         F.col("new_rental_id").alias("rental_id"), "customer_id", "inventory_id", "staff_id",
+        (F.col("base_open") + F.col("_acc")).alias("open_rentals"),
     )
 
 
@@ -428,6 +430,46 @@ def new_rental_rows(decided: DataFrame) -> DataFrame:
     )
 
 
+# --------------------------------------------------------------------------
+# Answers
+
+# The services' HTTP statuses; every other outcome is answered with 500.
+HTTP_STATUS = {
+    CREATED: 200, RETURNED: 200, ALREADY_RETURNED: 200, WRONG_CUSTOMER: 403, INVENTORY_NOT_FOUND: 404,
+    RENTAL_NOT_FOUND: 404, INVALID_KIND: 404, ALREADY_RENTED: 409, INVALID_REQUEST: 422,
+}
+# The services' messages by kind and outcome, with the columns that fill them in.
+MESSAGES = {
+    ("rent", CREATED): ("Renta creada exitosamente",),
+    ("rent", INVENTORY_NOT_FOUND): ("El inventory_id no existe en el catálogo.",),
+    ("rent", ALREADY_RENTED): ("Conflicto: La película ya está rentada.",),
+    ("rent", LIMIT_EXCEEDED): (
+        "ALERTA DE NEGOCIO: El cliente %d ya tiene %d rentas activas. Límite superado.", "customer_id", "open_rentals"),
+    ("return", RETURNED): ("Devolución registrada exitosamente.",),
+    ("return", ALREADY_RETURNED): ("Operación exitosa: La película ya había sido devuelta anteriormente.",),
+    ("return", RENTAL_NOT_FOUND): ("No se encontró la renta con ID %d.", "rental_id"),
+    ("pay", CREATED): ("Pago registrado exitosamente",),
+    ("pay", RENTAL_NOT_FOUND): ("La renta %d no existe.", "rental_id"),
+    ("pay", WRONG_CUSTOMER): ("Prohibido: Esta renta pertenece a otro cliente. No puedes pagarla.",),
+}
+
+
+def answers(outcomes: DataFrame, requests: DataFrame) -> DataFrame:
+    """What the services answer to each request: HTTP status and message.
+
+    ``outcomes`` has request_id, kind, status and open_rentals; the ids in a
+    message are those that the request named.
+    """
+    named = requests.dropDuplicates(["request_id"]).select("request_id", "rental_id", "customer_id")
+    http = F.coalesce(*[F.when(F.col("status") == status, code) for status, code in HTTP_STATUS.items()], F.lit(500))
+    message = F.coalesce(*[
+        F.when((F.col("kind") == kind) & (F.col("status") == status), F.format_string(text, *columns) if columns else F.lit(text))
+        for (kind, status), (text, *columns) in MESSAGES.items()
+    ])
+    return outcomes.select("request_id", "kind", "status", "open_rentals").join(named, "request_id").select(
+        "request_id", "kind", "status", http.alias("http_status"), message.alias("message"))
+
+
 # --------------------------------------------------------------------------
 # Single-rule operators
 

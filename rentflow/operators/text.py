@@ -55,6 +55,17 @@ def build_term_index(
     )
 
 
+def update_term_index(
+    index: DataFrame, changed: DataFrame, removed: DataFrame | None = None, id_col: str = "film_id"
+) -> DataFrame:
+    """The index after some documents were added or changed, and others removed.
+
+    Only the texts of ``changed`` are read. Its rows replace those of the same ids.
+    """
+    gone = changed.select(id_col) if removed is None else changed.select(id_col).unionByName(removed.select(id_col))
+    return index.join(gone, id_col, "left_anti").unionByName(build_term_index(changed, id_col))
+
+
 def search_terms(index: DataFrame, terms: Sequence[str], id_col: str = "film_id") -> DataFrame:
     """Ids whose index holds every given term (matched whole, lower-cased)."""
     wanted = sorted({t.lower() for t in terms})

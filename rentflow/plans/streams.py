@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentflow.operators.changes import AUDIT_SCHEMA
+from rentflow.operators.requests import answers
 from rentflow.plans.catalog import Tables
 from rentflow.schema import SCHEMAS
 from rentflow.session import ensure_checkpoint_dir, run_dir, use_utc
@@ -39,7 +40,7 @@ def run_request_stream(spark: SparkSession, folder: str, max_files: int | None =
 
 
 def request_outcomes(spark: SparkSession, root: str) -> DataFrame:
-    return read_before(spark, root, "outcome", OUTCOME_SCHEMA)
+    return read_before(spark, root, "outcome", OUTCOME_SCHEMA).select("request_id", "kind", "status", "rental_id", "payment_id")
 
 
 def stream_rental_requests(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,6 +72,12 @@ def rental_request_batches(spark: SparkSession, folder: str, files: int = 10) ->
     return batches.select("request_id", (F.col("batch") + 1).cast("int").alias("batch_no"), "kind", "status")
 
 
+def answer_rental_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The HTTP status and message that each request of the feed is answered with."""
+    state = run_request_stream(spark, folder)
+    return answers(read_before(spark, state.root, "outcome", OUTCOME_SCHEMA), scan_table(spark, folder, "rental_request"))
+
+
 def stream_rental_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Audit rows of every rental change the request feed made."""
     root = run_request_stream(spark, folder).root

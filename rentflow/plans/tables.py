@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from rentflow.functions.catalog import catalog_check, register_sql
-from rentflow.operators import integrity, views
+from rentflow.operators import integrity, text, views
 from rentflow.operators.changes import import_films
 from rentflow.operators.rentals import current_rentals, unique_payments
 from rentflow.plans.catalog import Tables
@@ -54,6 +55,27 @@ def import_films_from_csv(spark: SparkSession, folder: str, files: str, now: dt.
     return imported
 
 
+def refresh_term_index(spark: SparkSession, folder: str | Sequence[str], path: str) -> DataFrame:
+    """Bring the stored term index of the films up to date; builds it when there is none.
+
+    The index keeps the last_update of each film it has read. Films stamped
+    later are read again, as are new ones; of all others only the id is.
+    """
+    film = Tables(spark, folder).film
+    stamps = film.select("film_id", "last_update")
+    try:
+        index, seen = sinks.read_snapshot(spark, f"{path}/terms"), sinks.read_snapshot(spark, f"{path}/films")
+    except FileNotFoundError:
+        index = text.build_term_index(film)
+    else:
+        changed = stamps.join(seen, ["film_id", "last_update"], "left_anti").select("film_id")
+        removed = seen.join(stamps, "film_id", "left_anti")
+        index = text.update_term_index(index, film.join(changed, "film_id", "left_semi"), removed)
+    sinks.refresh_snapshot(index, f"{path}/terms")
+    sinks.refresh_snapshot(stamps, f"{path}/films")
+    return sinks.read_snapshot(spark, f"{path}/terms")
+
+
 def write_payments(spark: SparkSession, folder: str) -> str:
     t = Tables(spark, folder)
     out = run_dir(spark, "payments_by_month") + "/payment"

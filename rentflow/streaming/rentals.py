@@ -4,10 +4,10 @@ A later image of a rental (greater last_update) replaces an earlier one
 whichever arrives first; exact repeats count once. Each micro-batch compares
 its images with the latest earlier image of the same rentals and writes only
 the resulting count changes (+1 / -1 per customer and per copy) to its own
-``batch=<id>`` folder. A count is the sum of its changes, so a batch costs
-work in proportion to its own rows and the rentals it touches. Every
-``compact_every`` batches the writer also stores the totals so far, and
-readers start from the newest totals instead of summing every change.
+``batch=<id>`` folder. A count is the sum of its changes. The images lie in
+buckets of rental ids, so a batch reads the buckets it names, once. Every
+``compact_every`` batches the writer also stores the latest images and the
+totals so far, and readers start from these instead of going through every change.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from pyspark.sql import types as T
 
 from rentflow.operators.changes import latest_per_key
 from rentflow.schema import RENTAL_COLUMNS, SCHEMAS
+from rentflow.session import ensure_checkpoint_dir
+from rentflow.streaming.keyed import FULL_EVERY, KeyedImages
 from rentflow.streaming.state import latest_batch, read_before, write_batch
 
 COMPACT_EVERY = 20
@@ -43,15 +45,12 @@ def apply_image_batch(
     """Fold one micro-batch of rental images into the count changes."""
     incoming = latest_per_key(batch.select(*RENTAL_COLUMNS).dropDuplicates(), "rental_id",
                               "last_update")
-    earlier = read_before(spark, root, "images", SCHEMAS["rental"], batch_id)
-    prev = latest_per_key(
-        earlier.join(incoming.select("rental_id"), "rental_id", "left_semi"),
-        "rental_id", "last_update",
-    )
-    j = incoming.alias("n").join(prev.alias("p"), "rental_id", "left")
+    images = KeyedImages(spark, root, "rental_id", full_every=compact_every or FULL_EVERY)
+    images.begin(spark.createDataFrame([], SCHEMAS["rental"]), batch_id)
+    j = incoming.alias("n").join(images.find(incoming, batch_id).alias("p"), "rental_id", "left")
     newer = j.filter(
         F.col("p.last_update").isNull() | (F.col("n.last_update") > F.col("p.last_update"))
-    )
+    ).select(F.struct("n.*").alias("n"), F.struct("p.*").alias("p")).checkpoint()
     for key, name in (("customer_id", "by_customer"), ("inventory_id", "by_copy")):
         gained = newer.select(F.col(f"n.{key}").alias(key), _opened("n").alias("delta"))
         # every customer and copy of the batch, also of images that a later one replaces
@@ -64,7 +63,7 @@ def apply_image_batch(
         if compact_every and batch_id % compact_every == 0:
             totals = _counts(spark, root, name, batch_id + 1).withColumnRenamed("active_count", "delta")
             write_batch(totals, root, f"{name}_total", batch_id)
-    write_batch(newer.select("n.*"), root, "images", batch_id)
+    images.add(newer.select("n.*"), batch_id)
 
 
 def _counts(spark: SparkSession, root: str, name: str, batch_id: int | None) -> DataFrame:
@@ -101,6 +100,7 @@ def start_image_stream(
     compact_every: int = COMPACT_EVERY,
 ):
     spark = images.sparkSession
+    ensure_checkpoint_dir(spark)
     writer = images.writeStream.foreachBatch(
         lambda df, bid: apply_image_batch(spark, root, df, int(bid), compact_every)
     ).option("checkpointLocation", checkpoint)

@@ -56,6 +56,7 @@ OUTCOME_SCHEMA = T.StructType(
         T.StructField("status", T.StringType(), True),
         T.StructField("rental_id", T.LongType(), True),
         T.StructField("payment_id", T.LongType(), True),
+        T.StructField("open_rentals", T.LongType(), True),
     ]
 )
 
@@ -240,21 +241,18 @@ def apply_request_batch(
     pay_outcomes = union([g.pays for g in segments])
     created = rent_outcomes.filter(F.col("status") == CREATED)
 
-    kinds = req.select("request_id", "kind")
+    none = F.lit(None).cast("long")
+    unknown = req.filter(~F.col("kind").isin("rent", "return", "pay") | F.col("kind").isNull()).select(
+        "request_id", F.lit(INVALID_KIND).alias("status"))
     outcome = union(
         [
-            rent_outcomes.select("request_id", "status", "rental_id",
-                                 F.lit(None).cast("long").alias("payment_id")),
-            ret_outcomes.select("request_id", "status", "rental_id",
-                                F.lit(None).cast("long").alias("payment_id")),
-            pay_outcomes.select("request_id", "status", F.lit(None).cast("long").alias("rental_id"),
-                                "payment_id"),
-            req.filter(~F.col("kind").isin("rent", "return", "pay") | F.col("kind").isNull())
-            .select("request_id", F.lit(INVALID_KIND).alias("status"),
-                    F.lit(None).cast("long").alias("rental_id"),
-                    F.lit(None).cast("long").alias("payment_id")),
+            decided.select("request_id", "status", *[
+                (F.col(c) if c in own else none).alias(c) for c in ("rental_id", "payment_id", "open_rentals")])
+            for decided, own in (
+                (rent_outcomes, ("rental_id", "open_rentals")), (ret_outcomes, ("rental_id",)),
+                (pay_outcomes, ("payment_id",)), (unknown, ()))
         ]
-    ).join(kinds, "request_id").select(*[f.name for f in OUTCOME_SCHEMA.fields])
+    ).join(req.select("request_id", "kind"), "request_id").select(*OUTCOME_SCHEMA.names)
 
     changed = changed_images(rent_outcomes, returned).checkpoint()
     for images in state.images:

@@ -6,9 +6,12 @@ import datetime as dt
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
+from rentflow.operators import text
 from rentflow.plans import catalog, tables
 from rentflow.sources import sinks
+from rentflow.sources.tables import scan_table
 from tests.conftest import data_dir
 
 JOBS = [
@@ -92,3 +95,16 @@ def test_jobs_use_utc_days_whatever_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got == want
+
+
+def test_term_index_follows_changed_films(spark, tmp_path):
+    film = scan_table(spark, data_dir("odd"), "film")
+    path = str(tmp_path / "index")
+    later = F.col("last_update") + F.expr("INTERVAL 1 DAY")
+    changed = film.filter("film_id % 10 = 3").withColumn("title", F.lit("a made-up lantern")).withColumn("last_update", later)
+    for name, rows in (("before", film.filter("film_id % 10 <> 5")),
+                       ("after", film.filter("film_id % 10 NOT IN (3, 7)").unionByName(changed))):
+        rows.write.parquet(f"{tmp_path}/{name}/film.parquet")
+        now = spark.read.parquet(f"{tmp_path}/{name}/film.parquet")
+        found = tables.refresh_term_index(spark, f"{tmp_path}/{name}", path)
+        assert sorted(found.collect()) == sorted(text.build_term_index(now).collect())

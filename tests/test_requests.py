@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rentflow.operators import changes, reports
 from rentflow.operators.rentals import current_rentals
-from rentflow.operators.requests import ONE_TASK, admit_rentals, requests_of_kind, with_batch_seq
+from rentflow.operators.requests import ONE_TASK, admit_rentals, answers, requests_of_kind, with_batch_seq
 from rentflow.plans import catalog, streams
 from rentflow.plans import requests as request_jobs
 from rentflow.schema import RENTAL_COLUMNS, SCHEMAS
@@ -134,6 +134,32 @@ def test_published_rentals_hold_every_request_and_reports_read_them(spark, scale
     assert assert_same(catalog.available_inventory(spark, [published, folder]), con, reports.AVAILABLE_INVENTORY_SQL)
 
 
+def test_answers(spark):
+    # Made-up outcomes
+    outcomes = spark.createDataFrame(
+        [(1, "rent", "LIMIT_EXCEEDED", 3), (2, "return", "RENTAL_NOT_FOUND", None), (3, "pay", "RENTAL_NOT_FOUND", None),
+         (4, "Rent", "INVALID_KIND", None), (5, "pay", "FK_VIOLATION", None), (6, "return", "ALREADY_RETURNED", None)],
+        "request_id long, kind string, status string, open_rentals long")
+    sent = spark.createDataFrame([(k, 1234567, 7654321) for k in (1, 1, 2, 3, 4, 5, 6)], "request_id long, customer_id long, rental_id long")
+    assert {tuple(r)[0]: tuple(r)[3:] for r in answers(outcomes, sent).collect()} == {
+        1: (500, "ALERTA DE NEGOCIO: El cliente 1234567 ya tiene 3 rentas activas. Límite superado."),
+        2: (404, "No se encontró la renta con ID 7654321."), 3: (404, "La renta 7654321 no existe."), 4: (404, None), 5: (500, None),
+        6: (200, "Operación exitosa: La película ya había sido devuelta anteriormente.")}
+
+
+def test_refused_customers_learn_how_many_rentals_they_hold(spark):
+    folder = data_dir("sf0.01")
+    model, reqs = load_model(folder)
+    want = {}
+    for request in sorted(reqs, key=lambda r: r[0]):
+        held = model.cust_open.get(request[3], 0)
+        if run_stream_model(model, [request])[request[0]][1] == "LIMIT_EXCEEDED":
+            want[request[0]] = f"ALERTA DE NEGOCIO: El cliente {request[3]} ya tiene {held} rentas activas. Límite superado."
+    found = streams.answer_rental_requests(spark, folder).collect()
+    assert want and {r.request_id: r.message for r in found if r.status == "LIMIT_EXCEEDED"} == want
+    assert len(found) == len(reqs)
+
+
 @pytest.mark.parametrize("files", [1, 4])
 def test_outcomes_do_not_depend_on_the_number_of_files(spark, files):
     folder = data_dir("odd")
