@@ -8,10 +8,12 @@ what the next day needs.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rentflow.functions.expressions import US_PER_DAY, micros, month_label
+from rentflow.functions.expressions import US_PER_DAY, US_PER_HOUR, micros, month_label, utc_moment
 from rentflow.operators.ordering import events_before
 from rentflow.operators.rentals import unique_payments, with_due
 from rentflow.operators.reports import CURRENT_RENTALS_CTE, DUE_CTE, MONEY, UNIQUE_PAYMENTS_CTE
@@ -138,3 +140,60 @@ e AS (
 SELECT customer_id, ts, kind, id, CAST(amount AS DECIMAL(18,2)),
        CAST(SUM(amount) OVER (PARTITION BY customer_id ORDER BY ts, kind DESC, id) AS DECIMAL(18,2)) FROM e
 """
+
+
+def film_stockouts(
+    inventory: DataFrame, rental_current: DataFrame, start: dt.datetime = dt.datetime(2022, 1, 1), end: dt.datetime = dt.datetime(2022, 8, 1)
+) -> DataFrame:
+    """For each film and store: copies, the most out at once and since when, and the hours in which all were out.
+
+    A copy's overlapping rentals are joined first: a rental opens a new absence
+    if it begins after all earlier ones have ended. Absences then add up per film and store.
+    """
+    low, high = F.unix_micros(utc_moment(start)), F.unix_micros(utc_moment(end))
+    out = rental_current.select(
+        "inventory_id", F.greatest(micros("rental_date"), low).alias("s"), F.least(micros("return_date"), high).alias("e")
+    ).filter("s < e").withColumn("day", F.expr(f"s div {US_PER_DAY}"))
+    earlier_days = Window.partitionBy("inventory_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = out.groupBy("inventory_id", "day").agg(F.max("e").alias("_e")).select("inventory_id", "day", F.max("_e").over(earlier_days).alias("_days"))
+    in_day = Window.partitionBy("inventory_id", "day").orderBy("s", "e").rowsBetween(Window.unboundedPreceding, -1)
+    opened = (
+        out.withColumn("_before", F.max("e").over(in_day)).join(days, ["inventory_id", "day"])
+        .select("inventory_id", "s", F.greatest("_before", "_days").alias("ended")).filter("ended IS NULL OR s > ended")
+    )
+    events = opened.select("inventory_id", F.explode(F.array(
+        F.struct(F.col("s").alias("t"), F.lit(1).alias("d")), F.struct(F.col("ended").alias("t"), F.lit(-1).alias("d")))).alias("_x"))
+    last = out.groupBy("inventory_id").agg(F.max("e").alias("t")).select("inventory_id", "t", F.lit(-1).alias("d"))
+    moments = (
+        events.select("inventory_id", "_x.*").filter("t IS NOT NULL").unionByName(last)
+        .join(inventory.select("inventory_id", "film_id", "store_id"), "inventory_id")
+        .groupBy("film_id", "store_id", "t").agg(F.sum("d").alias("d"))
+    )
+    copies = inventory.groupBy("film_id", "store_id").agg(F.count(F.lit(1)).alias("copies"))
+    by_time = Window.partitionBy("film_id", "store_id").orderBy("t")
+    states = moments.select("film_id", "store_id", "t", F.sum("d").over(by_time).alias("n"), F.lead("t").over(by_time).alias("until"))
+    hours = F.when(F.col("n") == F.col("copies"), F.col("until") - F.col("t"))
+    found = states.filter("n > 0").join(copies, ["film_id", "store_id"]).groupBy("film_id", "store_id").agg(
+        F.max(F.struct("n", (-F.col("t")).alias("t"))).alias("most"), F.sum(hours).alias("all_out"))
+    return copies.join(found, ["film_id", "store_id"], "left").select(
+        "film_id", "store_id", "copies", F.coalesce("most.n", F.lit(0)).cast("long").alias("most_out"),
+        F.timestamp_micros(-F.col("most.t")).alias("most_out_from"),
+        (F.coalesce("all_out", F.lit(0)) / F.lit(US_PER_HOUR)).alias("hours_all_out"))
+
+
+FILM_STOCKOUTS_SQL = f"""
+WITH {CURRENT_RENTALS_CTE.strip()},
+iv AS (SELECT i.film_id, i.store_id, c.inventory_id, GREATEST(epoch_us(rental_date), epoch_us(TIMESTAMPTZ '2022-01-01 00:00:00+00')) AS s,
+              LEAST(epoch_us(return_date), epoch_us(TIMESTAMPTZ '2022-08-01 00:00:00+00')) AS e
+       FROM cur c JOIN inventory i USING (inventory_id)),
+ok AS (SELECT * FROM iv WHERE s < e),
+b AS (SELECT film_id, store_id, s AS t FROM ok UNION SELECT film_id, store_id, e FROM ok),
+g AS (SELECT *, LEAD(t) OVER (PARTITION BY film_id, store_id ORDER BY t) AS nt FROM b),
+n AS (SELECT g.film_id, g.store_id, t, nt, COUNT(DISTINCT inventory_id) AS n
+      FROM g JOIN ok ON ok.film_id = g.film_id AND ok.store_id = g.store_id AND s <= t AND e > t GROUP BY ALL),
+k AS (SELECT film_id, store_id, COUNT(*) AS copies FROM inventory GROUP BY ALL),
+m AS (SELECT film_id, store_id, MAX(n) AS most FROM n GROUP BY ALL)
+SELECT k.film_id, k.store_id, k.copies, COALESCE(MAX(m.most), 0), make_timestamp(MIN(t) FILTER (n.n = m.most)),
+       COALESCE(SUM(nt - t) FILTER (n.n = k.copies), 0) / 3600000000
+FROM k LEFT JOIN n USING (film_id, store_id) LEFT JOIN m USING (film_id, store_id) GROUP BY k.film_id, k.store_id, k.copies
+"""

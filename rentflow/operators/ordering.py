@@ -44,13 +44,15 @@ def ordinal(
     """
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
     start_col = start if isinstance(start, Column) else F.lit(start)
+    # The rows are counted, perhaps sampled, and numbered; stored once, they are not computed for each.
+    ensure_checkpoint_dir(df.sparkSession)
+    df = df.checkpoint()
     rows = df.count()
     if rows <= one_range:
         return df.withColumn(name, (start_col + F.row_number().over(Window.orderBy(*cols))).cast("long"))
     # Range bounds come from a sample whose outcome depends on row order, so
     # the range of each row is fixed once (checkpointed) and both the range
     # sizes and the local numbering read that same assignment.
-    ensure_checkpoint_dir(df.sparkSession)
     ranged = (
         df.repartitionByRange(_partitions(df, rows), *cols)
         .withColumn("_rp", F.spark_partition_id())

@@ -477,7 +477,7 @@ def answers(outcomes: DataFrame, requests: DataFrame) -> DataFrame:
 def check_open_rental_cap(
     rows: DataFrame, current: DataFrame, max_open: int = MAX_OPEN_RENTALS
 ) -> DataFrame:
-    """Apply the open-rental cap to new open rentals (with ``seq``), alone.
+    """Apply the open-rental cap to new open rentals in (ts, request_id) order, alone.
 
     active_count is the customer's open rentals at the row: those from before
     the batch plus earlier allowed rows. Only the first ``max_open`` rows of a
@@ -485,9 +485,9 @@ def check_open_rental_cap(
     (WindowGroupLimit) and never sorts a hot customer's whole history.
     """
     snap = open_rentals(current).groupBy("customer_id").agg(F.count(F.lit(1)).alias("_snap"))
-    base = rows.select("request_id", "seq", "customer_id").join(snap, "customer_id", "left")
+    base = rows.select("request_id", "ts", "customer_id").join(snap, "customer_id", "left")
     base = base.withColumn("_snap", F.coalesce("_snap", F.lit(0)))
-    by_customer = Window.partitionBy("customer_id").orderBy("seq")
+    by_customer = Window.partitionBy("customer_id").orderBy("ts", "request_id")
     top = (
         base.withColumn("_k", F.row_number().over(by_customer))
         .filter(F.col("_k") <= max_open)

@@ -253,3 +253,41 @@ t AS (SELECT fc.category_id, string_agg(f.title, ', ' ORDER BY f.title) AS title
       FROM fc JOIN film f ON f.film_id = fc.film_id GROUP BY fc.category_id)
 SELECT n.category_id, n.name, t.titles FROM n LEFT JOIN t ON t.category_id = n.category_id
 """
+
+
+def lookup_tables(address: DataFrame, film_category: DataFrame) -> DataFrame:
+    """One name per category, city and country id, from tables that repeat it on every row.
+
+    The name on most of an id's rows counts, at a tie the smallest. A city's country is found alike.
+    """
+
+    def usual(df: DataFrame, key: str, value: str, out: str) -> DataFrame:
+        counts = df.groupBy(F.col(key).alias("id"), F.col(value).alias(out)).agg(F.count(F.lit(1)).alias("n"))
+        return counts.groupBy("id").agg(
+            F.min(F.struct((-F.col("n")).alias("n"), out)).alias("_u"), F.sum("n").alias("source_rows")
+        ).select("id", f"_u.{out}", "source_rows", (F.col("source_rows") + F.col("_u.n")).alias("other_names"))
+
+    none = F.lit(None).cast("long").alias("country_id")
+    columns = ["id", "name", "country_id", "source_rows", "other_names"]
+    cities = usual(address, "city_id", "city", "name").join(
+        usual(address, "city_id", "country_id", "country_id").select("id", "country_id"), "id")
+    parts = {
+        "category": usual(film_category, "category_id", "name", "name").select("*", none),
+        "city": cities,
+        "country": usual(address, "country_id", "country", "name").select("*", none),
+    }
+    named = [df.select(F.lit(table).alias("table_name"), *columns) for table, df in parts.items()]
+    return named[0].unionByName(named[1]).unionByName(named[2])
+
+
+LOOKUP_TABLES_SQL = """
+WITH s AS (SELECT 'category' AS t, category_id AS id, name, CAST(NULL AS BIGINT) AS c FROM film_category
+           UNION ALL SELECT 'city', city_id, city, country_id FROM address
+           UNION ALL SELECT 'country', country_id, country, NULL FROM address),
+n AS (SELECT t, id, name, COUNT(*) AS n FROM s GROUP BY t, id, name
+      QUALIFY row_number() OVER (PARTITION BY t, id ORDER BY n DESC, name) = 1),
+c AS (SELECT t, id, c, COUNT(*) AS n FROM s GROUP BY t, id, c
+      QUALIFY row_number() OVER (PARTITION BY t, id ORDER BY n DESC, c) = 1),
+r AS (SELECT t, id, COUNT(*) AS rows FROM s GROUP BY ALL)
+SELECT n.t, n.id, n.name, c.c, r.rows, r.rows - n.n FROM n JOIN c USING (t, id) JOIN r USING (t, id)
+"""

@@ -243,3 +243,8 @@ def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
 def customer_statement(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return histories.customer_statement(t.current, t.inventory, t.film, t.payment)
+
+
+def film_stockouts(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return histories.film_stockouts(t.inventory, t.current)

@@ -142,7 +142,7 @@ def check_open_rental_cap(spark: SparkSession, folder: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     t = Tables(spark, folder)
     rows = requests_of_kind(t.rental_request, "rent").filter(F.col("customer_id").isNotNull())
-    return cap_rule(with_batch_seq(rows), t.current)
+    return cap_rule(rows, t.current)
 
 
 def insert_rental_if_absent(spark: SparkSession, folder: str) -> DataFrame:

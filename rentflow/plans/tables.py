@@ -6,6 +6,7 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rentflow.functions.catalog import catalog_check, register_sql
@@ -94,6 +95,25 @@ def scan_payments_range(spark: SparkSession, folder: str) -> DataFrame:
     return sinks.scan_payments(spark, path, dt.datetime(2022, 3, 1), dt.datetime(2022, 5, 1))
 
 
+def build_lookup_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Move the names of categories, cities and countries into tables of their own, and publish all tables concerned."""
+    t = Tables(spark, folder)
+    out = run_dir(spark, "lookup_tables")
+    views.lookup_tables(t.address, t.film_category).write.parquet(f"{out}/found")
+    found = spark.read.parquet(f"{out}/found")
+
+    def table(name: str, *columns: str) -> DataFrame:
+        return found.filter(F.col("table_name") == name).selectExpr(*columns)
+
+    sinks.publish_tables({
+        "category": table("category", "id AS category_id", "name"),
+        "city": table("city", "id AS city_id", "name AS city", "country_id"),
+        "country": table("country", "id AS country_id", "name AS country"),
+        "address": t.address.drop("city", "country", "country_id"), "film_category": t.film_category.drop("name"),
+    }, f"{out}/tables")
+    return found
+
+
 def refresh_rental_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh the stored sales-per-category snapshot and read it back."""
     t = Tables(spark, folder)

@@ -13,6 +13,8 @@ from tests.conftest import data_dir
 from tests.oracle import assert_same, duck
 
 PAIRS = {
+    "film_stockouts": (catalog.film_stockouts, histories.FILM_STOCKOUTS_SQL),
+    "build_lookup_tables": (tables.build_lookup_tables, views.LOOKUP_TABLES_SQL),
     "copies_rented_while_out": (catalog.copies_rented_while_out, histories.COPIES_RENTED_WHILE_OUT_SQL),
     "next_film_rented": (catalog.next_film_rented, histories.NEXT_FILM_RENTED_SQL),
     "customer_retention": (catalog.customer_retention, histories.CUSTOMER_RETENTION_SQL),

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import random
 
-from rentflow.operators.ordering import events_before, ordinal
+import pytest
 
+from rentflow.operators.ordering import ONE_RANGE, events_before, ordinal
 
-def test_ordinal_is_dense_and_follows_order(spark):
+
+@pytest.mark.parametrize("one_range", [0, ONE_RANGE])
+def test_ordinal_is_dense_and_follows_order(spark, one_range):
     rng = random.Random(7)
     # Made-up rows for the test: many ties in the first column, a unique second.
     rows = [(rng.randint(0, 20), i) for i in rng.sample(range(100000), 5000)]
     df = spark.createDataFrame(rows, "a int, b int").repartition(13)
-    out = ordinal(df, ["a", "b"], "pos", 100).collect()
+    out = ordinal(df, ["a", "b"], "pos", 100, one_range).collect()
     got = sorted((r.pos, r.a, r.b) for r in out)
     want = [(100 + i + 1, a, b) for i, (a, b) in enumerate(sorted(rows))]
     assert got == want
