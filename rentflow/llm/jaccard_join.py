@@ -62,10 +62,12 @@ def anchor_count(n: int, per_cent: int) -> tuple[int, int]:
     """How many anchors a set of ``n`` n-grams has, and how many of the commonest it can spare.
 
     Linked sets share at least ``per_cent`` of the n-grams of either, so their
-    first n - shared + 1 + spare hashes have 1 + spare in common.
+    first n - shared + 1 + spare hashes have 1 + spare in common. Small sets can
+    spare fewer: of the n-grams that they must share, one has to remain.
     """
-    spare = math.ceil(n * (100 - per_cent) / 200) + 2
-    return min(n, n - -(-n * per_cent // 100) + 1 + spare), spare
+    shared = -(-n * per_cent // 100)
+    spare = min(math.ceil(n * (100 - per_cent) / 200) + 2, shared - 1)
+    return min(n, n - shared + 1 + spare), spare
 
 
 def sketches(docs: DataFrame, size: int) -> DataFrame:

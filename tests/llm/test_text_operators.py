@@ -51,25 +51,39 @@ def test_deduplication_checks_full_bytes(spark):
     assert exact_dedup.deduplicate(table(spark, [])).count() == 0
 
 
-@pytest.mark.parametrize("most", [2000, 5])
-def test_similar_groups_equal_brute_force(spark, most):
+@pytest.mark.parametrize(("most", "per_cent"), [(2000, 80), (5, 80), (2000, 70), (2000, 50)])
+def test_similar_groups_equal_brute_force(spark, most, per_cent):
     base = prose(7, 60).split()
     rows = list(ODD)
     for k in range(20):
         pick = random.Random(k)
         rows.append((100 + k, " ".join("new" if pick.random() < k / 300 else w for w in base)))
+        # short texts, each with a copy that lacks a word or two
+        short = prose(500 + k, 4 + k % 9).split()
+        rows += [(200 + 3 * k + j, " ".join(short[j:])) for j in range(3)]
     sets = {i: {tuple(w[k : k + 3]) for k in range(len(w) - 2)} if len(w) > 2 else ({tuple(w)} if w else set())
             for i, w in ((i, (t or "").split()) for i, t in rows if i is not None)}
     group = {i: i for i in sets}
     for a in sets:
         for b in sets:
-            if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) and group[a] != group[b]:
+            if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= per_cent * len(sets[a] | sets[b]) and group[a] != group[b]:
                 low, high = sorted((group[a], group[b]))
                 group = {i: low if g == high else g for i, g in group.items()}
-    found = jaccard_join.similar_groups(table(spark, rows), size=3, per_cent=80, most=most).filter("doc_id is not null").collect()
+    found = jaccard_join.similar_groups(table(spark, rows), size=3, per_cent=per_cent, most=most).filter("doc_id is not null").collect()
     assert {tuple(r) for r in found} == {(i, len(sets[i]), group[i]) for i in sets}
 
 
+def test_anchors_of_linked_sets_meet():
+    """Of two linked sets, an anchor remains on both sides after each left out what it can spare."""
+    for per_cent in range(10, 101, 10):
+        for n in range(1, 120):
+            for m in range(max(1, -(-n * per_cent // 100)), n + 1):
+                common = max(1, -(-per_cent * (n + m) // (100 + per_cent)))
+                if common <= m and not common == n == m:
+                    (first, spare), (second, other) = (jaccard_join.anchor_count(k, per_cent) for k in (n, m))
+                    assert common - max(n - first, m - second) > max(spare, other)
+
+
 def test_full_text_index_finds_every_occurrence():
     words = np.random.default_rng(1).integers(0, 3, 400)
     words[200:300] = words[:100]
