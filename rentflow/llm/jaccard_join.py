@@ -29,7 +29,7 @@ from rentflow.sources.tables import scan_table
 BLOCK_CHARS = 1 << 19
 #: Documents and n-grams that one task joins at once; larger regions are divided.
 REGION_SETS = 2_000
-REGION_GRAMS = 4_000_000
+REGION_GRAMS = 2_000_000
 PIVOTS = 8
 
 
@@ -197,10 +197,15 @@ def _all(parts: list[DataFrame]) -> DataFrame:
 def join_region(ids: np.ndarray, sets: list[np.ndarray], per_cent: int) -> list[tuple[int, int]]:
     """Links that connect the same sets as all links of one region do."""
     sizes = np.array([len(s) for s in sets])
-    _, grams = np.unique(np.concatenate(sets), return_inverse=True)
-    owner = np.repeat(np.arange(len(sets)), sizes)
-    order = np.argsort(grams, kind="stable")
-    holders, first = owner[order], np.concatenate(([0], np.cumsum(np.bincount(grams))))
+    # n-grams are numbered in their order, so one sort gives both the numbers and each n-gram's holders
+    grams = np.concatenate(sets)
+    order = np.argsort(grams, kind="stable").astype(np.int32)
+    grams = grams[order]
+    first = np.flatnonzero(np.append(True, grams[1:] != grams[:-1]))
+    uses = np.diff(np.append(first, len(grams)))
+    grams = np.empty(len(order), np.int32)
+    grams[order] = np.repeat(np.arange(len(first), dtype=np.int32), uses)
+    holders, first = np.repeat(np.arange(len(sets), dtype=np.int32), sizes)[order], np.append(first, len(order))
     begin = np.cumsum(sizes) - sizes
     group = np.arange(len(sets))
     links = []
