@@ -259,4 +259,5 @@ def document_alignments(spark: SparkSession, folder: str, tokenizer_dir: str | N
             files.append(file.read())
     aligned = align(scan_table(spark, folder, "documents"), *files)
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
-    return link_counts(stored(aligned.withColumn("groups", digest).withColumnRenamed("groups", "groups_sha256"), "alignment"))
+    return link_counts(stored(aligned.withColumn("groups", digest), "alignment")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
