@@ -42,7 +42,7 @@ def grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     Other characters count as one space between words.
     """
     points, starts = code_points([t.lower() for t in texts], pad=2)
-    letters = letter_table()[np.minimum(points, 0xFFFF)]
+    letters = letter_table()[points]
     points = np.where(letters, points, 32).astype(np.uint64)
     mixed = (points[:-2] * np.uint64(0x9E3779B1) + points[1:-1] * np.uint64(0x85EBCA77) + points[2:] * np.uint64(0xC2B2AE3D))
     mixed ^= mixed >> np.uint64(15)
@@ -55,12 +55,15 @@ _letters: list[np.ndarray] = []
 
 def letter_table() -> np.ndarray:
     if not _letters:
-        _letters.append(np.fromiter((chr(c).isalpha() for c in range(0x10000)), dtype=bool, count=0x10000))
+        _letters.append(np.fromiter((chr(c).isalpha() for c in range(0x110000)), dtype=bool, count=0x110000))
     return _letters[0]
 
 
 def fit(docs: DataFrame, most: int = SAMPLE) -> Model:
-    """Fit on about ``most`` documents of each language, picked by a hash of the id; a language with fewer is learned from all."""
+    """Fit on about ``most`` documents of each language, picked by a hash of the id; a language with fewer is learned from all.
+
+    Repeated rows count as often as they occur. Without any labelled document the model has no language.
+    """
     small_batches(docs.sparkSession)
     labelled = docs.filter("lang is not null")
     share = labelled.groupBy("lang").agg((F.lit(most) / F.count(F.lit(1))).alias("share"))
@@ -107,7 +110,7 @@ def mixtures(scores: np.ndarray, text: np.ndarray, n: int) -> tuple[np.ndarray,
     """
     langs = scores.shape[1]
     shares, sure = np.zeros((n, langs)), np.zeros(n)
-    if not len(text):
+    if not len(text) or not langs:
         return shares, sure
     first = np.flatnonzero(np.diff(text, prepend=-1))
     own = text[first]
@@ -157,7 +160,7 @@ def mixtures(scores: np.ndarray, text: np.ndarray, n: int) -> tuple[np.ndarray,
 def language(spark: SparkSession, text: Column, model: Model) -> Column:
     """Leading language, score (its share of the text, lower if others explain the text as well) and all shares.
 
-    A text that is null or has no letter is 'und' with score 0.
+    A text that is null or has no letter is 'und' with score 0, and so is every text if the model has no language.
     """
     shared = spark.sparkContext.broadcast(model)  # BUCKETS numbers for each language
 
@@ -176,7 +179,7 @@ def language(spark: SparkSession, text: Column, model: Model) -> Column:
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
-    """Predict every document's language; one fifth of the ids is held out from learning."""
+    """Predict every document's language; one fifth of the ids is held out from learning. An empty table gives no rows."""
     docs = scan_table(spark, folder, "documents")
     held = fold("doc_id", 5) == 0
     model = fit(docs.select("doc_id", "text", "lang").filter(~held))
