@@ -82,7 +82,8 @@ def deduplicate(docs: DataFrame, digest: Callable[[bytes], bytes] = sha256) -> D
 
     Of equal texts the row with the largest doc_id stays. A null text counts as
     empty; a row without an id stays only if no equal row has one; rows that
-    repeat an id and its text share one decision. An empty table gives no rows.
+    repeat an id and its text share one decision, and texts that share an id
+    have one each. An empty table gives no rows.
     """
     spark = docs.sparkSession
     small_batches(spark)
@@ -98,9 +99,16 @@ def deduplicate(docs: DataFrame, digest: Callable[[bytes], bytes] = sha256) -> D
     hits = arrivals.join(state.filter("group_size > 1").select("digest"), "digest")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
                         F.translate(F.coalesce(F.col("text").cast("string"), F.lit("")), UPPER, LOWER).alias("norm"))
+
+    def digests(norm: pa.Array) -> pa.Array:
+        return pa.array([digest(text.as_py()) for text in norm.cast(pa.binary())], pa.binary())
+
+    own_digest = F.arrow_udf(digests, "binary").asNondeterministic()  # stays behind the join, where few texts are left
     # Grouping by the text itself compares full bytes; copies collapse in each task before the shuffle.
+    # An id may stand on several texts, so a text is looked up by its digest, too.
     exact = (texts.join(hits.select(F.col("doc_id").alias("hit_id"), "digest").distinct().hint("shuffle_hash"),
                         F.col("doc_id").eqNullSafe(F.col("hit_id")))
+             .filter(own_digest("norm") == F.col("digest"))
              .groupBy("digest", "norm").agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")))
     shared = stored(exact.groupBy("digest").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("digest"),
                     "exact-dedup/shared")
