@@ -32,7 +32,11 @@ SUPPORT = 3
 ENTRIES = 400
 #: Characters on either side of a hit that are searched for quotation marks.
 WINDOW = 60
-QUOTES = "\"“”„«»‹›‘’「」"
+#: What closes a quotation, by the mark that opens it. Before a letter, ’ is an apostrophe.
+CLOSING = {mark: re.compile(pattern) for mark, pattern in {
+    '"': '"', "“": "”", "”": "”", "„": "[“”]", "«": "»", "»": "«", "‹": "›", "›": "‹", "‘": r"’(?!\w)", "「": "」"}.items()}
+#: Marks that open a quotation in any place; the others do so only between a space or mark and a word.
+ALWAYS_OPEN = "«‹「"
 WORDS = re.compile(r"[^\W\d_]{3,}")
 BLOCK_CHARS = 1 << 19
 #: Multipliers of the hash functions whose least values sketch a text.
@@ -125,12 +129,22 @@ def without_copies(sample: DataFrame) -> DataFrame:
     return sample.join(F.broadcast(sample.sparkSession.createDataFrame(copies, "doc_id long")), "doc_id", "left_anti")
 
 
+def is_quoted(text: str, start: int, end: int) -> bool:
+    """Whether a quotation opens before the span and closes behind it, both within WINDOW characters."""
+    opening = next((k for k in range(start - 1, max(start - WINDOW, 0) - 1, -1) if text[k] in CLOSING), None)
+    if opening is None:
+        return False
+    mark = text[opening]
+    if mark not in ALWAYS_OPEN and (text[opening - 1 : opening].isalnum() or text[opening + 1].isspace()):
+        return False
+    closing = CLOSING[mark]
+    return not closing.search(text, opening + 1, start) and closing.search(text, end, end + WINDOW) is not None
+
+
 def hits(texts: list[str], automata: list[Automaton]) -> Iterator[tuple[int, str, int, int, int, bool]]:
     """text number, word, start, end, edits, quoted."""
     for k, start, end, edits in zip(*(x.tolist() for x in find(automata, texts)), strict=True):
-        before, after = texts[k][max(0, start - WINDOW) : start], texts[k][end : end + WINDOW]
-        quoted = any(q in before for q in QUOTES) and any(q in after for q in QUOTES)
-        yield k, texts[k][start:end], start, end, edits, quoted
+        yield k, texts[k][start:end], start, end, edits, is_quoted(texts[k], start, end)
 
 
 def features(found: Iterator[tuple[int, str, int, int, int, bool]], n: int, harmless: frozenset[str]) -> np.ndarray:
