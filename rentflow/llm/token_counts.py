@@ -53,6 +53,17 @@ class SegmentTree:
             self.sums[node] += change
             node //= 2
 
+    def replace(self, first: int, last: int, lengths: list[int], tokens: list[int]) -> None:
+        """Put new leaves in the place of those from ``first`` to ``last``; only a longer list builds the sums anew."""
+        free = last - first + 1 - len(lengths)
+        if free >= 0:
+            for leaf, own in enumerate(zip(lengths + [0] * free, tokens + [0] * free, strict=True), first):
+                self.put(leaf, *own)
+            return
+        old = self.sums[self.width :]
+        new = np.concatenate((old[:first], np.stack([lengths, tokens], axis=1), old[last + 1 :]))
+        self.__init__(*new[new[:, 0] > 0].T)
+
 
 def leaves(text: str) -> list[str]:
     """Pieces of about LEAF_CHARS characters that encode independently."""
@@ -65,6 +76,11 @@ def leaves(text: str) -> list[str]:
     return found
 
 
+def split_region(region: str) -> list[str]:
+    """The leaves of an edited region. One that is no longer than two leaves stays whole, so small edits don't crumble the tree."""
+    return leaves(region) if len(region) > 2 * LEAF_CHARS else [region]
+
+
 def count(codec: Codec, text: str) -> int:
     return len(codec.encode(text)) // 4
 
@@ -76,7 +92,8 @@ def edit(tree: SegmentTree, text: str, start: int, length: int, new: str, codec:
     total = len(text)
     text = text[:start] + new + text[end:]
     if not total:
-        tree.put(0, len(text), count(codec, text))
+        parts = split_region(text)
+        tree.replace(0, tree.width - 1, [len(part) for part in parts], [count(codec, part) for part in parts])
         return text, len(text)
     first, begin = tree.leaf(max(start - 1, 0))  # with the leaf that ends where the edit starts
     last, last_begin = tree.leaf(min(end, total - 1))  # and the one that begins where it ends
@@ -91,9 +108,8 @@ def edit(tree: SegmentTree, text: str, start: int, length: int, new: str, codec:
         first -= 1
         begin -= int(tree.sums[first + tree.width, 0])
         region = text[begin:stop]
-    tree.put(first, len(region), count(codec, region))
-    for leaf in range(first + 1, last + 1):
-        tree.put(leaf, 0, 0)
+    parts = split_region(region)
+    tree.replace(first, last, [len(part) for part in parts], [count(codec, part) for part in parts])
     return text, len(region)
 
 
@@ -135,7 +151,10 @@ def edited(spark: SparkSession, text: Column, tree: Column, edits: Column, ranks
 
 
 def recount(docs: DataFrame, ranks_file: bytes) -> DataFrame:
-    """doc_id, n_tokens, n_tokens_after, n_encoded of documents (doc_id, text, edits)."""
+    """doc_id, n_tokens, n_tokens_after, n_encoded of documents (doc_id, text, edits).
+
+    Null and empty texts have no tokens before their edits. Repeated rows are edited alike. An empty table gives no rows.
+    """
     spark = docs.sparkSession
     small_batches(spark)
     trees = docs.select("doc_id", "text", "edits", token_tree(spark, F.col("text"), ranks_file).alias("tree"))
