@@ -18,8 +18,9 @@ from rentflow.sources.tables import scan_table
 
 #: (verdict, host, path beginning): what a page's host, or a host it lies under, and its path must match.
 RULES = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/")]
-#: Endings below which anyone can register a name, besides the last label.
-SUFFIXES = ["co.uk", "org.uk", "ac.uk", "com.au", "net.au", "org.au", "co.jp", "ne.jp", "com.br", "co.in", "co.nz", "co.za", "com.mx", "com.tr", "com.cn"]
+#: Second labels below which names are registered where a country's two letters follow, as in co.uk.
+SHARED = ["ac", "co", "com", "edu", "gob", "gouv", "gov", "govt", "gv", "ltd", "me", "mil", "ne", "net", "nhs", "nom", "or", "org", "plc", "sch"]
+IP_ADDRESS = r"^(\[.*\]|\d{1,3}(\.\d{1,3}){3})$"
 #: A host is blocked when its rate of bad pages is above this with about 95 % certainty.
 MOST_BAD = 0.5
 DEVIATIONS = 1.645
@@ -46,13 +47,22 @@ def matching_rule(host: Column, path: Column, rules: list[tuple[str, str, str]])
 
 
 def domain_of(host: Column) -> Column:
-    """The registered domain: one label more than the suffix."""
-    return F.when(suffix_of(host).contains("."), F.substring_index(host, ".", -3)).otherwise(F.substring_index(host, ".", -2))
+    """The registered domain: one label more than the suffix. An IP address is its own domain; ports don't count."""
+    name = without_port(host)
+    return (F.when(name.rlike(IP_ADDRESS), name).when(suffix_of(host).contains("."), F.substring_index(name, ".", -3))
+            .otherwise(F.substring_index(name, ".", -2)))
 
 
 def suffix_of(host: Column) -> Column:
-    two = F.substring_index(host, ".", -2)
-    return F.when(two.isin(SUFFIXES), two).otherwise(F.substring_index(host, ".", -1))
+    """What anyone can register a name below: the last label, or two as in co.uk. All IP addresses share the suffix ''."""
+    name = without_port(host)
+    two = F.substring_index(name, ".", -2)
+    return (F.when(name.rlike(IP_ADDRESS), "").when(two.rlike(rf"^({'|'.join(SHARED)})\.[a-z]{{2}}$"), two)
+            .otherwise(F.substring_index(name, ".", -1)))
+
+
+def without_port(host: Column) -> Column:
+    return F.regexp_replace(host, r":\d*$", "")
 
 
 def strength(units: DataFrame) -> float:
