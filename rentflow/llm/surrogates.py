@@ -1,7 +1,7 @@
 """Surrogates for personal data: keyed, of the same kind, consistent across documents.
 
-E-mail addresses, phone numbers, IP addresses, card numbers, keys and titled
-names are found in every text. Each distinct value gets a made-up value drawn
+E-mail addresses, phone numbers, IP addresses (versions 4 and 6), card numbers,
+keys and titled names are found in every text. Each distinct value gets a made-up value drawn
 with a secret key: of the same form, for names also of the same gender and
 script. Once a text names a person with a title, the full name and the family
 name are replaced without one, too, by the parts of the same surrogate.
@@ -13,8 +13,11 @@ from __future__ import annotations
 
 import hmac
 import re
+import secrets
+import unicodedata
 from bisect import bisect_right
 from collections.abc import Iterator
+from functools import cache
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -30,18 +33,24 @@ FIRST = {
     ("f", "latin"): ["Alice", "Berta", "Clara", "Diana", "Emma", "Flora", "Greta", "Helena", "Ines", "Julia", "Karin", "Laura", "Maria", "Nora", "Olivia", "Paula"],
     ("m", "cyrillic"): ["Алексей", "Борис", "Виктор", "Григорий", "Дмитрий", "Иван", "Кирилл", "Максим"],
     ("f", "cyrillic"): ["Алина", "Вера", "Галина", "Дарья", "Елена", "Ирина", "Ксения", "Мария"],
+    ("m", "greek"): ["Ανδρέας", "Γιώργος", "Δημήτρης", "Κώστας", "Μιχάλης", "Νίκος", "Πέτρος", "Σπύρος"],
+    ("f", "greek"): ["Άννα", "Ελένη", "Ιωάννα", "Κατερίνα", "Μαρία", "Σοφία", "Χριστίνα", "Όλγα"],
 }
 #: Family names are built from a beginning and an ending.
 LAST = {"latin": (["Al", "Ber", "Cor", "Dal", "El", "Far", "Gar", "Hal", "Kal", "Lin", "Mar", "Nor", "Ros", "Sal", "Tor", "Wal"], ["berg", "dale", "dorf", "field", "ford", "holm", "land", "mann", "mont", "stein", "ston", "wood"]),
-        "cyrillic": (["Бел", "Вол", "Гор", "Зим", "Кор", "Лес", "Мор", "Пол"], ["енко", "ских", "чук", "няк"])}
+        "cyrillic": (["Бел", "Вол", "Гор", "Зим", "Кор", "Лес", "Мор", "Пол"], ["енко", "ских", "чук", "няк"]),
+        "greek": (["Δελη", "Καρα", "Παπα", "Χατζη"], ["αντωνίου", "βασιλείου", "γεωργίου", "δημητρίου", "ιωάννου", "νικολάου", "στεφάνου", "χρήστου"])}
 _TITLE = "|".join(t for titles in TITLES.values() for t in titles)
 KINDS = {
     "email": r"(?<![\w.+-])[\w.+-]*\w@\w[\w-]*(?:\.\w[\w-]*)+",
     "secret": r"\b(?=[0-9a-fA-F]*\d)(?=[0-9a-fA-F]*[a-fA-F])[0-9a-fA-F]{32,}\b",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
-    "phone": r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){1,4}\b|\(\d{3}\) ?\d{3}-\d{4}\b",
+    "ip6": r"(?<![\w:])[23fF][\da-fA-F]{3}(?:(?::[\da-fA-F]{1,4}){7}|(?::[\da-fA-F]{1,4}){0,5}:(?::[\da-fA-F]{1,4}){1,6})(?![\w:])",
+    # international with at least eight digits, (012) 345-6789, or 030 1234567
+    "phone": r"(?=\+(?:[ .()-]{0,2}\d){8})\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){1,4}\b|\(\d{3}\) ?\d{3}-\d{4}\b"
+             r"|(?<![\w.,/+-])0\d{2,4}[ /-]\d{6,8}(?![\w-]|[.,]\d)",
     "card": r"(?<![\d.-])\d(?:[ -]?\d){12,18}(?![\d-])",
-    "name": rf"\b(?:{_TITLE})\.? (?:[^\W\d_a-zа-яß-ÿ][^\W\d_]+[ -]?){{1,3}}\b",
+    "name": rf"\b(?:{_TITLE})\.? (?:[^\W\d_a-zа-яß-ÿά-ώ][^\W\d_]+[ -]?){{1,3}}\b",
 }
 PATTERNS = {kind: re.compile(pattern) for kind, pattern in KINDS.items()}
 DIGIT = re.compile(r"\d")
@@ -53,7 +62,7 @@ def find_entities(text: str) -> list[tuple[int, int, str]]:
     # Most texts hold none of these signs, so most patterns need not run.
     kinds = ["email"] if "@" in text else []
     if DIGIT.search(text):
-        kinds += ["secret", "ip", "phone", "card"]
+        kinds += ["secret", "ip", "ip6", "phone", "card"]
     if any(title in text for titles in TITLES.values() for title in titles):
         kinds.append("name")
     found = sorted((m.start(), k, m.end(), kind) for k, kind in enumerate(kinds) for m in PATTERNS[kind].finditer(text))
@@ -128,8 +137,24 @@ def key_of(kind: str, spelling: str) -> str:
     return spelling.casefold()
 
 
+def script_of(name: str) -> str:
+    """The script of a name's first letter, in lower case."""
+    return unicodedata.name(name[:1] or "a", "latin").partition(" ")[0].lower()
+
+
+@cache
+def letters_like(letter: str) -> list[str]:
+    """Letters near this one that share its script, in lower case."""
+    near = map(chr, range(max(ord(letter) - 64, 0), min(ord(letter) + 64, 0x10FFFF)))
+    return [c for c in near if c.isalpha() and c == c.lower() and script_of(c) == script_of(letter)] or [letter]
+
+
 def draw(secret: bytes, kind: str, value: str, attempt: int) -> str:
-    """The surrogate of a value in its common form; another for each attempt."""
+    """The surrogate of a value in its common form; another for each attempt.
+
+    From the third attempt on surrogates grow longer than their value, so that
+    there are enough of them however many values share one short form.
+    """
     seed = hmac.digest(secret, f"{kind}\0{value}\0{attempt}".encode("utf-8", "surrogatepass"), "sha512")
     number = int.from_bytes(seed)
 
@@ -140,15 +165,26 @@ def draw(secret: bytes, kind: str, value: str, attempt: int) -> str:
 
     if kind == "name":
         gender, _, rest = value.partition(" ")
-        script = "cyrillic" if re.search(r"[а-я]", rest) else "latin"
+        script = script_of(rest)
         words = re.split(r"[ -]+", rest)
+        if script not in LAST:  # no lists: other letters of the same script
+            words[-1] += words[-1][-1] * attempt
+            return f"{gender} {' '.join(''.join(pick(letters_like(c)) for c in word) for word in words)}"
         last = "".join(pick(part) for part in LAST[script])
         for _ in range(attempt):  # more names than the lists hold: one more family name for each attempt
             last += "-" + "".join(pick(part) for part in LAST[script])
         first = [pick(FIRST[gender if gender != "n" else pick(["m", "f"]), script]) for _ in words[1:]]
-        return f"{gender} {' '.join([*first, last]).casefold()}"
-    if kind == "ip":
-        return ".".join(["10", *(pick([str(k) for k in range(256)]) for _ in range(3))])
+        return f"{gender} {' '.join([*first, last]).lower()}"
+    if kind == "ip" and attempt < 3:
+        # private addresses, then those that are never given out
+        return ".".join([pick([str(k) for k in range(240, 256)]) if attempt else "10", *(pick([str(k) for k in range(256)]) for _ in range(3))])
+    if kind in ("ip", "ip6"):  # the range kept for examples
+        return ":".join(["2001", "db8", *(f"{number >> 16 * k & 0xFFFF:x}" for k in range(6))])
+    extra = max(attempt - 1, 0)
+    if kind in ("phone", "card"):
+        value += "0" * extra
+    elif kind == "email":
+        value = "a" * extra + value
     keep = len(value) - len(value.split("@")[-1].rpartition(".")[2]) if kind == "email" else len(value)
     changed = []
     for k, char in enumerate(value):
@@ -166,8 +202,8 @@ def draw(secret: bytes, kind: str, value: str, attempt: int) -> str:
 def dress(kind: str, surrogate: str, spelling: str) -> str:
     """Write a surrogate the way the original was written: separators, capitals, title."""
     if kind in ("phone", "card"):
-        digits = iter(surrogate)
-        return re.sub(r"\d", lambda _: next(digits), spelling)
+        digits = iter(re.sub(r"\D", "", surrogate))
+        return re.sub(r"\d", lambda _: next(digits), spelling) + "".join(digits)
     if kind == "name":
         title, _, rest = spelling.partition(" ")
         if not rest or not any(title.rstrip(".") in titles for titles in TITLES.values()):
@@ -176,7 +212,7 @@ def dress(kind: str, surrogate: str, spelling: str) -> str:
         own = " ".join(surrogate.split(" ")[1:][-len(name_parts(spelling)[1]):])
         name = re.sub(r"[^\W\d_]+", lambda m: m[0].capitalize(), own)
         return (title and f"{title} ") + (name.upper() if rest.isupper() and len(rest) > 1 else name) + rest[len(rest.rstrip(' -')):]
-    if kind == "ip":
+    if kind in ("ip", "ip6"):
         return surrogate
     return "".join(s.upper() if o.isupper() else s for s, o in zip(surrogate, spelling, strict=True)) if len(surrogate) == len(spelling) else surrogate
 
@@ -227,7 +263,8 @@ def with_known_genders(mentions: DataFrame) -> DataFrame:
 def replace_personal_data(docs: DataFrame, secret: bytes) -> DataFrame:
     """doc_id, text with surrogates, n_replaced of every document.
 
-    Null and empty texts stay as they are. Repeated rows get the same text.
+    Who knows ``secret`` can test guesses of the real values, so keep it apart from the texts.
+    Null and empty texts stay as they are. Repeated rows get the same text. An empty table gives no rows.
     """
     small_batches(docs.sparkSession)
     found = stored(entities(docs).filter(F.size("found") > 0), "personal-data")
@@ -253,6 +290,9 @@ def replace_personal_data(docs: DataFrame, secret: bytes) -> DataFrame:
     return clean.unionByName(changed)
 
 
-def private_documents(spark: SparkSession, folder: str, secret: bytes = b"replace this key") -> DataFrame:
-    """Every document with surrogates in place of its personal data."""
-    return replace_personal_data(scan_table(spark, folder, "documents"), secret)
+def private_documents(spark: SparkSession, folder: str, secret: bytes | None = None) -> DataFrame:
+    """Every document with surrogates in place of its personal data.
+
+    Without a ``secret``, a new random one serves this call: the surrogates then differ from those of any other call.
+    """
+    return replace_personal_data(scan_table(spark, folder, "documents"), secret or secrets.token_bytes(32))
