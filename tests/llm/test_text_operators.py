@@ -5,10 +5,12 @@ from __future__ import annotations
 import hashlib
 import math
 import random
+import unicodedata
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from rentflow.llm import bpe, decontaminate, exact_dedup, jaccard_join, language, quality, surrogates, token_counts, toxicity, url_reputation
@@ -51,6 +53,12 @@ def test_deduplication_checks_full_bytes(spark):
     assert exact_dedup.deduplicate(table(spark, [])).count() == 0
 
 
+def test_deduplication_of_texts_that_share_an_id(spark):
+    for digest in (exact_dedup.sha256, lambda data: b"same"):
+        found = exact_dedup.deduplicate(table(spark, [(1, "a"), (1, "b"), (2, "A")]), digest).drop("digest").collect()
+        assert sorted(map(tuple, found)) == [(1, 1, 1, True), (1, 2, 2, False), (2, 2, 2, True)]
+
+
 @pytest.mark.parametrize(("most", "per_cent"), [(2000, 80), (5, 80), (2000, 70), (2000, 50)])
 def test_similar_groups_equal_brute_force(spark, most, per_cent):
     base = prose(7, 60).split()
@@ -113,6 +121,16 @@ def test_automaton_matches_one_edit():
         ("idiot", 0), ("idot", 1), ("idioot", 1), ("abcabzz", 0), ("abxab", 1)]
 
 
+@pytest.mark.parametrize(("text", "quoted"), [
+    ('he said "you idiot" to me', True), ("„du idiot“, rief er", True), ("il dit « un idiot » et part", True), ("‘the dog’s idiot’ she said", True),
+    ("»so ein idiot«", True), ("「idiot」", True), ("idiot", False), ("you don’t know, idiot, what you’re saying", False),
+    ('"yes" idiot "no"', False), ("«a» idiot «b»", False), ("« a » idiot « b »", False), ('"idiot', False), ("“a” idiot “b”", False)])
+def test_quotations_are_told_from_other_marks(text, quoted):
+    """Made-up sentences."""
+    start = text.index("idiot")
+    assert toxicity.is_quoted(text, start, start + 5) == quoted
+
+
 def test_toxicity_on_held_out_texts(spark):
     rows = [(k, prose(k, 40) + (" blockhead" if k % 4 == 0 else "") + " " + prose(k + 5000, 9)) for k in range(400)]
     labels = table(spark, [(k, int(k % 4 == 0)) for k in range(300)] + [(7, None), (None, 1)], "doc_id long, toxic int")
@@ -144,6 +162,18 @@ def test_language_mixture(spark):
     assert set(found[5].shares) == {"en", "de"} and 0.5 < found[5].shares["en"] < 0.8
 
 
+def test_language_of_odd_tables(spark):
+    """Without labels all texts are undetermined; letters beyond U+FFFF are letters (Gothic ones here)."""
+    schema = "doc_id long, text string, lang string"
+    gothic = "𐌰𐍄𐍄𐌰 𐌿𐌽𐍃𐌰𐍂 𐌸𐌿 𐌹𐌽 𐌷𐌹𐌼𐌹𐌽𐌰𐌼 "
+    learned = language.fit(table(spark, [(1, gothic * 5, "got"), (2, prose(1, 50), "x"), (2, prose(1, 50), "x")], schema))
+    docs = table(spark, [(1, gothic), (2, None), (3, ""), (4, prose(2, 100_000)), (4, prose(2, 100_000))])
+    for model, expected in ((learned, ["got", "und", "und", "x", "x"]), (language.fit(table(spark, [(1, "a", None)], schema)), ["und"] * 5)):
+        found = docs.select("doc_id", language.language(spark, docs["text"], model).alias("l")).select("doc_id", "l.lang", "l.score").collect()
+        assert [r.lang for r in sorted(found)] == expected
+        assert all(r.score == 0 for r in found if r.lang == "und")
+
+
 def test_rare_languages_are_learned(spark):
     rows = [(k, prose(k, 5), "en") for k in range(400)] + [(1000, "der schnelle braune fuchs", "de")]
     assert language.fit(table(spark, rows, "doc_id long, text string, lang string"), most=10).languages == ["de", "en"]
@@ -159,6 +189,36 @@ def test_url_rules_and_reputation(spark):
     assert (found[203].rule, found[203].verdict) == ("net/", "block")
 
 
+def test_registered_domains(spark):
+    hosts = {"a.b.co.uk": ("b.co.uk", "co.uk"), "www.tax.gov.uk:443": ("tax.gov.uk", "gov.uk"), "x.y.com": ("y.com", "com"), "10.0.0.1": ("10.0.0.1", ""),
+             "10.0.0.1:80": ("10.0.0.1", ""), "[2001:db8::1]:80": ("[2001:db8::1]", ""), "com": ("com", "com"), "": ("", "")}
+    host = F.col("host")
+    found = spark.createDataFrame([(h,) for h in hosts], "host string").select("host", url_reputation.domain_of(host), url_reputation.suffix_of(host))
+    assert {r[0]: (r[1], r[2]) for r in found.collect()} == hosts
+
+
+def test_surrogates_run_out_for_no_kind(spark):
+    """More made-up values of one short form than that form has room for."""
+    made = {"phone": [f"+1{k:03}" for k in range(600)], "email": [f"{a}@{b}.de" for a in "abcdefghijklmnopqrstuvwxyz" for b in "abcdefghijklmnopqrstuvwxyz"],
+            "card": [f"{k:02}" for k in range(90)], "ip": [f"10.0.{k}.1" for k in range(200)], "name": [f"m {chr(0x5d0 + k)}" for k in range(27)]}
+    values = [(kind, value) for kind, own in made.items() for value in own]
+    found = surrogates.distinct_surrogates(table(spark, values, "kind string, value string"), b"key").collect()
+    drawn = {(r.kind, r.surrogate) for r in found}
+    assert len(found) == len(drawn) == len(values) and not drawn & set(values)
+
+
+def test_surrogates_leave_clean_text_and_keep_scripts(spark):
+    """All names, numbers and addresses are made up."""
+    clean = "The stock rose +1500 points at 10:30, by 0.5 to 12 345; see std::move and room 030 12."
+    rows = [(1, clean), (2, "Mr Παπαδόπουλος"), (3, "Dr 王小明"), (4, "Ring 030 1234567 or +49 30 1234567"), (5, "from 2001:db8::17 and 2003:0:0:1:2:3:4:5."), (6, "господин Иванов")]
+    found = {r.doc_id: r for r in surrogates.replace_personal_data(table(spark, rows), b"key").collect()}
+    assert [found[k].n_replaced for k in range(1, 7)] == [0, 1, 1, 2, 2, 1] and found[1].text == clean
+    for k, script in ((2, "GREEK"), (3, "CJK"), (6, "CYRILLIC")):
+        name = found[k].text.split(" ", 1)[1]
+        assert name != rows[k - 1][1].split(" ", 1)[1] and all(unicodedata.name(c).startswith(script) for c in name if c.isalpha())
+    assert "1234567" not in found[4].text and "::17" not in found[5].text
+
+
 def test_surrogates_keep_coreference_and_distinctness(spark):
     rows = [(1, "Write to Ann@a.example or +1 (017) 555-7713, Mr. John Smith"), (2, "ann@a.example, +1 017 555 7713, Mr John Smith"), (3, None), (4, "")]
     found = {r.doc_id: r for r in surrogates.replace_personal_data(table(spark, rows), b"key").collect()}
@@ -195,6 +255,15 @@ def test_edits_update_counts():
             assert tree.sums[1].tolist() == [len(text), token_counts.count(codec, text)]
 
 
+def test_growing_text_keeps_small_leaves():
+    codec, text = bpe.Codec(bpe.read_ranks()), ""
+    tree = token_counts.SegmentTree(np.zeros(0, int), np.zeros(0, int))
+    for k in range(400):
+        text, encoded = token_counts.edit(tree, text, len(text), 0, " " + prose(k, 15), codec)
+        assert encoded <= 4 * token_counts.LEAF_CHARS
+    assert tree.sums[1].tolist() == [len(text), token_counts.count(codec, text)]
+
+
 def test_spelling_model_is_a_distribution(spark):
     model = quality.learn_spelling(table(spark, [(k, prose(k, 30)) for k in range(20)] + [(99, None)]))
     assert np.allclose(np.exp(model.astype(float)).reshape(-1, quality.SYMBOLS).sum(axis=1), 1, atol=0.01)
