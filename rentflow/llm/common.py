@@ -25,6 +25,29 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def write_parts(path: str, parts: Iterable[DataFrame]) -> DataFrame:
+    """Write the tables one after the other to the new folder ``path`` and read them back as one.
+
+    The shuffle files of each are removed as soon as it is written, so they never take the disk of more than one.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    for part in parts:
+        spark, schema = part.sparkSession, part.schema
+        before = spark.conf.get(setting)
+        spark.conf.set(setting, True)
+        try:
+            part.write.mode("append").parquet(path)
+        finally:
+            spark.conf.set(setting, before)
+    return spark.read.schema(schema).parquet(path)
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the running job got from ``run_dir``, filled, and no longer reads."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+
+
 def small_batches(spark: SparkSession) -> None:
     """Hand texts to Python a few megabytes at a time, so that a worker's memory stays small whatever the texts' length."""
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")

@@ -22,8 +22,9 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentflow.llm.common import code_points, fold, small_batches, stored, text_runs, texts_among
+from rentflow.llm.common import code_points, discard, fold, small_batches, stored, text_runs, texts_among, write_parts
 from rentflow.llm.words import character_span_numbers, mix
+from rentflow.session import run_dir
 from rentflow.sources.tables import scan_table
 
 #: Length of the character n-grams. Their symbols have five bits, so spelling takes SYMBOLS ** ORDER numbers.
@@ -37,6 +38,8 @@ LEAST_CHARS = 64
 #: Different words and pairs of the model, and uses of them in trusted text, that one task answers for.
 SHARD_WORDS = 500_000
 SHARD_USES = 8_000_000
+#: Parts in which pairs are counted and joined, and documents scored, one after the other, so that shuffles take less disk.
+PASSES = 6
 
 
 @cache
@@ -185,19 +188,34 @@ def learn_characters(trusted: DataFrame) -> np.ndarray:
     return np.log(chance).astype(np.float32)
 
 
-def count_pairs(trusted: DataFrame, spelling: Spelling) -> DataFrame:
-    """before, word, n, spelled (logarithm of the probability of the word's spelling) of all pairs of words in trusted texts."""
-    shared = trusted.sparkSession.sparkContext.broadcast(spelling)  # SYMBOLS ** ORDER and 0x10000 numbers
+def count_pairs(trusted: DataFrame, part: int) -> DataFrame:
+    """before, word, n of one of PASSES parts of the pairs of words in trusted texts."""
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for texts in text_runs((text for frame in frames for text in frame["text"] if text), BLOCK_CHARS):
             own = words(texts)
-            _, first, n = np.unique(pair_numbers(own.before, own.number), return_index=True, return_counts=True)
-            yield pd.DataFrame({"before": own.before[first].view(np.int64), "word": own.number[first].view(np.int64), "n": n,
-                                "spelled": shared.value.of(own)[first]})
+            pairs = pair_numbers(own.before, own.number)
+            here = np.flatnonzero(pairs % np.uint64(PASSES) == part)
+            _, first, n = np.unique(pairs[here], return_index=True, return_counts=True)
+            before, word = own.before[here[first]], own.number[here[first]]
+            order = np.argsort(before)  # equal numbers in a row take less space
+            yield pd.DataFrame({"before": before[order].view(np.int64), "word": word[order].view(np.int64), "n": n[order]})
+
+    return (trusted.select("text").mapInPandas(count, "before long, word long, n long")
+            .groupBy("before", "word").agg(F.sum("n").alias("n")).sortWithinPartitions("before"))
+
+
+def spell_words(trusted: DataFrame, spelling: Spelling) -> DataFrame:
+    """word, spelled (logarithm of the probability of its spelling) of the words in trusted texts, repeated between blocks."""
+    shared = trusted.sparkSession.sparkContext.broadcast(spelling)  # SYMBOLS ** ORDER and 0x10000 numbers
+
+    def spell(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for texts in text_runs((text for frame in frames for text in frame["text"] if text), BLOCK_CHARS):
+            own = words(texts)
+            number, first = np.unique(own.number, return_index=True)
+            yield pd.DataFrame({"word": number.view(np.int64), "spelled": shared.value.of(own)[first]})
 
-    return (trusted.select("text").mapInPandas(count, "before long, word long, n long, spelled float")
-            .groupBy("before", "word").agg(F.sum("n").alias("n"), F.max("spelled").alias("spelled")))
+    return trusted.select("text").mapInPandas(spell, "word long, spelled float")
 
 
 def discounted(counts: DataFrame) -> Column:
@@ -206,14 +224,51 @@ def discounted(counts: DataFrame) -> Column:
     return F.when(F.col("n") == 1, cut[0]).when(F.col("n") == 2, cut[1]).otherwise(cut[2])
 
 
-def learn_words(trusted: DataFrame, spelling: Spelling) -> tuple[DataFrame, float, int, int]:
-    """number, gain of every word and pair of words; the logarithm of what is left to spellings; entries, and their uses in the texts.
+def packed(numbers: np.ndarray) -> bytes:
+    """Increasing numbers as their differences, all first bytes before all second ones, so that the many zeros compress."""
+    return np.diff(numbers, prepend=np.uint64(0)).astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    """The numbers that ``packed`` was given."""
+    return np.cumsum(np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<u8").ravel(), dtype=np.uint64)
+
+
+def shard_edges(numbers: np.ndarray, shards: int) -> np.ndarray:
+    """Where each shard begins among increasing numbers; shards are ranges of numbers."""
+    return np.searchsorted((numbers >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32), np.arange(shards + 1))
+
+
+def pack_gains(gains: DataFrame, shards: int) -> DataFrame:
+    """shard, words, gains: the numbers and gains of each shard, in the order of the numbers."""
+
+    def pack(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts = [(frame["number"].to_numpy().view(np.uint64), frame["gain"].to_numpy()) for frame in frames]
+        if parts:
+            number, gain = map(np.concatenate, zip(*parts, strict=True))
+            order = np.argsort(number)
+            number, gain = number[order], gain[order].astype("<f4")
+            edge = shard_edges(number, shards).tolist()
+            own = [s for s in range(shards) if edge[s] < edge[s + 1]]
+            yield pd.DataFrame({"shard": own, "words": [packed(number[edge[s] : edge[s + 1]]) for s in own],
+                                "gains": [gain[edge[s] : edge[s + 1]].tobytes() for s in own]})
+
+    shard = F.shiftright(F.shiftrightunsigned("number", 32) * shards, 32).cast("int")
+    return gains.select("number", F.col("gain").cast("float").alias("gain")).repartitionById(shards, shard).mapInPandas(
+        pack, "shard int, words binary, gains binary")
+
+
+def learn_words(trusted: DataFrame, spelling: Spelling, path: str) -> tuple[DataFrame, float, int]:
+    """Packed gains of every word and pair of words, below ``path``; the logarithm of what is left to spellings; the number of shards.
 
     A word's gain holds what it adds as a word and as the word before the next one.
     """
-    pairs = stored(count_pairs(trusted, spelling), "pair-counts")
+    spark = trusted.sparkSession
+    pairs = write_parts(f"{path}/pairs", (count_pairs(trusted, part) for part in range(PASSES)))
     taken = discounted(pairs)
-    alone = stored(pairs.groupBy("word").agg(F.count(F.lit(1)).alias("n"), F.max("spelled").alias("spelled")), "word-counts")
+    uses = pairs.select("word", F.lit(1).alias("n"), F.lit(None).cast("float").alias("spelled"))
+    spelled = spell_words(trusted, spelling).select("word", F.lit(0).alias("n"), "spelled")
+    alone = write_parts(f"{path}/alone", [uses.unionByName(spelled).groupBy("word").agg(F.sum("n").alias("n"), F.max("spelled").alias("spelled"))])
     cut = discounted(alone)
     size = alone.agg(F.sum("n").alias("total"), F.sum(cut).alias("left")).first()
     back = float(np.log(size["left"] / size["total"])) if size["total"] else 0.0
@@ -221,21 +276,29 @@ def learn_words(trusted: DataFrame, spelling: Spelling) -> tuple[DataFrame, floa
     gain = raised((F.col("n") - cut) / F.lit(size["total"]), base)
     after = pairs.groupBy("before").agg(F.sum("n").alias("total"), F.sum(taken).alias("left"))
     # every word of a text is also the word before another, as texts begin and end with the same empty word
-    known = stored(alone.select("word", gain.alias("gain"), (base + gain).alias("chance")).join(
-        after.withColumnRenamed("before", "word"), "word").withColumn("rest", F.log(F.col("left") / F.col("total"))), "words")
+    known = write_parts(f"{path}/known", [alone.select("word", gain.alias("gain"), (base + gain).alias("chance")).join(
+        after.withColumnRenamed("before", "word"), "word").withColumn("rest", F.log(F.col("left") / F.col("total"))).drop("left")])
+    used = known.agg(F.count(F.lit(1)).alias("words"), F.sum("total").alias("total")).first()
+    shards = max(spark.sparkContext.defaultParallelism, -(-(used["words"] + (size["total"] or 0)) // SHARD_WORDS),
+                 -(-2 * (used["total"] or 0) // SHARD_USES))
 
     @F.pandas_udf("long")
     def number(before: pd.Series, word: pd.Series) -> pd.Series:
         return pd.Series(pair_numbers(before.to_numpy().view(np.uint64), word.to_numpy().view(np.uint64)).view(np.int64))
 
-    together = (pairs.select("before", "word", (F.col("n") - taken).alias("own"))
+    def together(part: int) -> DataFrame:
+        return (pairs.filter(F.pmod(F.xxhash64("before", "word"), F.lit(PASSES)) == part)
+                .select("before", "word", (F.col("n") - taken).alias("own"))
                 .join(known.select(F.col("word").alias("before"), "total", "rest"), "before")
+                .select("word", number("before", "word").alias("number"), (F.col("own") / F.col("total")).alias("own"), "rest")
                 .join(known.select("word", "chance"), "word")
-                .select(number("before", "word").alias("number"),
-                        raised(F.col("own") / F.col("total"), F.col("rest") + F.col("chance")).alias("gain")))
-    gains = known.select(F.col("word").alias("number"), (F.col("gain") + F.col("rest")).alias("gain")).unionByName(together)
-    used = known.agg(F.count(F.lit(1)).alias("words"), F.sum("total").alias("total")).first()
-    return gains, back, used["words"] + (size["total"] or 0), 2 * (used["total"] or 0)
+                .select("number", raised(F.col("own"), F.col("rest") + F.col("chance")).alias("gain")))
+
+    single = known.select(F.col("word").alias("number"), (F.col("gain") + F.col("rest")).alias("gain"))
+    gains = write_parts(f"{path}/gains", (pack_gains(table, shards) for table in (single, *map(together, range(PASSES)))))
+    for table in ("pairs", "alone", "known"):
+        discard(spark, f"{path}/{table}")
+    return gains, back, shards
 
 
 def blocks(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[list, list, list[str]]]:
@@ -259,12 +322,13 @@ def perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """doc_id, lang, perplexity (per character; null without text) of every document under a model of ``trusted`` texts.
 
     ``docs`` should come from stored tables: a repeated task must see its rows in the same order.
+    Documents are scored in PASSES parts, as what they ask of the model takes more space than their texts.
     """
-    context = docs.sparkSession.sparkContext
+    spark = docs.sparkSession
+    path = run_dir(spark, "quality")
     spelling = Spelling(learn_spelling(trusted), learn_characters(trusted))
-    gains, back, entries, uses = learn_words(trusted, spelling)
-    shards = max(context.defaultParallelism, -(-entries // SHARD_WORDS), -(-uses // SHARD_USES))
-    shared = context.broadcast(spelling)
+    gains, back, shards = learn_words(trusted, spelling, path)
+    shared = spark.sparkContext.broadcast(spelling)
 
     def ask(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """For each block its documents with the sums of their words' spelling, and for each shard its words and pairs with their documents."""
@@ -275,39 +339,35 @@ def perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
             number = np.concatenate((said.number, pair_numbers(said.before, said.number)))
             order = np.argsort(number, kind="stable")
             found, uses = np.unique(number, return_counts=True)
-            # shards are ranges of word numbers
-            edge = np.searchsorted((found >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32), np.arange(shards + 1))
+            edge = shard_edges(found, shards)
             place = np.append(0, np.cumsum(uses))[edge].tolist()
             edge = edge.tolist()
             users = np.tile(said.text.astype("<u2"), 2)[order]
             own = [s for s in range(shards) if edge[s] < edge[s + 1]]
             yield pd.DataFrame({
-                "shard": own, "block": block, "word": 0, "gain": 0.0,
-                "words": [found[edge[s] : edge[s + 1]].astype("<u8").tobytes() for s in own],
+                "shard": own, "block": block, "words": [packed(found[edge[s] : edge[s + 1]]) for s in own],
                 "uses": [uses[edge[s] : edge[s + 1]].astype("<u4").tobytes() for s in own],
                 "docs": [users[place[s] : place[s + 1]].tobytes() for s in own], "sums": None, "ids": None, "langs": None})
-            yield pd.DataFrame({"shard": [k % shards], "block": block, "word": 0, "gain": 0.0, "words": None, "uses": None, "docs": None,
+            yield pd.DataFrame({"shard": [k % shards], "block": block, "words": None, "uses": None, "docs": None,
                                 "sums": [np.stack([spelled, [len(t) for t in texts]]).astype("<f8").tobytes()], "ids": [ids], "langs": [langs]})
 
     def answer(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """What a shard's words add to each document. The shard's part of the model comes first."""
-        parts: list[pd.DataFrame] = []
-        known = gains = np.zeros(0)
+        parts: list[tuple[np.ndarray, np.ndarray]] = []
+        known, gains = np.zeros(0, np.uint64), np.zeros(0)
         for frame in frames:
-            model = frame["block"] < 0
-            if model.any():
-                parts.append(frame.loc[model, ["word", "gain"]])
-            frame = frame[~model]
-            if parts and len(frame):
-                whole = pd.concat(parts)
-                known = whole["word"].to_numpy().view(np.uint64)
-                order = np.argsort(known)
-                known, gains, parts = known[order], whole["gain"].to_numpy()[order], []
             rows = []
             for row in frame.itertuples():
+                if row.block < 0:
+                    parts.append((unpacked(row.words), np.frombuffer(row.gains, "<f4")))
+                    continue
+                if parts:
+                    known, gains = map(np.concatenate, zip(*parts, strict=True))
+                    order = np.argsort(known)
+                    known, gains, parts = known[order], gains[order], []
                 users = added = None
                 if row.words is not None:
-                    asked = np.frombuffer(row.words, "<u8")
+                    asked = unpacked(row.words)
                     at = np.minimum(np.searchsorted(known, asked), max(len(known) - 1, 0))
                     gain = np.where(known[at] == asked, gains[at], 0) if len(known) else np.zeros(len(asked))
                     sums = np.bincount(np.frombuffer(row.docs, "<u2"), np.repeat(gain, np.frombuffer(row.uses, "<u4")))
@@ -325,15 +385,20 @@ def perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
         found[length == 0] = pd.NA
         return pd.DataFrame({"doc_id": about["ids"], "lang": about["langs"], "perplexity": found})
 
-    asked = docs.select(F.col("doc_id").cast("string"), F.col("lang").cast("string"), F.col("text").cast("string")).mapInPandas(
-        ask, "shard int, block long, word long, gain double, words binary, uses binary, docs binary, sums binary, "
-             "ids array<string>, langs array<string>")
-    model = gains.select(F.shiftright(F.shiftrightunsigned("number", 32) * shards, 32).cast("int").alias("shard"),
-                         F.lit(-1).cast("long").alias("block"), F.col("number").alias("word"), "gain")
-    dealt = asked.unionByName(model, allowMissingColumns=True).repartitionById(shards, F.col("shard")).sortWithinPartitions("block")
-    answers = dealt.mapInPandas(answer, "block long, docs binary, added binary, sums binary, ids array<string>, langs array<string>")
-    return answers.groupBy("block").applyInPandas(total, "doc_id string, lang string, perplexity double").withColumn(
-        "doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
+    def scored(part: int) -> DataFrame:
+        asked = (docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(PASSES)) == part)
+                 .select(F.col("doc_id").cast("string"), F.col("lang").cast("string"), F.col("text").cast("string"))
+                 .mapInPandas(ask, "shard int, block long, words binary, uses binary, docs binary, sums binary, "
+                                   "ids array<string>, langs array<string>"))
+        model = gains.withColumn("block", F.lit(-1).cast("long"))
+        dealt = asked.unionByName(model, allowMissingColumns=True).repartitionById(shards, F.col("shard")).sortWithinPartitions("block")
+        answers = dealt.mapInPandas(answer, "block long, docs binary, added binary, sums binary, ids array<string>, langs array<string>")
+        return answers.groupBy("block").applyInPandas(total, "doc_id string, lang string, perplexity double").withColumn(
+            "doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
+
+    found = write_parts(f"{path}/perplexity", map(scored, range(PASSES)))
+    discard(spark, f"{path}/gains")
+    return found
 
 
 def judge_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = QUANTILE) -> DataFrame:
@@ -347,8 +412,9 @@ def judge_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = QUA
     ids = trusted_ids.select("doc_id").distinct()
     # The threshold comes from trusted documents that the model has not seen.
     unseen = fold("doc_id", 5) == 0
-    texts = stored(texts_among(docs, ids.filter(~unseen)), "trusted")
-    scored = stored(perplexities(docs, texts), "perplexity")
+    path = run_dir(docs.sparkSession, "trusted")
+    scored = perplexities(docs, write_parts(path, [texts_among(docs, ids.filter(~unseen))]))
+    discard(docs.sparkSession, path)
     trusted = scored.join(ids.filter(unseen), "doc_id", "left_semi").filter("perplexity is not null")
     limit = F.percentile_approx("perplexity", quantile, 10_000).alias("threshold")
     overall = trusted.agg(limit).first()["threshold"]
