@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import unicodedata
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -38,8 +38,9 @@ LEAST_CHARS = 64
 #: Different words and pairs of the model, and uses of them in trusted text, that one task answers for.
 SHARD_WORDS = 500_000
 SHARD_USES = 8_000_000
-#: Parts in which pairs are counted and joined, and documents scored, one after the other, so that shuffles take less disk.
-PASSES = 6
+#: Parts in which pairs are counted and joined, and in which documents are scored, one after the other, so that shuffles take less disk.
+PAIR_PARTS = 3
+DOCUMENT_PARTS = 8
 
 
 @cache
@@ -189,13 +190,13 @@ def learn_characters(trusted: DataFrame) -> np.ndarray:
 
 
 def count_pairs(trusted: DataFrame, part: int) -> DataFrame:
-    """before, word, n of one of PASSES parts of the pairs of words in trusted texts."""
+    """before, word, n of one of PAIR_PARTS parts of the pairs of words in trusted texts."""
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for texts in text_runs((text for frame in frames for text in frame["text"] if text), BLOCK_CHARS):
             own = words(texts)
             pairs = pair_numbers(own.before, own.number)
-            here = np.flatnonzero(pairs % np.uint64(PASSES) == part)
+            here = np.flatnonzero(pairs % np.uint64(PAIR_PARTS) == part)
             _, first, n = np.unique(pairs[here], return_index=True, return_counts=True)
             before, word = own.before[here[first]], own.number[here[first]]
             order = np.argsort(before)  # equal numbers in a row take less space
@@ -261,14 +262,17 @@ def pack_gains(gains: DataFrame, shards: int) -> DataFrame:
 def learn_words(trusted: DataFrame, spelling: Spelling, path: str) -> tuple[DataFrame, float, int]:
     """Packed gains of every word and pair of words, below ``path``; the logarithm of what is left to spellings; the number of shards.
 
-    A word's gain holds what it adds as a word and as the word before the next one.
+    A word's gain holds what it adds as a word and as the word before the next one. Tables go when they are no longer
+    read, ``path``/trusted among them, where the caller may have put the texts.
     """
     spark = trusted.sparkSession
-    pairs = write_parts(f"{path}/pairs", (count_pairs(trusted, part) for part in range(PASSES)))
+    parts = [write_parts(f"{path}/pairs-{part}", [count_pairs(trusted, part)]) for part in range(PAIR_PARTS)]
+    pairs = reduce(DataFrame.unionByName, parts)
     taken = discounted(pairs)
     uses = pairs.select("word", F.lit(1).alias("n"), F.lit(None).cast("float").alias("spelled"))
     spelled = spell_words(trusted, spelling).select("word", F.lit(0).alias("n"), "spelled")
     alone = write_parts(f"{path}/alone", [uses.unionByName(spelled).groupBy("word").agg(F.sum("n").alias("n"), F.max("spelled").alias("spelled"))])
+    discard(spark, f"{path}/trusted")
     cut = discounted(alone)
     size = alone.agg(F.sum("n").alias("total"), F.sum(cut).alias("left")).first()
     back = float(np.log(size["left"] / size["total"])) if size["total"] else 0.0
@@ -278,6 +282,7 @@ def learn_words(trusted: DataFrame, spelling: Spelling, path: str) -> tuple[Data
     # every word of a text is also the word before another, as texts begin and end with the same empty word
     known = write_parts(f"{path}/known", [alone.select("word", gain.alias("gain"), (base + gain).alias("chance")).join(
         after.withColumnRenamed("before", "word"), "word").withColumn("rest", F.log(F.col("left") / F.col("total"))).drop("left")])
+    discard(spark, f"{path}/alone")
     used = known.agg(F.count(F.lit(1)).alias("words"), F.sum("total").alias("total")).first()
     shards = max(spark.sparkContext.defaultParallelism, -(-(used["words"] + (size["total"] or 0)) // SHARD_WORDS),
                  -(-2 * (used["total"] or 0) // SHARD_USES))
@@ -286,18 +291,19 @@ def learn_words(trusted: DataFrame, spelling: Spelling, path: str) -> tuple[Data
     def number(before: pd.Series, word: pd.Series) -> pd.Series:
         return pd.Series(pair_numbers(before.to_numpy().view(np.uint64), word.to_numpy().view(np.uint64)).view(np.int64))
 
-    def together(part: int) -> DataFrame:
-        return (pairs.filter(F.pmod(F.xxhash64("before", "word"), F.lit(PASSES)) == part)
-                .select("before", "word", (F.col("n") - taken).alias("own"))
+    def together(part: DataFrame) -> DataFrame:
+        return (part.select("before", "word", (F.col("n") - taken).alias("own"))
                 .join(known.select(F.col("word").alias("before"), "total", "rest"), "before")
                 .select("word", number("before", "word").alias("number"), (F.col("own") / F.col("total")).alias("own"), "rest")
                 .join(known.select("word", "chance"), "word")
                 .select("number", raised(F.col("own"), F.col("rest") + F.col("chance")).alias("gain")))
 
-    single = known.select(F.col("word").alias("number"), (F.col("gain") + F.col("rest")).alias("gain"))
-    gains = write_parts(f"{path}/gains", (pack_gains(table, shards) for table in (single, *map(together, range(PASSES)))))
-    for table in ("pairs", "alone", "known"):
-        discard(spark, f"{path}/{table}")
+    gains = write_parts(f"{path}/gains", [pack_gains(
+        known.select(F.col("word").alias("number"), (F.col("gain") + F.col("rest")).alias("gain")), shards)])
+    for k, part in enumerate(parts):
+        gains = write_parts(f"{path}/gains", [pack_gains(together(part), shards)])
+        discard(spark, f"{path}/pairs-{k}")
+    discard(spark, f"{path}/known")
     return gains, back, shards
 
 
@@ -318,14 +324,15 @@ def blocks(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[list, list, list[st
         yield held
 
 
-def perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+def perplexities(docs: DataFrame, trusted: DataFrame, path: str | None = None) -> DataFrame:
     """doc_id, lang, perplexity (per character; null without text) of every document under a model of ``trusted`` texts.
 
     ``docs`` should come from stored tables: a repeated task must see its rows in the same order.
-    Documents are scored in PASSES parts, as what they ask of the model takes more space than their texts.
+    Documents are scored in DOCUMENT_PARTS parts, as what they ask of the model takes more space than their texts.
+    ``path`` is the new folder of this run; its table ``trusted``, if there is one, is removed once it is counted.
     """
     spark = docs.sparkSession
-    path = run_dir(spark, "quality")
+    path = path or run_dir(spark, "quality")
     spelling = Spelling(learn_spelling(trusted), learn_characters(trusted))
     gains, back, shards = learn_words(trusted, spelling, path)
     shared = spark.sparkContext.broadcast(spelling)
@@ -363,7 +370,7 @@ def perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
                     continue
                 if parts:
                     known, gains = map(np.concatenate, zip(*parts, strict=True))
-                    order = np.argsort(known)
+                    order = np.argsort(known, kind="stable")  # merges the sorted parts
                     known, gains, parts = known[order], gains[order], []
                 users = added = None
                 if row.words is not None:
@@ -386,7 +393,7 @@ def perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
         return pd.DataFrame({"doc_id": about["ids"], "lang": about["langs"], "perplexity": found})
 
     def scored(part: int) -> DataFrame:
-        asked = (docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(PASSES)) == part)
+        asked = (docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(DOCUMENT_PARTS)) == part)
                  .select(F.col("doc_id").cast("string"), F.col("lang").cast("string"), F.col("text").cast("string"))
                  .mapInPandas(ask, "shard int, block long, words binary, uses binary, docs binary, sums binary, "
                                    "ids array<string>, langs array<string>"))
@@ -396,7 +403,7 @@ def perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
         return answers.groupBy("block").applyInPandas(total, "doc_id string, lang string, perplexity double").withColumn(
             "doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
 
-    found = write_parts(f"{path}/perplexity", map(scored, range(PASSES)))
+    found = write_parts(f"{path}/perplexity", map(scored, range(DOCUMENT_PARTS)))
     discard(spark, f"{path}/gains")
     return found
 
@@ -412,9 +419,8 @@ def judge_quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = QUA
     ids = trusted_ids.select("doc_id").distinct()
     # The threshold comes from trusted documents that the model has not seen.
     unseen = fold("doc_id", 5) == 0
-    path = run_dir(docs.sparkSession, "trusted")
-    scored = perplexities(docs, write_parts(path, [texts_among(docs, ids.filter(~unseen))]))
-    discard(docs.sparkSession, path)
+    path = run_dir(docs.sparkSession, "quality")
+    scored = perplexities(docs, write_parts(f"{path}/trusted", [texts_among(docs, ids.filter(~unseen))]), path)
     trusted = scored.join(ids.filter(unseen), "doc_id", "left_semi").filter("perplexity is not null")
     limit = F.percentile_approx("perplexity", quantile, 10_000).alias("threshold")
     overall = trusted.agg(limit).first()["threshold"]
