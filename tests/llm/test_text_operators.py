@@ -368,3 +368,15 @@ def test_pipeline_stages_keep_columns_and_take_effect(spark, scratch):
     result = {r.doc_id: r for r in corpus_pipeline.run(spark, f"{scratch}/small").collect()}
     assert set(result) == {*range(60), 201, 203, 204} - ({3} if 3 not in result else set())
     assert result[204].n_tokens == 0 and result[5].decoded_sha256 == hashlib.sha256(prose(5, 60).encode()).hexdigest()
+
+
+def test_packed_numbers_come_back():
+    numbers = np.array([0, 1, 255, 256, 1 << 40, (1 << 64) - 1], np.uint64)
+    assert (quality.unpacked(quality.packed(numbers)) == numbers).all()
+    assert len(quality.unpacked(quality.packed(numbers[:0]))) == 0
+
+
+def test_quality_without_trusted_texts_keeps_every_text(spark):
+    docs = table(spark, [(1, None, "ka lo"), (1, None, "ka lo"), (None, "x", "mi"), (2, "x", None)], "doc_id long, lang string, text string")
+    found = quality.judge_quality(docs, table(spark, [], "doc_id long")).collect()
+    assert sorted((r.doc_id or 0, r.keep, r.perplexity is None) for r in found) == [(0, True, False), (1, True, False), (1, True, False), (2, False, True)]
