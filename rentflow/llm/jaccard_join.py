@@ -21,9 +21,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rentflow.llm.common import small_batches, stored, text_runs
+from rentflow.llm.common import small_batches, stored, text_runs, write_parts
 from rentflow.llm.components import components
 from rentflow.llm.words import SPACED, mix, word_numbers
+from rentflow.session import run_dir
 from rentflow.sources.tables import scan_table
 
 BLOCK_CHARS = 1 << 19
@@ -31,6 +32,8 @@ BLOCK_CHARS = 1 << 19
 REGION_SETS = 2_000
 REGION_GRAMS = 2_000_000
 PIVOTS = 8
+#: So many blocks further, on either side, a set is copied at a time where pairs of blocks are joined.
+STEPS = 4
 
 
 def shingles(texts: list[str], size: int) -> list[np.ndarray]:
@@ -139,13 +142,47 @@ def by_size(regions: DataFrame, per_cent: int) -> DataFrame:
         F.concat_ws("/", "region", "class").alias("region"), "set_id", "n", "grams")
 
 
-def divide(regions: DataFrame, per_cent: int, most: int, grams: int) -> DataFrame:
+def by_rare_grams(regions: DataFrame, per_cent: int) -> DataFrame:
+    """Split regions into sets that share one of their rarest n-grams, directly or through others.
+
+    Rare means few uses in the region. Linked sets share so many n-grams that one
+    of them is among the rarest n - shared + 1 of both, so a template that many
+    documents fill in differently gathers none of them. Sets that share no rare
+    n-gram have no link and are left out.
+    """
+    def spell(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for begin in range(0, len(frame), 64):
+                part = frame.iloc[begin : begin + 64]
+                yield pd.DataFrame({"region": np.repeat(part["region"].to_numpy(), part["n"]), "node": np.repeat(part["node"].to_numpy(), part["n"]),
+                                    "n": np.repeat(part["n"].to_numpy(), part["n"]), "gram": np.frombuffer(b"".join(part["grams"]), "<i8")})
+
+    # a node is a set in one region: by its size, a set may be in two
+    nodes = regions.withColumn("node", F.xxhash64("region", "set_id"))
+    # one 64-bit number names an n-gram of a region
+    held = nodes.select("region", "node", "n", "grams").mapInPandas(spell, "region string, node long, n long, gram long").select(
+        "node", "n", F.xxhash64("region", "gram").alias("gram"))
+    uses = held.groupBy("gram").agg(F.count(F.lit(1)).alias("uses")).filter("uses > 1")
+    own = Window.partitionBy("node")  # a set's n-grams: bounded by its text
+    rarest = F.col("n") - F.ceil(F.col("n") * per_cent / 100) + 1
+    rare = stored(held.join(uses, "gram").withColumn("rank", F.row_number().over(own.orderBy("uses", "gram")))
+                  .withColumn("shared", F.count(F.lit(1)).over(own)).filter(F.col("rank") + F.col("n") - F.col("shared") <= rarest)
+                  .select("node", "gram"), "rare-grams")
+    hubs = rare.groupBy("gram").agg(F.min("node").alias("hub"))
+    found = components(rare.join(hubs, "gram").filter("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b")))
+    return nodes.join(found, "node").select(F.concat_ws("/", "region", "component").alias("region"), "set_id", "n", "grams")
+
+
+def divide(regions: DataFrame, per_cent: int, most: int, grams: int) -> list[DataFrame]:
     """Divide regions (region, set_id, n, grams) until each has at most ``most`` sets and ``grams`` n-grams.
 
-    Every linked pair still meets in a region.
+    Every linked pair still meets in a region. Large regions are divided by size
+    and rare n-grams first, then by pivots. The regions come in parts to be joined
+    one after the other: where only pairs of blocks are left, all copies of a set
+    together grow with the region, but those of one part do not.
     """
     reach = 2 * (100 - per_cent) / 100 + 1e-9
-    ready, level = [], 0
+    ready, later, level = [], [], 0
 
     def deal(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """The cells of each set: its nearest pivot's, and those of pivots nearly as near."""
@@ -160,11 +197,12 @@ def divide(regions: DataFrame, per_cent: int, most: int, grams: int) -> DataFram
         sizes = regions.groupBy("region").agg(F.count(F.lit(1)).alias("sets"), F.sum("n").alias("total"))
         large = stored(sizes.filter((F.col("sets") > most) | ((F.col("total") > grams) & (F.col("sets") > 2))), "large-regions")
         if large.isEmpty():
-            return _all([*ready, regions])
+            return [_all([*ready, regions]), *later]
         ready.append(regions.join(large, "region", "left_anti"))
         rest = regions.join(large, "region")
         if not level:
-            regions, level = stored(by_size(rest.drop("sets", "total"), per_cent), "sized"), 1
+            sized = stored(by_size(rest.drop("sets", "total"), per_cent), "sized")
+            regions, level = stored(by_rare_grams(sized, per_cent), "rare-regions"), 1
             continue
         first = Window.partitionBy("region").orderBy(F.xxhash64("set_id", F.lit(level)), "set_id")
         pivots = (rest.withColumn("place", F.row_number().over(first)).filter(F.col("place") <= PIVOTS)
@@ -178,10 +216,14 @@ def divide(regions: DataFrame, per_cent: int, most: int, grams: int) -> DataFram
                        .filter("own > 0.7 * sets or copies > 3 * sets").select("region"), "alike")
         blocks = F.ceil(2 * F.greatest(F.col("sets") / most, F.col("total") / grams)).cast("int")
         own = F.pmod(F.xxhash64("set_id"), blocks).cast("int")
-        pairs = (dealt.join(alike, "region").withColumn("own", own)
-                 .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))))
-        ready.append(pairs.select(F.concat_ws("/", "region", F.least("own", "other"), F.greatest("own", "other")).alias("region"),
-                                  "set_id", "n", "grams"))
+        # Block k meets the blocks k, k + 1, ... around a circle; each pair has its smaller distance on it.
+        own_block = dealt.join(alike, "region").withColumn("blocks", blocks).withColumn("own", own)
+        widest = own_block.agg(F.max("blocks")).first()[0] or 0
+        pairs = own_block.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumn(
+            "apart", F.least(F.pmod(F.col("other") - F.col("own"), "blocks"), F.pmod(F.col("own") - F.col("other"), "blocks")))
+        later += [pairs.filter(F.col("apart").between(first_step, first_step + STEPS - 1)).select(
+            F.concat_ws("/", "region", F.least("own", "other"), F.greatest("own", "other")).alias("region"), "set_id", "n", "grams")
+            for first_step in range(0, widest // 2 + 1 if widest else 0, STEPS)]
         regions = dealt.join(alike, "region", "left_anti").withColumn("cell", F.explode("cells")).select(
             F.concat_ws("/", "region", "cell").alias("region"), "set_id", "n", "grams")
         level += 1
@@ -253,7 +295,8 @@ def similar_groups(docs: DataFrame, size: int = 5, per_cent: int = 80, most: int
         found = join_region(frame["set_id"].to_numpy(), [np.frombuffer(b, "<u8") for b in frame["grams"]], per_cent) if len(frame) > 1 else []
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
-    links = divide(regions, per_cent, most, grams).groupBy("region").applyInPandas(link, "a long, b long")
+    links = write_parts(run_dir(docs.sparkSession, "links"), (
+        part.groupBy("region").applyInPandas(link, "a long, b long") for part in divide(regions, per_cent, most, grams)))
     group = stored(components(links), "groups")
     grouped = nodes.join(group.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
         "class", F.coalesce("component", "set_id"))

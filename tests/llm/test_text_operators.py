@@ -81,6 +81,26 @@ def test_similar_groups_equal_brute_force(spark, most, per_cent):
     assert {tuple(r) for r in found} == {(i, len(sets[i]), group[i]) for i in sets}
 
 
+def test_near_copies_of_filled_in_templates_are_not_copied_to_each_other(spark):
+    """However many texts share a template, each part holds few copies of a text, and linked texts meet in one."""
+    template = prose(3, 120)
+    texts = [f"{template} {prose(1000 + k, 60)}" for k in range(240)]
+    texts += [f"{t} end" for t in texts[:5]]  # links
+    alike = [" ".join(f"{w}{k}" if i == k else w for i, w in enumerate(prose(4, 400).split())) for k in range(120)]
+    rows = [(region, k, len(s), bytearray(s.astype("<u8").tobytes())) for region, some in (("a", texts), ("b", alike))
+            for k, s in enumerate(jaccard_join.shingles(some, 3))]
+    regions = spark.createDataFrame(rows, "region string, set_id long, n long, grams binary")
+    parts = [[(r.region, r.set_id) for r in part.select("region", "set_id").collect()] for part in jaccard_join.divide(regions, 90, 10, 10**9)]
+    assert max(len(part) for part in parts) <= 2 * jaccard_join.STEPS * len(rows)
+    assert sum(region.startswith("a/") for part in parts for region, _ in part) <= 20
+    held = {}
+    for region, k in (place for part in parts for place in part):
+        held.setdefault(region, set()).add(k)
+    assert all(any({k, 240 + k} <= own for region, own in held.items() if region[0] == "a") for k in range(5))
+    met = {(i, j) for region, own in held.items() if region[0] == "b" for i in own for j in own if i < j}
+    assert len(met) == 120 * 119 // 2
+
+
 def test_anchors_of_linked_sets_meet():
     """Of two linked sets, an anchor remains on both sides after each left out what it can spare."""
     for per_cent in range(10, 101, 10):
