@@ -1,8 +1,8 @@
 """Integrity rules of the rental schema, checked over whole tables.
 
 Each check returns the offending keys with the rule they break instead of
-aborting. Large child tables are reduced to (value, count) with a partial
-aggregate before any join against their parents.
+aborting. References are counted for all tables at once, in tasks of a bounded
+number of rows (see ``references``).
 """
 
 from __future__ import annotations
@@ -137,6 +137,57 @@ def check_one_open_rental_per_copy(rental_current: DataFrame) -> DataFrame:
     )
 
 
+#: Rows that one task counts. Runs of ids take few bytes in a shuffle and many in memory, so tasks are dealt by rows.
+ROWS_PER_TASK = 500_000
+#: Tasks that first count the rows naming one parent, however many they are.
+SPREAD = 16
+
+
+def references(tables: dict[str, DataFrame], rows_per_task: int = ROWS_PER_TASK) -> tuple[DataFrame, dict[str, list[str]]]:
+    """Every parent id that exists or is named: (parent, id, known, uses).
+
+    ``parent`` is the place of its table in the dictionary that is returned too, with
+    the rules ('child.column') of each parent table. ``uses`` has the number of
+    child rows under each rule, in their order; ``known`` says whether a parent row has the id.
+    """
+    keys = [(child, col, parent) for child, col, parent in FOREIGN_KEYS if child in tables]
+    rules = {p: [f"{child}.{col}" for child, col, parent in keys if parent == p] for p in sorted({p for _, _, p in FOREIGN_KEYS if p in tables})}
+    places = {rule: (p, k) for p, parent in enumerate(rules) for k, rule in enumerate(rules[parent])}
+
+    named = []
+    for child in sorted({child for child, _, _ in keys}):
+        own = [(col, *places[f"{child}.{col}"]) for c, col, parent in keys if c == child and parent in rules]
+        if own:
+            spread = F.pmod(F.xxhash64(first_column(child), *[col for col, _, _ in own]), F.lit(SPREAD)).cast("int")
+            named.append(tables[child].select(spread.alias("spread"), F.explode(F.array(*[
+                F.struct(F.lit(p).alias("parent"), F.lit(k).alias("rule"), F.col(col).cast("long").alias("id")) for col, p, k in own
+            ])).alias("r")).select("spread", "r.*").filter("id is not null"))
+    known = _union([tables[t].select(F.lit(p).alias("parent"), F.col(first_column(t)).cast("long").alias("id"), F.lit(True).alias("known"),
+                                     F.lit(None).cast("int").alias("rule"), F.lit(0).cast("long").alias("n")) for p, t in enumerate(rules)])
+
+    sizes = _union([df.select(F.lit(name).alias("name")) for name, df in tables.items()]).groupBy("name").count().collect()  # one per table
+    columns = {name: (name in rules) + sum(child == name for child, _, _ in keys) for name in tables}
+    tasks = -(-sum(row["count"] * columns[row["name"]] for row in sizes) // rows_per_task) or 1
+    if named:
+        counts = _union(named).repartition(tasks, "parent", "id", "spread").groupBy("parent", "id", "spread", "rule").agg(F.count(F.lit(1)).alias("n"))
+        known = known.unionByName(counts.select("parent", "id", F.lit(False).alias("known"), "rule", "n"))
+    uses = [F.sum(F.when(F.col("rule") == k, F.col("n")).otherwise(0)).alias(f"uses_{k}") for k in range(max([1, *map(len, rules.values())]))]
+    found = known.repartition(tasks, "parent", "id").groupBy("parent", "id").agg(F.max("known").alias("known"), *uses)
+    return found.select("parent", "id", "known", F.array(*[f"uses_{k}" for k in range(len(uses))]).alias("uses")), rules
+
+
+def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
+    """(rule, missing_id, n): child values naming no parent row; n counts child rows."""
+    found, rules = references(tables)
+    names = F.array(*[F.array(*[F.lit(rule) for rule in own]).cast("array<string>") for own in rules.values()])
+    return (
+        found.filter(~F.col("known"))
+        .select("parent", F.col("id").alias("missing_id"), F.posexplode("uses").alias("rule", "n"))
+        .filter("n > 0")
+        .select(names[F.col("parent")][F.col("rule")].alias("rule"), "missing_id", "n")
+    )
+
+
 def _child_counts(tables: dict[str, DataFrame], child: str, col: str) -> DataFrame:
     return (
         tables[child]
@@ -151,20 +202,6 @@ def _parent_ids(tables: dict[str, DataFrame], parent: str) -> DataFrame:
     return tables[parent].select(F.col(first_column(parent)).cast("long").alias("_v")).distinct()
 
 
-def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
-    """(rule, missing_id, n): child values naming no parent row; n counts child rows."""
-    out = []
-    for child, col, parent in FOREIGN_KEYS:
-        if child not in tables or parent not in tables:
-            continue
-        out.append(
-            _child_counts(tables, child, col)
-            .join(_parent_ids(tables, parent), "_v", "left_anti")
-            .select(F.lit(f"{child}.{col}").alias("rule"), F.col("_v").alias("missing_id"), "n")
-        )
-    return _union(out)
-
-
 def restrict_delete(tables: dict[str, DataFrame]) -> DataFrame:
     """(table_name, id, allowed, references) for every parent row.
 

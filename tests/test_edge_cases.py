@@ -238,3 +238,19 @@ def test_payment_for_another_customers_rental(spark):
     staff = spark.createDataFrame([(1, "S", "T", 1, None, 1, True, "s", None, None, T0)], SCHEMAS["staff"])
     out = requests.apply_payments(reqs, lookup, frame(spark, "renter", [renter(1), renter(2)]), staff, 0)
     assert out.collect()[0].status == "WRONG_CUSTOMER"
+
+
+def test_references_are_counted_in_tasks_of_bounded_size(spark):
+    """Ids in a row take few bytes in a shuffle; a task still gets few of them, and one id that many rows name is counted whole."""
+    ids = spark.range(1, 40_001)
+    tables = {
+        "inventory": ids.select(F.col("id").alias("inventory_id"), F.lit(7).cast("long").alias("film_id"), F.lit(None).cast("long").alias("store_id")),
+        "film": spark.createDataFrame([(7,), (8,)], "film_id long"),
+        "rental": ids.select("id", (F.col("id") + 10).alias("inventory_id"), F.lit(None).cast("long").alias("customer_id"),
+                             F.lit(None).cast("long").alias("staff_id")).withColumnRenamed("id", "rental_id"),
+    }
+    found, _ = integrity.references(tables, rows_per_task=5_000)
+    sizes = found.groupBy(F.spark_partition_id()).count().collect()
+    assert max(row["count"] for row in sizes) <= 10_000
+    missing = {tuple(r) for r in integrity.check_foreign_keys(tables).collect()}
+    assert missing == {("rental.inventory_id", 40_000 + k, 1) for k in range(1, 11)}
