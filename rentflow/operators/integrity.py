@@ -188,45 +188,16 @@ def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def _child_counts(tables: dict[str, DataFrame], child: str, col: str) -> DataFrame:
-    return (
-        tables[child]
-        .filter(F.col(col).isNotNull())
-        .groupBy(col)
-        .agg(F.count(F.lit(1)).alias("n"))
-        .select(F.col(col).cast("long").alias("_v"), "n")
-    )
-
-
-def _parent_ids(tables: dict[str, DataFrame], parent: str) -> DataFrame:
-    return tables[parent].select(F.col(first_column(parent)).cast("long").alias("_v")).distinct()
-
-
 def restrict_delete(tables: dict[str, DataFrame]) -> DataFrame:
     """(table_name, id, allowed, references) for every parent row.
 
     A row may be deleted only when no child row references it.
     """
-    out = []
-    parents = sorted({p for _, _, p in FOREIGN_KEYS if p in tables})
-    for parent in parents:
-        refs = [
-            _child_counts(tables, child, col)
-            for child, col, p in FOREIGN_KEYS
-            if p == parent and child in tables
-        ]
-        total = _union(refs).groupBy("_v").agg(F.sum("n").alias("_refs"))
-        out.append(
-            _parent_ids(tables, parent)
-            .join(total, "_v", "left")
-            .select(
-                F.lit(parent).alias("table_name"),
-                F.col("_v").alias("id"),
-                F.col("_refs").isNull().alias("allowed"),
-                F.coalesce("_refs", F.lit(0)).cast("long").alias("references"),
-            )
-        )
-    return _union(out)
+    found, rules = references(tables)
+    total = F.aggregate("uses", F.lit(0).cast("long"), lambda a, n: a + n)
+    return found.filter("known").select(
+        F.array(*map(F.lit, rules))[F.col("parent")].alias("table_name"), "id", (total == 0).alias("allowed"), total.alias("references")
+    )
 
 
 def cascade_key_update(

@@ -254,3 +254,5 @@ def test_references_are_counted_in_tasks_of_bounded_size(spark):
     assert max(row["count"] for row in sizes) <= 10_000
     missing = {tuple(r) for r in integrity.check_foreign_keys(tables).collect()}
     assert missing == {("rental.inventory_id", 40_000 + k, 1) for k in range(1, 11)}
+    kept = {tuple(r) for r in integrity.restrict_delete(tables).filter("table_name = 'film' or allowed and table_name = 'inventory'").collect()}
+    assert kept == {("film", 7, False, 40_000), ("film", 8, True, 0)} | {("inventory", k, True, 0) for k in range(1, 11)}
