@@ -21,6 +21,8 @@ from rentflow.streaming.state import complete_attempts, latest_batch, write_batc
 
 BUCKETS = 32
 FULL_EVERY = 20
+#: Tasks that fill one bucket from a rental log at most.
+SHARES = 16
 
 
 class KeyedImages:
@@ -63,9 +65,22 @@ class KeyedImages:
         last = rows.groupBy("rental_id").agg(F.max_by(F.struct(*RENTAL_COLUMNS), "batch").alias("_r")).select("_r.*")
         return open_rentals(last) if self.only_open else last
 
+    def started(self, batch_id: int) -> bool:
+        """Whether the rentals from before the first batch are stored."""
+        return latest_batch(self.spark, self.root, f"{self.name}_full", batch_id + 1) is not None
+
+    def load(self, log: DataFrame, batch_id: int) -> None:
+        """Store the latest images of a rental log. Needs rental_id as key: one shuffle both reduces the log and fills the buckets."""
+        rows = log.select(*RENTAL_COLUMNS).withColumn("bucket", self.bucket()).withColumn("share", F.pmod(F.xxhash64(self.key), F.lit(SHARES)))
+        # one struct of all columns is sorted and not hashed, which takes a task a fraction of the memory
+        latest = rows.repartition("bucket", "share").groupBy("bucket", "share", "rental_id").agg(
+            F.max_by(F.struct(*RENTAL_COLUMNS), "last_update").alias("_r"))
+        current = latest.select(*["rental_id" if c == "rental_id" else f"_r.{c}" for c in RENTAL_COLUMNS], "bucket")
+        write_batch(current, self.root, f"{self.name}_full", batch_id, by=["bucket"])
+
     def begin(self, current: DataFrame, batch_id: int) -> None:
         """Store the rentals from before the first batch, or the whole state anew when it is due."""
-        if latest_batch(self.spark, self.root, f"{self.name}_full", batch_id + 1) is None:
+        if not self.started(batch_id):
             self._write(open_rentals(current) if self.only_open else current, f"{self.name}_full", batch_id)
         elif batch_id % self.full_every == 0:
             self._write(self.current(self.stored(batch_id)), f"{self.name}_full", batch_id)

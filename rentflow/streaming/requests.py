@@ -77,9 +77,14 @@ class RequestState:
         ]
 
     def begin(self, batch_id: int) -> None:
-        """Bring the rentals into buckets before the first batch."""
-        current = current_rentals(self.base["rental"])
-        for images in self.images:
+        """Bring the rentals into buckets before the first batch; their log is read and reduced once."""
+        if self.by_rental.started(batch_id):
+            current = current_rentals(self.base["rental"])  # read only if the first attempt ended here
+            self.by_rental.begin(current, batch_id)
+        else:
+            self.by_rental.load(self.base["rental"], batch_id)
+            current = self.by_rental.stored(batch_id)
+        for images in (self.by_copy, self.by_customer):
             images.begin(current, batch_id)
 
     def touched(self, req: DataFrame, batch_id: int) -> DataFrame:

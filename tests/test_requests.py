@@ -174,6 +174,25 @@ def test_outcomes_do_not_depend_on_the_number_of_files(spark, files):
     assert {r.request_id: r.batch_no for r in got} == {i: bisect.bisect_right(ends, place) + 1 for i, place in first.items()}
 
 
+def test_a_stream_reads_the_rental_log_once_to_start(spark, tmp_path):
+    # Made-up rentals, each with an open image and, for odd ones, a later one that is returned.
+    t0, t1 = dt.datetime(2022, 8, 1), dt.datetime(2022, 8, 2)
+    rows = [(k, t0, k % 7, k, None, 1, t0) for k in range(60)] + [(k, t0, k % 7, k, t1, 1, t1) for k in range(1, 60, 2)]
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(frames):
+        for frame in frames:
+            seen.add(len(frame))
+            yield frame
+
+    log = spark.createDataFrame(rows, SCHEMAS["rental"])
+    state = RequestState(spark, str(tmp_path), {"rental": log.mapInPandas(count, SCHEMAS["rental"])})
+    state.begin(0)
+    assert seen.value == len(rows)
+    stored = [sorted(r.rental_id for r in images.current(images.stored(0)).collect()) for images in state.images]
+    assert stored == [list(range(60)), list(range(0, 60, 2)), list(range(0, 60, 2))]
+
+
 def test_a_batch_reads_only_the_buckets_it_names(spark, tmp_path):
     # Made-up rentals. All files of the buckets that the keys don't name are spoilt.
     t0 = dt.datetime(2022, 8, 1)
