@@ -46,8 +46,10 @@ def benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
     """Cut benchmark passages out of the texts; a document that consists of nothing else goes."""
     found = decontaminate.search_benchmark(
         docs.select(F.struct(*docs.columns).alias("row"), "text"), scan_table(spark, folder, "benchmark"))
-    spans = F.col("leaks.spans")
-    rest = F.when(F.size(spans) > 0, decontaminate.without_spans(F.col("text"), spans)).otherwise(F.col("text"))
+    # stored between the search and the cut, so that a task never holds a Python worker for each
+    found = stored(found.select("row", F.col("leaks.spans").alias("spans")), "corpus/passages")
+    text, spans = F.col("row.text"), F.col("spans")
+    rest = F.when(F.size(spans) > 0, decontaminate.without_spans(text, spans)).otherwise(text)
     changed = {"text": F.col("rest"), "n_chars": F.when(F.size(spans) > 0, F.length("rest").cast("long")).otherwise(F.col("row.n_chars"))
                if "n_chars" in docs.columns else None}
     return (found.withColumn("rest", rest).filter((F.size(spans) == 0) | (F.trim("rest") != ""))
@@ -57,7 +59,8 @@ def benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """doc_id, n_tokens, packed ids and the digest of the text that they decode to."""
     ranks_file = bpe.read_ranks()
-    return bpe.encode(docs, ranks_file).select(
+    # stored before it is decoded, so that a task never holds two Python workers with a vocabulary each
+    return stored(bpe.encode(docs, ranks_file), "corpus/encoded").select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids",
         F.sha2(bpe.decode_ids(spark, F.col("ids"), ranks_file), 256).alias("decoded_sha256"))
 

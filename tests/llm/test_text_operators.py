@@ -400,3 +400,19 @@ def test_quality_without_trusted_texts_keeps_every_text(spark):
     docs = table(spark, [(1, None, "ka lo"), (1, None, "ka lo"), (None, "x", "mi"), (2, "x", None)], "doc_id long, lang string, text string")
     found = quality.judge_quality(docs, table(spark, [], "doc_id long")).collect()
     assert sorted((r.doc_id or 0, r.keep, r.perplexity is None) for r in found) == [(0, True, False), (1, True, False), (1, True, False), (2, False, True)]
+
+
+def test_pipeline_tasks_hold_one_python_worker(spark, scratch):
+    folder = f"{scratch}/one-worker"
+    item = prose(910, 20)
+    docs = table(spark, [(1, prose(1, 40)), (2, f"{prose(2, 40)} {item} {prose(3, 9)}"), (3, None)])
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    found = {}
+    for stage in (corpus_pipeline.benchmark_passages, corpus_pipeline.token_ids):
+        result = stage(spark, docs, folder)
+        # each operator that calls Python keeps a worker of its own in every task
+        assert result._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+        found[stage.__name__] = {r.doc_id: r for r in result.collect()}
+    assert found["benchmark_passages"][2].text == f"{prose(2, 40)} \n {prose(3, 9)}"
+    assert found["benchmark_passages"][1].text == prose(1, 40) and found["benchmark_passages"][3].text is None
+    assert found["token_ids"][3].n_tokens == 0
