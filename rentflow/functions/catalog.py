@@ -78,12 +78,16 @@ FUNCTION_NAMES = [
 ]
 
 
-def register_sql(spark: SparkSession, tables: dict[str, DataFrame]) -> list[str]:
-    """Register tables, views and functions as temporary catalog objects; returns view names."""
+def register_sql(spark: SparkSession, tables: dict[str, DataFrame], current: DataFrame | None = None) -> list[str]:
+    """Register tables, views and functions as temporary catalog objects; returns view names.
+
+    ``current`` is a stored snapshot of the current rentals. With it, views show
+    the rentals of that moment; without it, each view reduces the rental log anew.
+    """
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
     t = tables
-    cur = current_rentals(t["rental"])
+    cur = current_rentals(t["rental"]) if current is None else current
     frames = {
         "rental_current": cur,
         "open_rental": open_rentals(cur),

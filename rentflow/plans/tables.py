@@ -124,10 +124,10 @@ def refresh_rental_by_category(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def register_sql_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    """Register tables, views and functions by name; call each from SQL."""
+    """Register tables, views and functions by name; call each from SQL. The rental log is reduced once for all of them."""
     use_utc(spark)
     tables = load_tables(spark, folder, RENTAL_TABLES)
-    names = register_sql(spark, tables)
+    names = register_sql(spark, tables, current_rental_snapshot(spark, folder))
     return catalog_check(spark, names)
 
 

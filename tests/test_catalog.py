@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from rentflow.functions.catalog import FUNCTION_NAMES, VIEW_NAMES, catalog_check, register_sql
-from rentflow.plans import catalog
+from rentflow.plans import catalog, tables
 from rentflow.schema import RENTAL_TABLES
 from rentflow.sources.tables import load_tables
 from tests.conftest import data_dir
@@ -52,3 +52,13 @@ def test_sql_names_match_jobs(spark):
     called = {(r.kind, r.name) for r in catalog_check(spark, names).collect()}
     # every registered view and function is called by name
     assert called == {("view", n) for n in names} | {("function", n) for n in FUNCTION_NAMES}
+
+
+def test_registered_views_share_one_reduced_rental_log(spark):
+    folder = data_dir("sf0.001")
+    register_sql(spark, load_tables(spark, folder, RENTAL_TABLES))
+    expected = {(r.kind, r.name, r.rows) for r in catalog_check(spark, VIEW_NAMES).collect()}
+    found = tables.register_sql_catalog(spark, folder)
+    assert {(r.kind, r.name, r.rows) for r in found.collect()} == expected
+    for name in VIEW_NAMES:
+        assert not any(file.endswith("/sf0.001/rental.parquet") for file in spark.table(name).inputFiles()), name
