@@ -23,6 +23,25 @@ BUCKETS = 32
 FULL_EVERY = 20
 #: Tasks that fill one bucket from a rental log at most.
 SHARES = 16
+#: Size of the bitmap of hashed keys: 8 MB.
+KEY_BITS = 1 << 26
+
+
+def possible(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
+    """``rows`` with the column ``possible``: false only where the key is not in ``keys``.
+
+    A bitmap of hashed keys, of a fixed size, reaches every executor, so rows are told apart where they lie.
+    """
+    def spot(table: DataFrame) -> Column:
+        return F.pmod(F.xxhash64(table[key]), F.lit(KEY_BITS))
+
+    marks = keys.select(spot(keys).alias("_spot")).groupBy(F.bitmap_bucket_number("_spot").alias("_range")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("_spot")).alias("_bits"))
+    place = F.bitmap_bit_position("_spot")
+    byte = F.conv(F.hex(F.substring("_bits", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    placed = rows.withColumn("_spot", spot(rows)).withColumn("_range", F.bitmap_bucket_number("_spot"))
+    return placed.join(F.broadcast(marks), "_range", "left").select(
+        *rows.columns, F.coalesce(F.getbit(byte, (place % 8).cast("int")) == 1, F.lit(False)).alias("possible"))
 
 
 class KeyedImages:
@@ -65,6 +84,14 @@ class KeyedImages:
         last = rows.groupBy("rental_id").agg(F.max_by(F.struct(*RENTAL_COLUMNS), "batch").alias("_r")).select("_r.*")
         return open_rentals(last) if self.only_open else last
 
+    def latest(self, batch_id: int) -> DataFrame:
+        """The image of every rental before ``batch_id``; rentals that no batch changed are not shuffled."""
+        rows = self.stored(batch_id)
+        changed = rows.filter("batch >= 0")
+        before = possible(rows.filter("batch < 0"), "rental_id", changed)
+        again = before.filter("possible").drop("possible").unionByName(changed)
+        return before.filter("not possible").select(*RENTAL_COLUMNS).unionByName(self.current(again))
+
     def started(self, batch_id: int) -> bool:
         """Whether the rentals from before the first batch are stored."""
         return latest_batch(self.spark, self.root, f"{self.name}_full", batch_id + 1) is not None
@@ -93,4 +120,8 @@ class KeyedImages:
         """Images before ``batch_id`` of the rentals whose key is in ``keys``; other buckets are not read."""
         keys = keys.select(self.key).filter(F.col(self.key).isNotNull()).distinct()
         named = [row[0] for row in keys.select(self.bucket()).distinct().collect()]  # at most one per bucket
-        return self.current(self.stored(batch_id).filter(F.col("bucket").isin(named)).join(keys, self.key, "left_semi"))
+        rows = self.stored(batch_id).filter(F.col("bucket").isin(named))
+        if self.only_open:
+            return self.current(rows.join(keys, self.key, "left_semi"))
+        # The whole history: most of it is left out before the join shuffles it. A semi join would be moved below the filter.
+        return self.current(possible(rows, self.key, keys).filter("possible").join(keys, self.key))

@@ -132,7 +132,7 @@ def tables_after(state: RequestState) -> dict[str, DataFrame]:
     if last is None:
         return {"rental": current_rentals(state.base["rental"]), "payment": payments}
     new = read_before(state.spark, state.root, "payment", SCHEMAS["payment"])
-    return {"rental": state.by_rental.current(state.by_rental.stored(last + 1)), "payment": payments.unionByName(new)}
+    return {"rental": state.by_rental.latest(last + 1), "payment": payments.unionByName(new)}
 
 
 def _next_ids(top: int, new: DataFrame, col: str) -> int:

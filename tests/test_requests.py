@@ -355,3 +355,25 @@ def test_stream_sees_rentals_created_earlier_in_the_batch(spark, tmp_path):
     model = Model([(10, 3, 1, None)], 10, 0, {1, 2, 3}, {1, 2}, {1})
     assert got == run_stream_model(model, reqs)
     assert got[3][1] == "RETURNED" and got[4][1] == "CREATED" and got[6][1] == "WRONG_CUSTOMER"
+
+
+def test_unchanged_rentals_are_told_apart_before_any_shuffle(spark, tmp_path):
+    # Made-up rentals; of 300, a batch changes three and adds one.
+    t0, t1 = dt.datetime(2022, 8, 1), dt.datetime(2022, 8, 2)
+    rows = {k: (k, t0, k % 7, k, None, 1, t0) for k in range(300)}
+    changed = {k: (k, t0, k % 7, k, t1, 1, t1) for k in (3, 150, 299, 300)}
+    images = KeyedImages(spark, str(tmp_path), "rental_id", buckets=8)
+    images.load(spark.createDataFrame(list(rows.values()), SCHEMAS["rental"]), 0)
+    assert images.latest(0).count() == 300
+    images.add(spark.createDataFrame(list(changed.values()), SCHEMAS["rental"]), 0)
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # as if the keys were too many to be sent whole
+    try:
+        keys = spark.createDataFrame([(3,), (3,), (7,), (None,), (999,)], "rental_id long")
+        for found, expected in ((images.find(keys, 1), {3: changed[3], 7: rows[7]}), (images.latest(1), rows | changed)):
+            assert "BroadcastHashJoin" in found._jdf.queryExecution().executedPlan().toString()
+            got = [(r.rental_id, r.return_date is None) for r in found.collect()]
+            assert sorted(got) == sorted((k, row[4] is None) for k, row in expected.items())
+    finally:
+        spark.conf.set(threshold, before)
