@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from rentflow.operators.rentals import open_rentals
 from rentflow.schema import RENTAL_COLUMNS, SCHEMAS
-from rentflow.streaming.state import complete_attempts, latest_batch, write_batch
+from rentflow.streaming.state import complete_attempts, latest_batch, no_rows, write_batch
 
 BUCKETS = 32
 FULL_EVERY = 20
@@ -30,18 +30,17 @@ KEY_BITS = 1 << 26
 def possible(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
     """``rows`` with the column ``possible``: false only where the key is not in ``keys``.
 
-    A bitmap of hashed keys, of a fixed size, reaches every executor, so rows are told apart where they lie.
+    A bitmap of hashed keys reaches every executor, so rows are told apart where they lie. It is dealt in words of 64
+    bits, those without a key left out: a row looks up one number, and there are ``KEY_BITS`` / 64 words at most.
     """
     def spot(table: DataFrame) -> Column:
         return F.pmod(F.xxhash64(table[key]), F.lit(KEY_BITS))
 
-    marks = keys.select(spot(keys).alias("_spot")).groupBy(F.bitmap_bucket_number("_spot").alias("_range")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("_spot")).alias("_bits"))
-    place = F.bitmap_bit_position("_spot")
-    byte = F.conv(F.hex(F.substring("_bits", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    placed = rows.withColumn("_spot", spot(rows)).withColumn("_range", F.bitmap_bucket_number("_spot"))
-    return placed.join(F.broadcast(marks), "_range", "left").select(
-        *rows.columns, F.coalesce(F.getbit(byte, (place % 8).cast("int")) == 1, F.lit(False)).alias("possible"))
+    word, place = F.shiftright("_spot", 6).alias("_word"), F.col("_spot").bitwiseAND(F.lit(63)).cast("int")
+    marks = keys.select(spot(keys).alias("_spot")).groupBy(word).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), place)).alias("_bits"))
+    placed = rows.withColumn("_spot", spot(rows)).withColumn("_word", word)
+    return placed.join(F.broadcast(marks), "_word", "left").select(
+        *rows.columns, F.coalesce(F.getbit("_bits", place) == 1, F.lit(False)).alias("possible"))
 
 
 class KeyedImages:
@@ -67,7 +66,7 @@ class KeyedImages:
         schema = T.StructType([*SCHEMAS["rental"].fields, T.StructField("batch", T.LongType()),
                                T.StructField("bucket", T.IntegerType())])
         if not paths:
-            return self.spark.createDataFrame([], schema)
+            return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}").parquet(*paths).select(*schema.names)
 
     def stored(self, batch_id: int) -> DataFrame:

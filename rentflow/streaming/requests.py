@@ -270,7 +270,8 @@ def apply_request_batch(
         _next_ids(top_payment, pay_outcomes, "payment_id"),
         _next_ids(top_log, read_batch(spark, audit_path, AUDIT_SCHEMA), "log_id"),
     )
-    write_batch(spark.createDataFrame([tops], ID_SCHEMA), state.root, "ids", batch_id)
+    ids = spark.range(1).select(*[F.lit(top).cast("long").alias(c) for top, c in zip(tops, ID_SCHEMA.names, strict=True)])
+    write_batch(ids, state.root, "ids", batch_id)
     write_batch(outcome, state.root, "outcome", batch_id)
 
 

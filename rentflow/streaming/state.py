@@ -69,6 +69,11 @@ def complete_attempts(
     return out
 
 
+def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """An empty table; unlike one made of Python rows, it starts no Python worker."""
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def latest_batch(spark: SparkSession, root: str, name: str, batch_id: int | None = None) -> int | None:
     """Id of the newest batch before ``batch_id`` with a complete attempt, or None."""
     fs, base = file_system(spark, f"{root}/{name}")
@@ -90,7 +95,7 @@ def read_before(
     """
     paths = complete_attempts(spark, root, name, batch_id, after)
     if not paths:
-        return spark.createDataFrame([], schema)
+        return no_rows(spark, schema)
     return spark.read.schema(schema).parquet(*paths)
 
 
@@ -99,7 +104,7 @@ def read_batches(spark: SparkSession, root: str, name: str, schema: T.StructType
     with_batch = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
     paths = complete_attempts(spark, root, name)
     if not paths:
-        return spark.createDataFrame([], with_batch)
+        return no_rows(spark, with_batch)
     return spark.read.schema(with_batch).option("basePath", f"{root}/{name}").parquet(*paths).select(*with_batch.names)
 
 
@@ -124,15 +129,17 @@ def deliver_in_order(rows: DataFrame, order: list[str], files: int, feed: str) -
     """Write ``rows`` to the folder ``feed`` as ``files`` consecutive files, longer ones first.
 
     Their sizes differ by one row at most. The files are written one after another, as a
-    file stream takes files by the time of their writing.
+    file stream takes files by the time of their writing. The rows are first dealt into a folder
+    for each file, beside ``feed``, so that the task that writes a file reads no other file's rows.
     """
-    numbered = ordinal(rows, order, "_at").checkpoint()
-    short, longer = divmod(numbered.count(), files)
-    end = 0
+    spark, dealt = rows.sparkSession, f"{feed}_dealt"
+    short, longer = divmod(rows.count(), files)
+    at, ends = F.col("_at") - 1, longer * (short + 1)
+    number = F.when(at < ends, F.floor(at / (short + 1))).otherwise(longer + F.floor((at - ends) / max(short, 1)))
+    ordinal(rows, order, "_at").withColumn("_file", number.cast("int")).drop("_at").write.parquet(dealt, partitionBy="_file")
+    stored = spark.read.schema(T.StructType([*rows.schema.fields, T.StructField("_file", T.IntegerType())])).parquet(dealt)
     for number in range(files):
-        start, end = end, end + short + (number < longer)
-        part = numbered.filter((F.col("_at") > start) & (F.col("_at") <= end))
-        part.drop("_at").coalesce(1).write.parquet(f"{feed}/part={number:06d}")
+        stored.filter(F.col("_file") == number).drop("_file").coalesce(1).write.parquet(f"{feed}/part={number:06d}")
 
 
 def ordered_files(spark: SparkSession, feed: str, schema: T.StructType) -> DataFrame:

@@ -18,9 +18,9 @@ from rentflow.plans import catalog, streams
 from rentflow.plans import requests as request_jobs
 from rentflow.schema import RENTAL_COLUMNS, SCHEMAS
 from rentflow.sources.tables import load_tables, scan_table
-from rentflow.streaming.keyed import KeyedImages
+from rentflow.streaming.keyed import KeyedImages, possible
 from rentflow.streaming.requests import OUTCOME_SCHEMA, RequestState, start_request_stream, tables_after
-from rentflow.streaming.state import read_before
+from rentflow.streaming.state import deliver_in_order, read_before
 from tests.conftest import data_dir
 from tests.oracle import assert_same, duck
 from tests.request_model import Model, load_model, run_rent_batch_model, run_stream_model
@@ -174,6 +174,28 @@ def test_outcomes_do_not_depend_on_the_number_of_files(spark, files):
     assert {r.request_id: r.batch_no for r in got} == {i: bisect.bisect_right(ends, place) + 1 for i, place in first.items()}
 
 
+def test_a_file_is_written_from_its_own_rows_alone(spark, tmp_path):
+    # Made-up rows: number 5 comes twice, and there is one row too many for equal files.
+    rows = spark.createDataFrame([(k,) for k in (9, 5, 1, 7, 5, 3, 11)], "request_id long")
+    feed = f"{tmp_path}/feed"
+    deliver_in_order(rows, ["request_id"], 3, feed)
+    for number, want in enumerate([[1, 3, 5], [5, 7], [9, 11]]):
+        for folder in (f"{feed}_dealt/_file={number}", f"{feed}/part={number:06d}"):
+            assert sorted(r.request_id for r in spark.read.parquet(folder).collect()) == want
+    deliver_in_order(rows.limit(0), ["request_id"], 2, f"{tmp_path}/none")
+    assert spark.read.schema(rows.schema).option("recursiveFileLookup", "true").parquet(f"{tmp_path}/none").count() == 0
+
+
+def test_no_key_is_missed_and_few_others_are_possible(spark):
+    # Made-up keys, some of them negative or missing.
+    rows = spark.range(-20_000, 20_000).withColumn("key", F.when(F.col("id") % 100 != 7, F.col("id")))
+    keys = rows.filter("key % 10 = 0").select("key")
+    told = possible(rows, "key", keys)
+    assert told.columns == ["id", "key", "possible"] and told.count() == rows.count()
+    assert told.filter("possible").join(keys, "key").count() == keys.count() == 4000
+    assert told.filter("possible").count() < 4100
+
+
 def test_a_stream_reads_the_rental_log_once_to_start(spark, tmp_path):
     # Made-up rentals, each with an open image and, for odd ones, a later one that is returned.
     t0, t1 = dt.datetime(2022, 8, 1), dt.datetime(2022, 8, 2)
